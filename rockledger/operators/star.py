@@ -231,3 +231,25 @@ def surrogate_key_collisions(entity_keys: DataFrame) -> DataFrame:
     return base.groupBy("entity", "id").agg(
         F.count(F.lit(1)).alias("keys"), F.array_sort(F.collect_list("natural_key")).alias("natural_keys")
     ).filter(F.col("keys") > 1)
+
+
+def upsert_dim_well_table(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
+    """Merge a batch of cleaned registry rows into a stored well dimension.
+
+    The table is partitioned by a hash bucket of the UWI and only buckets
+    holding a UWI of the batch are rewritten; ids of existing wells never
+    change, and merging the same batch again leaves every row as it was.
+    """
+    from rockledger.sources.sinks import upsert_by_key
+
+    def merge(current: DataFrame, incoming_dim: DataFrame) -> DataFrame:
+        cur = current.select(*DIM_WELL_COLUMNS).withColumn("_src", F.lit(1))
+        inc = incoming_dim.select(*DIM_WELL_COLUMNS).withColumn("_src", F.lit(0))
+        cols = [c for c in DIM_WELL_COLUMNS if c != "uwi"]
+        best = cur.unionByName(inc).groupBy("uwi").agg(
+            F.max(F.struct(F.col("status_date").isNotNull().alias("_has"), F.col("status_date").alias("_d"),
+                           F.col("_src"), *[F.col(c) for c in cols])).alias("w")
+        )
+        return best.select(*[F.col("uwi") if c == "uwi" else F.col(f"w.{c}").alias(c) for c in DIM_WELL_COLUMNS])
+
+    upsert_by_key(spark, dim_well(batch).select(*DIM_WELL_COLUMNS), table_path, "uwi", merge)

@@ -440,3 +440,14 @@ def snapshot_export(spark, root, table: str = "gold.dim_well", run_ts: dt.dateti
     tables = warehouse_tables(wh)
     ts = run_ts or wh.ctx.run_ts
     return sinks.snapshot_export(spark, tables[table], new_work_dir(spark, "snapshots"), table.split(".")[-1], ts)
+
+
+def refresh_warehouse(spark, root) -> DataFrame:
+    """Build the warehouse twice into a new folder; the second run adds no rows."""
+    from rockledger.plans.refresh import refresh_warehouse as run
+    from rockledger.plans.warehouse import reporting_context
+
+    target = new_work_dir(spark, "warehouse")
+    ctx = reporting_context()
+    run(spark, root, target, ctx)
+    return run(spark, root, target, ctx)
