@@ -61,17 +61,16 @@ def json_string(c) -> Column:
     )
 
 
-def canonical_json_object(text) -> Column:
+def canonical_json_from_maps(as_text: Column, as_variant: Column) -> Column:
     """Re-serialize a flat JSON object with sorted keys and no white space.
 
-    Strings are written as UTF-8 JSON literals, numbers in their shortest
-    decimal form, and null as null, so two spellings of one record (key order,
-    spacing, escaped or literal non-ASCII) give the same text. Returns NULL
-    when the text is not a JSON object.
+    as_text is the object parsed as map<string,string> (numbers keep their
+    shortest JSON text) and as_variant the same object as map<string,variant>
+    (to tell strings from other values). Strings are written as UTF-8 JSON
+    literals and null as null, so two spellings of one record (key order,
+    spacing, escaped or literal non-ASCII) give the same text. Pass columns,
+    not expressions: the per-key lambda reads them once per key.
     """
-    text = col_(text)
-    as_text = F.from_json(text, "map<string,string>")
-    as_variant = F.from_json(text, "map<string,variant>")
     keys = F.array_sort(F.map_keys(as_text))
 
     def entry(k):

@@ -27,6 +27,7 @@ from rockledger.operators import (
     star,
     validation,
 )
+from rockledger.session import checkpoint_root
 from rockledger.sources import ingest
 
 # The reporting date of a data set (the date printed on its latest report);
@@ -49,10 +50,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, ctx: RunContext | None = None):
+    """Layers of one run. With materialize=True, layers that several branches
+    of a plan share (cleaned tables, company dimension) are written once to
+    the session's checkpoint folder and read back, instead of being
+    recomputed by every branch; the checkpoint is reliable storage, so a lost
+    executor does not force a recompute from the raw files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, ctx: RunContext | None = None, materialize: bool = True):
         self.spark = spark
         self.root = root
         self.ctx = ctx or reporting_context()
+        self.materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -130,7 +145,7 @@ class Warehouse:
 
     @functools.cached_property
     def silver_spills_full(self) -> DataFrame:
-        return silver.silver_spills(self.raw_spills, self.ctx.as_of_date)
+        return self._shared(silver.silver_spills(self.raw_spills, self.ctx.as_of_date))
 
     @property
     def silver_spills(self) -> DataFrame:
@@ -142,7 +157,7 @@ class Warehouse:
 
     @functools.cached_property
     def silver_wells(self) -> DataFrame:
-        return silver.silver_wells(self.raw_wells, self.ctx.as_of_date)
+        return self._shared(silver.silver_wells(self.raw_wells, self.ctx.as_of_date))
 
     @functools.cached_property
     def silver_registry(self) -> DataFrame:
@@ -151,7 +166,7 @@ class Warehouse:
     # ---- star schema -----------------------------------------------------
     @functools.cached_property
     def dim_company(self) -> DataFrame:
-        return star.dim_company(self.silver_wells, self.silver_spills, self.table("company_aliases"))
+        return self._shared(star.dim_company(self.silver_wells, self.silver_spills, self.table("company_aliases")))
 
     @functools.cached_property
     def dim_date(self) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rockledger.context import RunContext
-from rockledger.functions.text import canonical_json_object, json_string, strip_ws
+from rockledger.functions.text import canonical_json_from_maps, json_string, strip_ws
 
 REGISTRY_RECORD_COLUMNS = [
     "licence", "location", "well_name", "uwi", "company", "field", "pool",
@@ -68,7 +68,20 @@ def explode_array(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def canonical_records(elements: DataFrame) -> DataFrame:
     """Add payload (canonical JSON) and record_hash to exploded elements."""
-    with_payload = elements.withColumn("payload", canonical_json_object("element"))
+    # Parse each element once; the generator keeps the optimizer from
+    # inlining the parsed maps back into the per-key lambda.
+    parsed = elements.select(
+        "*",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.from_json("element", "map<string,string>").alias("_mt"),
+                    F.from_json("element", "map<string,variant>").alias("_mv"),
+                )
+            )
+        ),
+    )
+    with_payload = parsed.withColumn("payload", canonical_json_from_maps(F.col("_mt"), F.col("_mv"))).drop("_mt", "_mv")
     return with_payload.filter(F.col("payload").isNotNull()).withColumn(
         "record_hash", hash_payload(F.col("payload"))
     )
