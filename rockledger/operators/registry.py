@@ -126,3 +126,83 @@ def reissued_files(licence_files: DataFrame, spill_files: DataFrame) -> DataFram
     hashed = files.select("source", "file_name", F.sha2(F.col("body"), 256).alias("body_hash"))
     g = hashed.groupBy("source", "body_hash").agg(F.array_sort(F.collect_list("file_name")).alias("files"))
     return g.withColumn("copies", F.size("files").cast("bigint")).filter(F.col("copies") >= 2)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) used by the tests.
+# Python-style white space is approximated by [ \t\n\r\f\v].
+
+LICENCE_COMPANY_CONFLICTS_SQL = r"""
+WITH r AS (
+  SELECT licence,
+         upper(regexp_replace(company, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')) AS company,
+         upper(regexp_replace(uwi, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')) AS well
+  FROM registry_rows
+)
+SELECT licence, list_sort(list(DISTINCT company)) AS companies, count(DISTINCT well) AS wells
+FROM r WHERE company IS NOT NULL AND company <> ''
+GROUP BY licence HAVING count(DISTINCT company) >= 2
+"""
+
+COMPANY_NAME_VARIANTS_SQL = r"""
+WITH r AS (
+  SELECT company,
+         upper(regexp_replace(regexp_replace(company, '[ \t\n\r\f\v]+', ' ', 'g'), '^ | $', '', 'g')) AS company_norm
+  FROM registry_rows
+)
+SELECT company_norm, list_sort(list(DISTINCT company)) AS variants, count(*) AS rows
+FROM r WHERE company_norm IS NOT NULL AND company_norm <> ''
+GROUP BY company_norm HAVING count(DISTINCT company) >= 2
+"""
+
+REISSUED_REPORT_FILES_SQL = r"""
+WITH f AS (
+  SELECT 'wells' AS source, file_name, sha256(body) AS body_hash FROM licence_files
+  UNION ALL
+  SELECT 'spills', file_name, sha256(body) FROM spill_files
+)
+SELECT source, body_hash, list_sort(list(file_name)) AS files, count(*) AS copies
+FROM f GROUP BY source, body_hash HAVING count(*) >= 2
+"""
+
+# Registry records deduplicated by content (first filing wins), as the
+# cleaned registry holds them, with ISO status dates.
+_REGISTRY_KEPT_SQL = r"""
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY licence, location, well_name, uwi, company, field, pool, unit, multi,
+                   status, status_date, uwi_status, uwi_date
+      ORDER BY source_file, row_id) AS rn
+    FROM registry_rows) WHERE rn = 1
+),
+dated AS (
+  SELECT row_id, source_file,
+         upper(regexp_replace(uwi, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')) AS well_key,
+         upper(regexp_replace(status, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')) AS status,
+         CASE WHEN regexp_full_match(trim(status_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_cast(trim(status_date) AS DATE) END AS status_date
+  FROM kept
+)
+"""
+
+LATE_REGISTRY_ROWS_SQL = "WITH " + _REGISTRY_KEPT_SQL + r"""
+SELECT a.row_id, a.well_key, a.source_file, a.status_date, max(b.status_date) AS superseded_by_date
+FROM dated a JOIN dated b
+  ON a.well_key = b.well_key AND b.status_date > a.status_date AND b.source_file < a.source_file
+WHERE a.status_date IS NOT NULL
+GROUP BY a.row_id, a.well_key, a.source_file, a.status_date
+"""
+
+REGISTRY_STATUS_HISTORY_SQL = "WITH " + _REGISTRY_KEPT_SQL + r""",
+ordered AS (
+  SELECT *, lag(status) OVER w AS prev, row_number() OVER w AS n
+  FROM dated WHERE status_date IS NOT NULL
+  WINDOW w AS (PARTITION BY well_key ORDER BY status_date, row_id)
+),
+changes AS (SELECT * FROM ordered WHERE n = 1 OR status IS DISTINCT FROM prev)
+SELECT well_key, row_id, status, status_date,
+       lag(status) OVER w AS prev_status,
+       CAST(status_date - lag(status_date) OVER w AS INTEGER) AS days_since_prev
+FROM changes
+WINDOW w AS (PARTITION BY well_key ORDER BY status_date, row_id)
+"""

@@ -127,3 +127,22 @@ def spill_report_json(records: DataFrame) -> DataFrame:
     return grouped.select(
         "doc_id", F.to_json(F.col("rs.r"), {"ignoreNullFields": "false"}).alias("body")
     )
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) used by the tests.
+
+SPILL_WORD_LINES_SQL = r"""
+SELECT doc_id, page_no, floor(top / 3) * 3 AS band, list(text ORDER BY x0, text) AS tokens
+FROM spill_words WHERE top > 160
+GROUP BY doc_id, page_no, floor(top / 3) * 3
+"""
+
+CLEAN_SPILL_NUMBERS_SQL = r"""
+SELECT doc_id, page_no, row_no,
+""" + ",\n".join(
+    f"  coalesce(CASE WHEN regexp_full_match(regexp_replace(cells[{i}], '[^0-9.]', '', 'g'), '[0-9]+\\.?[0-9]*|\\.[0-9]+')"
+    f" THEN CAST(regexp_replace(cells[{i}], '[^0-9.]', '', 'g') AS DOUBLE) END, 0.0) AS n{i}"
+    for i in range(7, 13)
+) + r"""
+FROM spill_cells WHERE len(cells) >= 12
+"""

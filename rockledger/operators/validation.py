@@ -151,3 +151,18 @@ def apply_reviews(quarantined: DataFrame, key_col: str, dataset: str, reviews: D
     return out.withColumn("resolution_status", F.coalesce("_s", F.lit("OPEN"))).withColumn(
         "resolution_notes", F.col("_n")
     ).drop("_s", "_n")
+
+
+# Reference SQL (DuckDB dialect) of resolve_reviews over review_decisions.
+RESOLVE_QUARANTINE_SQL = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset, record_key ORDER BY decided_at DESC, decision_id DESC) AS rn,
+         count(*) OVER (PARTITION BY dataset, record_key) AS decisions
+  FROM review_decisions
+)
+SELECT dataset, record_key,
+       CASE WHEN upper(trim(status)) IN ('OPEN', 'REVIEWED', 'FIXED', 'ACCEPTED') THEN upper(trim(status))
+            ELSE 'INVALID' END AS status,
+       notes, decided_at, decisions
+FROM ranked WHERE rn = 1
+"""

@@ -451,3 +451,9 @@ def refresh_warehouse(spark, root) -> DataFrame:
     ctx = reporting_context()
     run(spark, root, target, ctx)
     return run(spark, root, target, ctx)
+
+
+def compliance_summary(spark, root) -> DataFrame:
+    """Both rows of the compliance summary: Well Approvals, then Spills."""
+    wh = _wh(spark, root)
+    return compliance.compliance_summary(wh.compliance_wells, wh.compliance_spills)
