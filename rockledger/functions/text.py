@@ -52,13 +52,19 @@ def collapse_ws(c) -> Column:
 
 
 def json_string(c) -> Column:
-    """The JSON literal of a string (quoted and escaped); NULL stays NULL."""
+    """The JSON literal of a string (quoted and escaped); NULL stays NULL.
+
+    Text without quotes, backslashes or control characters is quoted as is;
+    only the rest goes through the JSON writer.
+    """
     c = col_(c)
     # to_json of a one-element array is ["..."]; cut the brackets.
     j = F.to_json(F.array(c))
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
-        F.substring(j, F.lit(2), F.length(j) - 2)
-    )
+    escaped = F.substring(j, F.lit(2), F.length(j) - 2)
+    plain = F.concat(F.lit('"'), c, F.lit('"'))
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(
+        c.rlike('["\\\\\\x00-\\x1F]'), escaped
+    ).otherwise(plain)
 
 
 def canonical_json_from_maps(as_text: Column, as_variant: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rockledger.functions.text import collapse_ws, strip_ws
-from rockledger.sources.ingest import registry_records
+from rockledger.sources.ingest import REGISTRY_RECORD_COLUMNS, registry_records
 
 
 def well_key(c: Column) -> Column:
@@ -68,14 +68,18 @@ def late_rows(silver_registry_df: DataFrame) -> DataFrame:
 
 
 def duplicate_filings(registry_rows: DataFrame) -> DataFrame:
-    """Registry contents filed two or more times, with copy counts."""
-    recs = registry_records(registry_rows)
-    g = recs.groupBy("record_hash").agg(
+    """Registry contents filed two or more times, with copy counts.
+
+    Grouping is on the record columns themselves; the content hash is only
+    computed for the (few) repeated contents.
+    """
+    cols = REGISTRY_RECORD_COLUMNS
+    g = registry_rows.groupBy(*cols).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("row_id").alias("first_row_id"),
         F.countDistinct("source_file").alias("files"),
-    )
-    return g.filter(F.col("copies") >= 2)
+    ).filter(F.col("copies") >= 2)
+    return registry_records(g).select("record_hash", "copies", "first_row_id", "files")
 
 
 def licence_company_conflicts(registry_rows: DataFrame) -> DataFrame:

@@ -163,13 +163,20 @@ def registry_records(rows: DataFrame) -> DataFrame:
 
 
 def ingest_registry_rows(rows: DataFrame, ctx: RunContext) -> DataFrame:
-    """Raw registry records: one row per distinct content, first filing wins."""
-    records = registry_records(rows)
-    keep = ["payload"] + REGISTRY_RECORD_COLUMNS
-    kept = first_copy_per_hash(records, ["source_file", "row_id"], keep)
-    raw = kept.select(
+    """Raw registry records: one row per distinct content, first filing wins.
+
+    Equal content means equal hash, so rows are grouped by the thirteen
+    record columns themselves (NULLs compare equal) and the payload and its
+    hash are built after the shuffle, once per distinct record, by all
+    post-shuffle tasks in parallel.
+    """
+    cols = REGISTRY_RECORD_COLUMNS
+    kept = rows.groupBy(*cols).agg(F.min(F.struct("source_file", "row_id")).alias("w"))
+    kept = kept.select(*cols, F.col("w.source_file").alias("source_file"), F.col("w.row_id").alias("row_id"))
+    recs = registry_records(kept)
+    raw = recs.select(
         "record_hash", "payload", "row_id", "source_file",
         "licence", "uwi", "company", "status",
-        *[F.col(c).alias(f"rec_{c}") for c in REGISTRY_RECORD_COLUMNS],
+        *[F.col(c).alias(f"rec_{c}") for c in cols],
     )
     return with_lineage(raw, ctx)
