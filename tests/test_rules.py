@@ -35,7 +35,7 @@ SPILL_CASES = [
     ({"oil_vol": -0.01, "recovered_vol": 3.0}, "SPL-004"),
     # A non-number fails every rule that reads the value.
     ({"oil_vol": "trace"}, ["SPL-004", "SPL-005", "SPL-006"]),
-    ({"oil_vol": None}, None),
+    ({"oil_vol": None, "recovered_vol": 4.0}, None),
     ({"oil_vol": 0.0, "sw_vol": 0.0, "recovered_vol": 0.0}, "SPL-005"),
     ({"recovered_vol": 5.01}, "SPL-006"),
     ({"oil_vol": 0.7, "sw_vol": 0.1, "recovered_vol": 0.8}, None),
