@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rockledger.operators.ranking import global_row_number
+
 KPI_COLUMNS = [
     "company_name", "total_approvals", "unique_wells", "total_spills", "spill_to_approval_ratio",
     "total_oil_spilled_bbl", "total_recovered_bbl", "recovery_pct", "total_area_impacted_m2",
@@ -124,15 +126,21 @@ def well_status_by_company(dim_well_df: DataFrame, dim_company_df: DataFrame) ->
     names = dim_company_df.select(
         F.col("company_name").alias("company"), F.coalesce("display_name", "company_name").alias("canonical")
     )
-    j = dim_well_df.filter(F.col("company").isNotNull()).join(names, "company")
+    # Counted per stored company text first (a map-side partial aggregate), so
+    # a company holding a large share of the registry reaches the join as one
+    # row instead of one row per well.
     s = F.col("status")
-    return j.groupBy(F.col("canonical").alias("company_name")).agg(
+    per_text = dim_well_df.filter(F.col("company").isNotNull()).groupBy("company").agg(
         F.count(F.lit(1)).alias("total_wells"),
         F.count_if(s == "COOP").alias("active_wells"),
         F.count_if(s.like("ABD%")).alias("abandoned_wells"),
         F.count_if(s.isin("WIW", "SWD", "WSW")).alias("injection_wells"),
         F.count_if(s.like("SUSP%")).alias("suspended_wells"),
     )
+    j = per_text.join(names, "company")
+    return j.groupBy(F.col("canonical").alias("company_name")).agg(
+        *[F.sum(c).alias(c) for c in STATUS_COUNT_COLUMNS]
+    )
 
 
 def company_kpi_enriched(kpi: DataFrame, status_counts: DataFrame) -> DataFrame:
@@ -142,10 +150,11 @@ def company_kpi_enriched(kpi: DataFrame, status_counts: DataFrame) -> DataFrame:
 
 
 def rank_companies(kpi: DataFrame) -> DataFrame:
-    """KPI companies ranked by spill-to-approval ratio (highest first, NULLs last)."""
-    from pyspark.sql import Window
+    """KPI companies ranked by spill-to-approval ratio (highest first, NULLs last).
 
-    w = Window.orderBy(F.col("spill_to_approval_ratio").desc_nulls_last(), F.col("company_name").asc())
-    return kpi.select(
-        F.row_number().over(w).cast("int").alias("rank_no"), "company_name", "spill_to_approval_ratio"
-    )
+    Company name breaks ties, so the order is total and the numbering is
+    deterministic; it is computed by range partitioning, not a global window.
+    """
+    order = [F.col("spill_to_approval_ratio").desc_nulls_last(), F.col("company_name").asc()]
+    ranked = global_row_number(kpi.select("company_name", "spill_to_approval_ratio"), order)
+    return ranked.select(F.col("rank_no").cast("int").alias("rank_no"), "company_name", "spill_to_approval_ratio")
\ No newline at end of file
