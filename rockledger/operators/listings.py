@@ -74,3 +74,18 @@ def failed_checks_by_category(validated: DataFrame, dataset: str) -> DataFrame:
     return v.groupBy(F.col("v.category").alias("category"), F.col("v.severity").alias("severity")).agg(
         F.count(F.lit(1)).alias("violations")
     ).select(F.lit(dataset).alias("dataset"), "category", "severity", "violations")
+
+
+def current_status_by_category(dim_well_df: DataFrame, status_dim: DataFrame) -> DataFrame:
+    """Current wells per registry company (exact text) and status category.
+
+    Status codes outside the lookup fall in category UNKNOWN; empty and NULL
+    companies are left out. The fourteen-row lookup is broadcast, so the only
+    shuffle is the (company, category) aggregate, combined map-side first.
+    """
+    lookup = F.broadcast(status_dim.select(F.col("well_status_type").alias("status"), "status_category"))
+    wells = dim_well_df.filter(F.col("company").isNotNull() & (F.col("company") != "")).select("company", "status")
+    j = wells.join(lookup, "status", "left")
+    return j.groupBy("company", F.coalesce("status_category", F.lit("UNKNOWN")).alias("status_category")).agg(
+        F.count(F.lit(1)).alias("wells")
+    )

@@ -143,14 +143,23 @@ def resolve_reviews(decisions: DataFrame) -> DataFrame:
 
 
 def apply_reviews(quarantined: DataFrame, key_col: str, dataset: str, reviews: DataFrame) -> DataFrame:
-    """Quarantine rows with their current review status (OPEN when unreviewed)."""
+    """Quarantine rows with their current review status (OPEN when unreviewed).
+
+    reviews holds one row per (dataset, record_key) (resolve_reviews), so the
+    left join never multiplies quarantine rows; a key shared by many
+    quarantine rows gets the same decision on each.
+    """
     r = reviews.filter(F.col("dataset") == dataset).select(
-        F.col("record_key").alias(key_col), F.col("status").alias("_s"), F.col("notes").alias("_n")
+        F.col("record_key").alias(key_col), F.col("status").alias("_s"), F.col("notes").alias("_n"),
+        F.col("decided_at").alias("reviewed_at"), F.coalesce("decisions", F.lit(0)).alias("_d"),
     )
     out = quarantined.join(r, key_col, "left")
-    return out.withColumn("resolution_status", F.coalesce("_s", F.lit("OPEN"))).withColumn(
-        "resolution_notes", F.col("_n")
-    ).drop("_s", "_n")
+    return (
+        out.withColumn("resolution_status", F.coalesce("_s", F.lit("OPEN")))
+        .withColumn("resolution_notes", F.col("_n"))
+        .withColumn("review_decisions", F.coalesce("_d", F.lit(0)).cast("bigint"))
+        .drop("_s", "_n", "_d")
+    )
 
 
 # Reference SQL (DuckDB dialect) of resolve_reviews over review_decisions.

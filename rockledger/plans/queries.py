@@ -230,6 +230,21 @@ def quarantine_failed_spills(spark, root) -> DataFrame:
     return _wh(spark, root).quarantine_spills()
 
 
+def quarantine_review_status(spark, root) -> DataFrame:
+    """Quarantined spills with the reviewers' current decision (OPEN if none)."""
+    wh = _wh(spark, root)
+    q = wh.quarantine_spills().withColumn(
+        "spill_no", F.try_element_at(F.from_json("raw_payload", "map<string,string>"), F.lit("spill_no"))
+    )
+    reviewed = validation.apply_reviews(
+        q, "spill_no", "spills", validation.resolve_reviews(wh.table("review_decisions"))
+    )
+    return reviewed.select(
+        "record_hash", "spill_no", "error_count", "warn_count", "resolution_status", "resolution_notes",
+        "reviewed_at", "review_decisions",
+    )
+
+
 def failed_checks_by_category(spark, root) -> DataFrame:
     return listings.failed_checks_by_category(_wh(spark, root).validated_spills, "spills")
 
@@ -327,6 +342,11 @@ def well_status_distribution(spark, root) -> DataFrame:
     return listings.well_status_distribution(wh.dim_well, wh.dim_well_status).select("status", "status_category", "wells")
 
 
+def registry_current_status_by_category(spark, root) -> DataFrame:
+    wh = _wh(spark, root)
+    return listings.current_status_by_category(wh.dim_well, wh.dim_well_status)
+
+
 def top_companies_by_wells(spark, root, k: int = 10) -> DataFrame:
     return listings.top_companies_by_wells(_wh(spark, root).dim_well, k)
 
