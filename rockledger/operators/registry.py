@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rockledger.functions.text import collapse_ws, strip_ws
-from rockledger.sources.ingest import REGISTRY_RECORD_COLUMNS, registry_records
+from rockledger.sources.ingest import REGISTRY_RECORD_COLUMNS, REGISTRY_RECORDS_SQL, registry_records
 
 
 def well_key(c: Column) -> Column:
@@ -210,3 +210,9 @@ SELECT well_key, row_id, status, status_date,
 FROM changes
 WINDOW w AS (PARTITION BY well_key ORDER BY status_date, row_id)
 """
+
+# Reference SQL (DuckDB dialect) of duplicate_filings.
+REGISTRY_DUPLICATE_FILINGS_SQL = "WITH " + REGISTRY_RECORDS_SQL + r"""
+SELECT record_hash, count(*) AS copies, min(row_id) AS first_row_id, count(DISTINCT source_file) AS files
+FROM records GROUP BY record_hash HAVING count(*) >= 2
+"""

@@ -180,3 +180,36 @@ def ingest_registry_rows(rows: DataFrame, ctx: RunContext) -> DataFrame:
         *[F.col(c).alias(f"rec_{c}") for c in cols],
     )
     return with_lineage(raw, ctx)
+
+
+# Reference SQL (DuckDB dialect): the canonical record text of every registry
+# row (sorted keys, NULL columns left out), its hash, and its rank among
+# copies of the same content (first file, then first row wins).
+REGISTRY_RECORDS_SQL = r"""
+records AS (
+  SELECT *, sha256(payload) AS record_hash,
+         row_number() OVER (PARTITION BY payload ORDER BY source_file, row_id) AS copy_no
+  FROM (
+    SELECT *, '{' || concat_ws(',',
+        CASE WHEN company IS NOT NULL THEN '"company":' || to_json(company) END,
+        CASE WHEN field IS NOT NULL THEN '"field":' || to_json(field) END,
+        CASE WHEN licence IS NOT NULL THEN '"licence":' || to_json(licence) END,
+        CASE WHEN location IS NOT NULL THEN '"location":' || to_json(location) END,
+        CASE WHEN multi IS NOT NULL THEN '"multi":' || to_json(multi) END,
+        CASE WHEN pool IS NOT NULL THEN '"pool":' || to_json(pool) END,
+        CASE WHEN status IS NOT NULL THEN '"status":' || to_json(status) END,
+        CASE WHEN status_date IS NOT NULL THEN '"status_date":' || to_json(status_date) END,
+        CASE WHEN unit IS NOT NULL THEN '"unit":' || to_json(unit) END,
+        CASE WHEN uwi IS NOT NULL THEN '"uwi":' || to_json(uwi) END,
+        CASE WHEN uwi_date IS NOT NULL THEN '"uwi_date":' || to_json(uwi_date) END,
+        CASE WHEN uwi_status IS NOT NULL THEN '"uwi_status":' || to_json(uwi_status) END,
+        CASE WHEN well_name IS NOT NULL THEN '"well_name":' || to_json(well_name) END
+      ) || '}' AS payload
+    FROM registry_rows)
+)
+"""
+
+INGEST_REGISTRY_ROWS_SQL = "WITH " + REGISTRY_RECORDS_SQL + r"""
+SELECT record_hash, payload, row_id, source_file, licence, uwi, company, status
+FROM records WHERE copy_no = 1
+"""
