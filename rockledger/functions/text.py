@@ -13,6 +13,17 @@ WS_CLASS = (
 )
 WS_RUN = WS_CLASS + "+"
 
+# The same class in RE2 syntax, for the reference SQL run by DuckDB.
+SQL_WS_CLASS = (
+    r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+
+
+def sql_strip(expr: str) -> str:
+    """DuckDB SQL text that strips SQL_WS_CLASS from both ends of expr."""
+    return f"regexp_replace({expr}, '^{SQL_WS_CLASS}+|{SQL_WS_CLASS}+$', '', 'g')"
+
 
 def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c

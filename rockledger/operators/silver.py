@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rockledger.functions.dates import parse_iso_date, parse_report_date
 from rockledger.functions.numbers import money
+from rockledger.functions.text import sql_strip
 from rockledger.operators.rules import SPILL_RULES, UWI_RULE_IDS, WELL_RULES, RecordView
 from rockledger.operators.validation import validate
 from rockledger.operators.well_blocks import parse_well_blocks
@@ -183,13 +184,11 @@ SILVER_REGISTRY_COLUMNS = [
 
 # Reference SQL (DuckDB dialect) of the cleaned registry: one row per distinct
 # record, codes renamed, dates read only from yyyy-mm-dd text.
-LOAD_SILVER_REGISTRY_SQL = "WITH " + REGISTRY_RECORDS_SQL + r""",
+LOAD_SILVER_REGISTRY_SQL = "WITH " + REGISTRY_RECORDS_SQL + f""",
 kept AS (
-  SELECT *,
-    regexp_replace(status_date, '^[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS sd,
-    regexp_replace(uwi_date, '^[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS ud
+  SELECT *, {sql_strip("status_date")} AS sd, {sql_strip("uwi_date")} AS ud
   FROM records WHERE copy_no = 1
-)
+)""" + r"""
 SELECT row_id, licence, location, well_name, uwi, company, field AS field_code,
        CASE WHEN pool <> '' THEN pool END AS pool_code, unit AS unit_code, multi AS multi_flag, status,
        CASE WHEN regexp_full_match(sd, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(sd AS DATE) END AS status_date,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rockledger.functions.codes import SPILL_DATE_PREFIX, SPILL_LSD_PREFIX
 from rockledger.functions.numbers import extractor_number, extractor_number_or_null
-from rockledger.functions.text import WS_RUN, strip_ws
+from rockledger.functions.text import SQL_WS_CLASS, WS_RUN, sql_strip, strip_ws
 
 MEASURES = ["oil_vol", "sw_vol", "other_vol", "recovered_vol", "total_area", "off_lease_area"]
 TEXT_FIELDS = ["spill_no", "spill_date", "company", "source", "cause"]
@@ -146,3 +146,33 @@ SELECT doc_id, page_no, row_no,
 ) + r"""
 FROM spill_cells WHERE len(cells) >= 12
 """
+
+# Cell text to a number as the extractor reads it (digits and dots kept,
+# anything else that is not a number gives 0), in DuckDB SQL.
+def _sql_cell_number(cell: str) -> str:
+    kept = f"regexp_replace({cell}, '[^0-9.]', '', 'g')"
+    return (f"coalesce(CASE WHEN regexp_full_match({kept}, '[0-9]+\\.?[0-9]*|\\.[0-9]+') "
+            f"THEN CAST({kept} AS DOUBLE) END, 0.0)")
+
+
+SPILL_CELL_ROWS_SQL = f"""
+WITH t AS (
+  SELECT doc_id, page_no, row_no,
+         list_transform(cells, lambda x: CASE WHEN x IS NULL OR {sql_strip("x")} = '' THEN 'N/A'
+                                              ELSE {sql_strip("x")} END) AS c
+  FROM spill_cells
+),
+kept AS (
+  SELECT doc_id, page_no, row_no,
+         CASE WHEN len(c) >= 12 THEN c[1:12]
+              ELSE list_concat(c, list_transform(range(12 - len(c)), lambda i: 'N/A')) END AS c
+  FROM t
+  WHERE NOT contains(lower(c[1]), 'spill') AND coalesce(c[2], 'N/A') <> 'N/A'
+)
+SELECT doc_id, page_no, row_no, c[1] AS spill_no, c[2] AS spill_date, c[3] AS company, c[4] AS source,
+       c[5] AS cause,
+       CASE WHEN c[6] = 'N/A' THEN c[6] ELSE regexp_replace(c[6], '{SQL_WS_CLASS}+', '', 'g') END AS location_lsd,
+""" + ",\n".join(f"       {_sql_cell_number(f'c[{7 + i}]')} AS {m}" for i, m in enumerate(MEASURES)) + """,
+       page_no AS page_source
+FROM kept
+"""
