@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rockledger.functions.text import collapse_ws, strip_ws
+from rockledger.functions.text import collapse_ws, sql_strip, strip_ws
 from rockledger.sources.ingest import REGISTRY_RECORD_COLUMNS, REGISTRY_RECORDS_SQL, registry_records
 
 
@@ -216,3 +216,18 @@ REGISTRY_DUPLICATE_FILINGS_SQL = "WITH " + REGISTRY_RECORDS_SQL + r"""
 SELECT record_hash, count(*) AS copies, min(row_id) AS first_row_id, count(DISTINCT source_file) AS files
 FROM records GROUP BY record_hash HAVING count(*) >= 2
 """
+
+# Reference SQL (DuckDB dialect) of approvals_without_registry: UWIs of the
+# records in well-formed approval files, against every registry UWI.
+APPROVALS_WITHOUT_REGISTRY_SQL = f"""
+WITH f AS (SELECT body FROM licence_files WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+recs AS (
+  SELECT unnest(CAST(json_extract(body, '$.well_licences') AS JSON[])) AS rec
+  FROM f WHERE json_type(body, '$.well_licences') = 'ARRAY'
+),
+approved AS (
+  SELECT DISTINCT upper({sql_strip("rec->>'uwi'")}) AS uwi FROM recs WHERE rec->>'uwi' IS NOT NULL
+),
+known AS (SELECT DISTINCT upper({sql_strip("uwi")}) AS uwi FROM registry_rows WHERE uwi IS NOT NULL)
+SELECT uwi FROM approved WHERE uwi NOT IN (SELECT uwi FROM known)
+"""
