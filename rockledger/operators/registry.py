@@ -1,8 +1,9 @@
 """Well-registry analyses: status history, late filings, duplicates, conflicts.
 
-Per-well work is partitioned by the normalized well key, so each window
-holds one well's filings; company-level counts use partial (map-side)
-aggregation or mergeable sketches so a dominant company stays cheap.
+Per-well sequences are split over range partitions or pre-aggregated per
+(well, file), so no single well is gathered into one task; company-level
+counts use partial (map-side) aggregation or mergeable sketches so a
+dominant company stays cheap.
 """
 
 from __future__ import annotations
@@ -24,25 +25,76 @@ def company_norm(c: Column) -> Column:
     return F.upper(collapse_ws(c))
 
 
-def status_history(silver_registry_df: DataFrame) -> DataFrame:
-    """Per well, the status changes in date order with the previous status and gap."""
+def status_history(silver_registry_df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Per well, the status changes in date order with the previous status and gap.
+
+    A row is a change when its status differs (NULL-safe) from the previous
+    row of its well, or it has none. Rows are range-partitioned on (well,
+    date, row_id), so one well's filings may span several partitions and no
+    well, however many filings it has, lands in a single task. Windows run
+    per (partition, well); what a partition needs from the ones before it
+    (the previous row, the latest earlier change of its first well) comes
+    from boundary tables with one row per partition, which are broadcast.
+    """
+    n = partitions or int(silver_registry_df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    order = ["well_key", "status_date", "row_id"]
     dated = silver_registry_df.filter(F.col("status_date").isNotNull()).select(
         well_key(F.col("uwi")).alias("well_key"), "row_id", "status_date",
         F.upper(strip_ws(F.col("status"))).alias("status"),
     )
-    w = Window.partitionBy("well_key").orderBy("status_date", "row_id")
-    prev = F.lag("status").over(w)
-    # A first row has no previous row; later rows with a NULL status and a
-    # NULL predecessor are not changes.
-    first = F.row_number().over(w) == 1
-    marked = dated.withColumn("_prev", prev).withColumn("_first", first).filter(
-        F.col("_first") | ~F.col("status").eqNullSafe(F.col("_prev"))
+    ranged = dated.repartitionByRange(n, *order).select("*", F.spark_partition_id().alias("_part"))
+
+    # One row per non-empty partition: its first well and its last row, and
+    # the last row of the partition before it.
+    bounds = ranged.groupBy("_part").agg(
+        F.min(F.struct(*order)).getField("well_key").alias("_first_well"),
+        F.max(F.struct(*order, "status")).alias("_last"),
+    )
+    bounds = bounds.withColumn("_prev_last", F.lag("_last").over(Window.orderBy("_part")))
+
+    w = Window.partitionBy("_part", "well_key").orderBy("status_date", "row_id")
+    local = ranged.select(
+        "*", F.lag("status").over(w).alias("_lag"), (F.row_number().over(w) == 1).alias("_head")
+    ).join(F.broadcast(bounds.select("_part", "_prev_last")), "_part")
+    continued = F.coalesce(F.col("_prev_last.well_key") == F.col("well_key"), F.lit(False))
+    has_prev = ~F.col("_head") | continued
+    prev_status = F.when(F.col("_head"), F.when(continued, F.col("_prev_last.status"))).otherwise(F.col("_lag"))
+    changes = local.select("_part", *order, "status", prev_status.alias("prev_status"), has_prev.alias("_has_prev")).filter(
+        ~F.col("_has_prev") | ~F.col("status").eqNullSafe(F.col("prev_status"))
+    )
+
+    # Latest change date of each partition's last well inside the partition,
+    # carried forward over the partitions that well spans.
+    # Matched null-safely: an equi-join on well_key would add an inferred
+    # NOT NULL filter below the window and stop Spark reusing its shuffle.
+    last_well = bounds.select("_part", F.col("_last.well_key").alias("_lw"))
+    last_change = (
+        changes.join(F.broadcast(last_well), "_part")
+        .filter(F.col("well_key").eqNullSafe(F.col("_lw")))
+        .groupBy("_part")
+        .agg(F.max("status_date").alias("_lc"))
+    )
+    carried = bounds.join(last_change, "_part", "left").withColumn(
+        "_running",
+        F.last("_lc", ignorenulls=True).over(
+            Window.partitionBy("_last.well_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+        ),
+    )
+    before = Window.orderBy("_part")
+    carry = carried.select(
+        "_part", "_first_well",
+        F.when(F.lag("_last").over(before).getField("well_key") == F.col("_first_well"),
+               F.lag("_running").over(before)).alias("_carry"),
+    )
+
+    w2 = Window.partitionBy("_part", "well_key").orderBy("status_date", "row_id")
+    prev_change = F.coalesce(
+        F.lag("status_date").over(w2), F.when(F.col("well_key") == F.col("_first_well"), F.col("_carry"))
     )
-    w2 = Window.partitionBy("well_key").orderBy("status_date", "row_id")
-    return marked.select(
+    return changes.join(F.broadcast(carry), "_part").select(
         "well_key", "row_id", "status", "status_date",
-        F.lag("status").over(w2).alias("prev_status"),
-        F.datediff("status_date", F.lag("status_date").over(w2)).cast("int").alias("days_since_prev"),
+        F.when(F.col("_has_prev"), F.col("prev_status")).alias("prev_status"),
+        F.datediff("status_date", prev_change).cast("int").alias("days_since_prev"),
     )
 
 
