@@ -71,10 +71,15 @@ def spill_recovery_anomalies(silver_spills: DataFrame) -> DataFrame:
 
 
 def cumulative_report_changes(records: DataFrame) -> DataFrame:
-    """Spill numbers listed by two or more reports with differing figures."""
+    """Spill numbers listed by two or more reports with differing figures.
+
+    Versions are counted as a distinct aggregate, which Spark plans as a
+    first shuffle on (spill_no, version): a spill number listed very often
+    is spread over many tasks and never collected as a list of versions.
+    """
     version = F.struct(F.col("company"), F.col("location_lsd"), *[F.col(m) for m in MEASURES])
     g = records.groupBy("spill_no").agg(
         F.array_sort(F.collect_set("doc_id")).alias("docs"),
-        F.size(F.collect_set(version)).cast("bigint").alias("versions"),
+        F.count_distinct(version).alias("versions"),
     )
     return g.filter((F.size("docs") >= 2) & (F.col("versions") >= 2)).select("spill_no", "versions", "docs")
