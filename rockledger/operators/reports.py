@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rockledger.functions.codes import EXTRACT_UWI_PATTERN, LICENCE_NUMBER, WORD_CHAR
-from rockledger.functions.text import collapse_ws, has_text, strip_ws
+from rockledger.functions.text import SQL_WS_CLASS, collapse_ws, has_text, sql_strip, strip_ws
 
 TITLE_PATTERN = r"New Well.*?Approvals"
 REPORT_DATE_PATTERN = (
@@ -119,3 +119,20 @@ def licence_report_json(reports: DataFrame, blocks: DataFrame, metadata: DataFra
         F.to_json(doc, {"ignoreNullFields": "false"}).alias("body"),
         F.size(licences).cast("bigint").alias("record_count"),
     )
+
+
+# Reference SQL (DuckDB dialect) of assemble_reports.
+ASSEMBLE_LICENCE_REPORTS_SQL = f"""
+WITH p AS (
+  SELECT doc_id, page_no, text, coalesce({sql_strip("text")} <> '', false) AS used FROM licence_pages
+),
+joined AS (
+  SELECT doc_id, count(*) AS page_count, count(*) FILTER (WHERE used) AS text_pages,
+         coalesce(string_agg(text, chr(10) ORDER BY page_no) FILTER (WHERE used), '') AS raw
+  FROM p GROUP BY doc_id
+),
+collapsed AS (
+  SELECT *, {sql_strip(f"regexp_replace(raw, '{SQL_WS_CLASS}+', ' ', 'g')")} AS text FROM joined
+)
+SELECT doc_id, text, page_count, text_pages, text <> '' AS has_text FROM collapsed
+"""
