@@ -213,3 +213,8 @@ INGEST_REGISTRY_ROWS_SQL = "WITH " + REGISTRY_RECORDS_SQL + r"""
 SELECT record_hash, payload, row_id, source_file, licence, uwi, company, status
 FROM records WHERE copy_no = 1
 """
+
+# Payload keys licence, uwi, company and status of each raw registry record.
+REGISTRY_PROMOTED_KEYS_SQL = "WITH " + REGISTRY_RECORDS_SQL + r"""
+SELECT record_hash, licence, uwi, company, status FROM records WHERE copy_no = 1
+"""
