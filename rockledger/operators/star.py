@@ -4,11 +4,12 @@ Ids are 64-bit hashes of (entity, natural key), so they are equal in every
 run and need no sequence or driver-side numbering; surrogate_key_collisions
 reports the (astronomically rare) case of two keys sharing an id.
 
-Join strategy: the calendar (11,323 days), the status lookup (14 codes) and
-the alias list are bounded lookups and are broadcast explicitly. The company
-dimension is built by aggregation, so its size is only known at run time;
-its joins are left to adaptive execution, which broadcasts it when the
-measured side is below the threshold and keeps a sort-merge join otherwise.
+Join strategy: the calendar (11,323 days) and the status lookup (14 codes)
+have fixed sizes and are broadcast explicitly. The alias list and the company
+dimension have no fixed bound; their joins are left to Spark, which
+broadcasts a side only when its estimated or (with adaptive execution)
+measured size is below the broadcast threshold and keeps a sort-merge join
+otherwise.
 """
 
 from __future__ import annotations
@@ -81,9 +82,9 @@ def dim_company(
     if existing is not None:
         parts = existing.select("company_name", "first_seen_date").withColumn("_prio", F.lit(0)).unionByName(parts)
     best = parts.groupBy("company_name").agg(F.min(F.struct("_prio", "first_seen_date")).alias("b"))
-    named = best.join(
-        F.broadcast(aliases.select(F.col("alias").alias("company_name"), "legal_name")), "company_name", "left"
-    )
+    # The alias list is a curated lookup, but nothing bounds its size, so the
+    # join strategy is left to Spark's size-checked broadcast threshold.
+    named = best.join(aliases.select(F.col("alias").alias("company_name"), "legal_name"), "company_name", "left")
     return named.select(
         stable_id("company", F.col("company_name")).alias("company_id"),
         "company_name",

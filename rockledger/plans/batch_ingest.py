@@ -48,7 +48,9 @@ class BatchIngest:
         if not path_exists(self.spark, path):
             return None
         data = self.spark.read.parquet(path)
-        return data.join(F.broadcast(self.committed_batches(source)), "batch", "left_semi")
+        # One row per committed batch; Spark broadcasts it while it stays
+        # below the size threshold.
+        return data.join(self.committed_batches(source), "batch", "left_semi")
 
     def _raw(self, source: str, inputs: DataFrame) -> DataFrame:
         if source == "wells":
