@@ -137,7 +137,8 @@ def resolve_reviews(decisions: DataFrame) -> DataFrame:
         "record_key",
         F.when(status.isin(REVIEW_STATES), status).otherwise(F.lit("INVALID")).alias("status"),
         F.col("c.notes").alias("notes"),
-        F.col("c.decided_at").alias("decided_at"),
+        # A zone-less stored time is read as session-local wall-clock time.
+        F.col("c.decided_at").cast("timestamp").alias("decided_at"),
         "decisions",
     )
 
