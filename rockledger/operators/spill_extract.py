@@ -176,3 +176,37 @@ SELECT doc_id, page_no, row_no, c[1] AS spill_no, c[2] AS spill_date, c[3] AS co
        page_no AS page_source
 FROM kept
 """
+
+# Reference SQL (DuckDB dialect) of spills_from_lines over the word lines.
+SPILL_LINE_RECORDS_SQL = "WITH lines AS (" + SPILL_WORD_LINES_SQL + r"""),
+dated AS (
+  SELECT doc_id, page_no, band, tokens,
+         list_position(list_transform(tokens, lambda x: regexp_matches(x, '^[0-9]{2}-[A-Z]{3}-[0-9]{2}')), true) AS dp
+  FROM lines
+),
+split AS (
+  SELECT doc_id, page_no, band,
+         CASE WHEN dp > 1 THEN array_to_string(tokens[1:dp - 1], ' ') ELSE 'N/A' END AS spill_no,
+         tokens[dp] AS spill_date, tokens[dp + 1:] AS rest
+  FROM dated WHERE dp > 0
+),
+located AS (
+  SELECT *, list_position(list_transform(rest, lambda x: regexp_matches(x, '^[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}')), true) AS lp
+  FROM split WHERE len(rest) >= 3
+),
+numbered AS (
+  SELECT *, list_transform(
+           list_filter(
+             list_transform(CASE WHEN lp > 0 THEN rest[lp + 1:] ELSE rest[4:] END,
+                            lambda x: regexp_replace(x, '[^0-9.]', '', 'g')),
+             lambda x: regexp_full_match(x, '[0-9]+\.?[0-9]*|\.[0-9]+')),
+           lambda x: CAST(x AS DOUBLE)) AS nums
+  FROM located
+)
+SELECT doc_id, page_no, band, spill_no, spill_date, rest[1] AS company, rest[2] AS source, rest[3] AS cause,
+       CASE WHEN lp > 0 THEN rest[lp] ELSE 'N/A' END AS location_lsd,
+       coalesce(nums[1], 0.0) AS oil_vol, coalesce(nums[2], 0.0) AS sw_vol, coalesce(nums[3], 0.0) AS other_vol,
+       coalesce(nums[4], 0.0) AS recovered_vol, coalesce(nums[5], 0.0) AS total_area,
+       coalesce(nums[6], 0.0) AS off_lease_area
+FROM numbered WHERE coalesce(nums[1], 0.0) <= 1000000
+"""
