@@ -210,3 +210,14 @@ SELECT doc_id, page_no, band, spill_no, spill_date, rest[1] AS company, rest[2]
        coalesce(nums[6], 0.0) AS off_lease_area
 FROM numbered WHERE coalesce(nums[1], 0.0) <= 1000000
 """
+
+# Reference SQL (DuckDB dialect) of spills_with_fallback: cell rows where a
+# page has any, word-line rows for the other pages.
+_FALLBACK_COLUMNS = ", ".join(["spill_no", "spill_date", "company", "source", "cause", "location_lsd", *MEASURES])
+EXTRACT_SPILL_RECORDS_SQL = (
+    "WITH cells AS (" + SPILL_CELL_ROWS_SQL + "),\nwords AS (" + SPILL_LINE_RECORDS_SQL + ")\n"
+    f"SELECT doc_id, page_no, 'cells' AS origin, {_FALLBACK_COLUMNS} FROM cells\n"
+    "UNION ALL\n"
+    f"SELECT doc_id, page_no, 'words' AS origin, {_FALLBACK_COLUMNS} FROM words w\n"
+    "WHERE NOT EXISTS (SELECT 1 FROM cells c WHERE c.doc_id = w.doc_id AND c.page_no = w.page_no)\n"
+)
