@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rockledger.functions.text import strip_ws
-from rockledger.operators.spill_extract import MEASURES
+from rockledger.operators.spill_extract import EXTRACT_SPILL_RECORDS_SQL, MEASURES
 
 
 def canonical_spills(fact_spills_remapped: DataFrame, dim_company_df: DataFrame) -> DataFrame:
@@ -83,3 +83,15 @@ def cumulative_report_changes(records: DataFrame) -> DataFrame:
         F.count_distinct(version).alias("versions"),
     )
     return g.filter((F.size("docs") >= 2) & (F.col("versions") >= 2)).select("spill_no", "versions", "docs")
+
+
+# Reference SQL (DuckDB dialect) of cumulative_report_changes over the
+# extracted spill records.
+CUMULATIVE_REPORT_CHANGES_SQL = (
+    "WITH recs AS (" + EXTRACT_SPILL_RECORDS_SQL + ")\n"
+    "SELECT spill_no, count(DISTINCT {'company': company, 'location_lsd': location_lsd, "
+    + ", ".join(f"'{m}': {m}" for m in MEASURES)
+    + "}) AS versions, list_sort(list(DISTINCT doc_id)) AS docs\n"
+    "FROM recs GROUP BY spill_no\n"
+    "HAVING count(DISTINCT doc_id) >= 2 AND versions >= 2\n"
+)
