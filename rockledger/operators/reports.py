@@ -136,3 +136,16 @@ collapsed AS (
 )
 SELECT doc_id, text, page_count, text_pages, text <> '' AS has_text FROM collapsed
 """
+
+# Reference SQL (DuckDB dialect) of report_metadata over the assembled text.
+LICENCE_REPORT_METADATA_SQL = "WITH r AS (" + ASSEMBLE_LICENCE_REPORTS_SQL + r"""),
+m AS (
+  SELECT doc_id,
+         regexp_extract(text, 'New Well.*?Approvals', 0) AS title,
+         regexp_extract(text, '[\p{L}\p{N}_]+ [\p{L}\p{N}_]+ [0-9]{1,2}, [0-9]{4}.*?(AM|PM)', 0) AS when_raw
+  FROM r
+)
+SELECT doc_id, CASE WHEN title <> '' THEN title ELSE 'UNKNOWN' END AS report_title,
+       CASE WHEN when_raw <> '' THEN when_raw END AS report_date_raw
+FROM m
+"""
