@@ -149,3 +149,32 @@ SELECT doc_id, CASE WHEN title <> '' THEN title ELSE 'UNKNOWN' END AS report_tit
        CASE WHEN when_raw <> '' THEN when_raw END AS report_date_raw
 FROM m
 """
+
+# Reference SQL (DuckDB dialect) of licence_blocks. RE2 has no look-around, so
+# every whole-word five-digit number gets a \x01 mark in front of it; one
+# pass can consume the separator its right neighbour needs, so a second pass
+# marks the numbers the first one skipped. The marked text is then split.
+_NUMBER_IN_WORDS = r"(^|[^\p{L}\p{N}_\x01])([0-9]{5})([^\p{L}\p{N}_]|$)"
+EXTRACT_LICENCE_RECORDS_SQL = "WITH r AS (" + ASSEMBLE_LICENCE_REPORTS_SQL + f"""),
+marked AS (
+  SELECT doc_id, regexp_replace(regexp_replace(text, '{_NUMBER_IN_WORDS}', '\\1' || chr(1) || '\\2\\3', 'g'),
+                                '{_NUMBER_IN_WORDS}', '\\1' || chr(1) || '\\2\\3', 'g') AS m
+  FROM r
+),
+pieces AS (
+  SELECT doc_id, string_split(m, chr(1))[2:] AS ps FROM marked
+),
+numbered AS (
+  SELECT doc_id, unnest(range(1, len(ps) + 1)) AS block_no, unnest(ps) AS piece FROM pieces
+),
+blocks AS (
+  SELECT doc_id, block_no, {sql_strip("piece")} AS raw_block FROM numbered
+)
+SELECT doc_id, CAST(block_no AS INTEGER) AS block_no,
+       regexp_extract(raw_block, '{_NUMBER_IN_WORDS}', 2) AS licence_id,
+       CASE WHEN regexp_extract(raw_block, '[0-9]{{3}}\\.[0-9]{{2}}-[0-9]{{2}}-[0-9]{{3}}-[0-9]{{2}}W1\\.[0-9]{{2}}', 0) <> ''
+            THEN regexp_extract(raw_block, '[0-9]{{3}}\\.[0-9]{{2}}-[0-9]{{2}}-[0-9]{{3}}-[0-9]{{2}}W1\\.[0-9]{{2}}', 0) END AS uwi,
+       raw_block
+FROM blocks
+WHERE regexp_extract(raw_block, '{_NUMBER_IN_WORDS}', 2) <> ''
+"""
