@@ -178,3 +178,18 @@ SELECT doc_id, CAST(block_no AS INTEGER) AS block_no,
 FROM blocks
 WHERE regexp_extract(raw_block, '{_NUMBER_IN_WORDS}', 2) <> ''
 """
+
+# Reference SQL (DuckDB dialect) of weekly_approval_counts.
+_REPORT_DAY = r"^[\p{L}\p{N}_]+ ([\p{L}\p{N}_]+) ([0-9]{1,2}), ([0-9]{4})"
+WEEKLY_APPROVAL_COUNTS_SQL = (
+    "WITH b AS (" + EXTRACT_LICENCE_RECORDS_SQL + "),\nmd AS (" + LICENCE_REPORT_METADATA_SQL + f"""),
+w AS (
+  SELECT doc_id,
+         CAST(try_strptime(regexp_extract(report_date_raw, '{_REPORT_DAY}', 1) || ' '
+                           || lpad(regexp_extract(report_date_raw, '{_REPORT_DAY}', 2), 2, '0') || ' '
+                           || regexp_extract(report_date_raw, '{_REPORT_DAY}', 3), '%B %d %Y') AS DATE) AS week_ending
+  FROM md
+)
+SELECT week_ending, count(DISTINCT licence_id) AS licences, count(*) AS blocks, count(DISTINCT uwi) AS wells
+FROM b JOIN w USING (doc_id) WHERE week_ending IS NOT NULL GROUP BY week_ending
+""")
