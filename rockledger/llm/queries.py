@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rockledger.llm import exact_dedup, packing, quality_rules, sharding, simhash_dedup, source_mixing, tokenizing
+from rockledger.llm import (
+    exact_dedup,
+    language_model,
+    main_text,
+    packing,
+    quality_rules,
+    sharding,
+    simhash_dedup,
+    source_mixing,
+    tokenizing,
+)
 
 TOKEN_LIMIT = 2048
 SHARDS = 8
@@ -31,6 +41,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_copies(_documents(spark, folder)).drop("text_key")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return main_text.extract_main_text(pages, main_text.learn_weights(pages))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints over three-word shingles differ by two bits at most."""
     return simhash_dedup.near_copies(_documents(spark, folder), shingle_words=3, distance=2).drop("text_key")
@@ -56,6 +72,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability; a seventh of them, chosen by id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_documents(_documents(spark, folder), held_out)
+
+
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot in a reproducible shuffle over 8 shards."""
     return sharding.shard_documents(_documents(spark, folder), SHARDS).select(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,6 @@ from rockledger.llm.tokenizing import text_batches
 from rockledger.session import checkpoint_root
 
 BITS = 64
-WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 HASH_SEED = 42
 #: Node pairs that a task looks at together.
 PAIRS_AT_ONCE = 1 << 18
@@ -31,7 +29,7 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
     is set if it is set in over half of the shingles' XXH64 hashes. A text with fewer words
     is one shingle; a text without words has fingerprint 0.
     """
-    words = WORDS.findall(text.encode().lower())
+    words = text.encode().lower().split()  # of bytes, only ASCII characters change or separate
     if not words:
         return 0
     line = b" ".join(words)

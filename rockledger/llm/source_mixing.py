@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rockledger.llm.rows import keyed_rows, number_rows
+from rockledger.llm.rows import keyed_rows, number_rows, text_key
 
 PERIOD = 1000
 BLOCK_ROWS = 16
@@ -82,11 +82,11 @@ def block_timetable(weights: DataFrame, period: int = PERIOD) -> DataFrame:
     return slots.select(lane.source.alias("source"), turn.alias("turn"), lane.turns.alias("turns"), "slots", "slot")
 
 
-def _placed(documents: DataFrame, weights: DataFrame, period: int, block_rows: int) -> DataFrame:
-    """The rows of keyed_rows() with lane, block, slot and mix_position."""
+def _placed(rows: DataFrame, weights: DataFrame, period: int, block_rows: int) -> DataFrame:
+    """Rows as keyed_rows() gives them, with block, mix_slot and mix_position."""
     timetable = block_timetable(weights, period)
     lanes = weights.select(F.col("source").alias("lane"), F.lit(True).alias("listed")).filter("lane IS NOT NULL")
-    rows = keyed_rows(documents).withColumn("source_name", F.coalesce("row.source", F.lit("")))
+    rows = rows.withColumn("source_name", F.coalesce("row.source", F.lit("")))
     rows = rows.join(F.broadcast(lanes), F.col("source_name") == F.col("lane"), "left").drop("listed", "source_name")
     rows = rows.withColumn("spread", F.xxhash64("row_id", "row_text"))
     numbered = number_rows(rows, ["lane"], "spread").withColumn("block", F.floor(F.col("row_rank") / block_rows))
@@ -118,7 +118,8 @@ def mix_sources(
 
     Returns doc_id, source, block, slot, position; reading by position gives the mixture.
     """
-    placed = _placed(documents, weights, period, block_rows)
+    narrow = documents.select(F.struct("source").alias("row"), F.col("doc_id").alias("row_id"), text_key().alias("row_text"))
+    placed = _placed(narrow, weights, period, block_rows)
     return placed.select(
         F.col("row_id").alias("doc_id"),
         F.col("row.source").alias("source"),
@@ -132,6 +133,6 @@ def mixed_documents(
     documents: DataFrame, weights: DataFrame, period: int = PERIOD, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The documents themselves, with all their columns, in the order of mix_sources()."""
-    placed = _placed(documents, weights, period, block_rows)
+    placed = _placed(keyed_rows(documents), weights, period, block_rows)
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return placed.repartitionByRange(parts, "mix_position").sortWithinPartitions("mix_position").select("row.*")
