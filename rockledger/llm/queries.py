@@ -11,6 +11,7 @@ from rockledger.llm import (
     main_text,
     packing,
     quality_rules,
+    repeated_spans,
     sharding,
     simhash_dedup,
     source_mixing,
@@ -52,6 +53,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return simhash_dedup.near_copies(_documents(spark, folder), shingle_words=3, distance=2).drop("text_key")
 
 
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from every document because an earlier document holds them in 50 equal bytes."""
+    return repeated_spans.remove_repeats(_documents(spark, folder)).drop("kept")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens placed in sequences of 2048."""
     return packing.pack_documents(_documents(spark, folder), tokenizing.tokenizer_file("byte_bpe_50k.json"), TOKEN_LIMIT)
