@@ -27,8 +27,12 @@ WINDOWS = SPAN - ANCHOR + 1
 REACH = SPAN - ANCHOR
 CONTEXT = REACH + SPAN
 BLOCK_BYTES = 8 << 20
-BUCKET_BITS = 8
-ROWS_AT_ONCE = 1 << 14
+BUCKET_BITS = 10
+ROWS_AT_ONCE = 1 << 12
+#: Windows that form a batch of the index.
+BATCH_WINDOWS = 1 << 20
+#: Windows that a task indexes together; larger buckets are indexed in parts.
+INDEXED_WINDOWS = 1 << 23
 MIX, TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -125,9 +129,20 @@ class IndexFamily:
 
     def __init__(self) -> None:
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, hashes: np.ndarray, documents: np.ndarray) -> None:
-        """Index a batch of windows."""
+        """Take in windows; BATCH_WINDOWS of them make a batch."""
+        self.waiting.append((hashes, documents))
+        if sum(len(h) for h, _ in self.waiting) >= BATCH_WINDOWS:
+            self.close_batch()
+
+    def close_batch(self) -> None:
+        """Index the windows taken in since the last batch, and merge levels."""
+        if not self.waiting:
+            return
+        hashes, documents = (np.concatenate(x) for x in zip(*self.waiting, strict=True))
+        self.waiting = []
         self.levels.append(self._index(hashes, documents))
         while len(self.levels) > 1 and 2 * len(self.levels[-1][0]) >= len(self.levels[-2][0]):
             (h1, d1), (h2, d2) = self.levels.pop(), self.levels.pop()
@@ -273,16 +288,9 @@ def earlier_windows(blocks: DataFrame) -> DataFrame:
                 parts = (block.contexts(chosen), before.astype(np.uint8), after.astype(np.uint8), documents)
                 pieces = zip(*(np.split(p, cuts[1:]) for p in parts), strict=True)
                 buckets = (block.hashes[chosen][cuts] >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
-                for bucket, piece in zip(buckets, pieces, strict=False):
-                    packed = b"".join(p.tobytes() for p in piece)
-                    yield pd.DataFrame(
-                        {
-                            "block": [row.block],
-                            "bucket": [bucket],
-                            "anchors": [len(piece[0])],
-                            "packed": [pa.compress(packed, codec="zstd", asbytes=True)],
-                        }
-                    )
+                packed = [(len(p[0]), pa.compress(b"".join(x.tobytes() for x in p), codec="zstd", asbytes=True)) for p in pieces]
+                sizes, packed = zip(*packed[: len(buckets)], strict=True) if len(buckets) else ((), ())
+                yield pd.DataFrame({"block": row.block, "bucket": buckets, "anchors": sizes, "packed": packed})
 
     def windows(row: object) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Hashes of all windows, whether they lie in their document, and the documents."""
@@ -300,17 +308,24 @@ def earlier_windows(blocks: DataFrame) -> DataFrame:
         rows = pd.concat([pd.DataFrame(columns=["block", "bucket", "anchors", "packed"]), *batches])
         weights = (np.uint32(1) << np.arange(REACH, -1, -1, dtype=np.uint32))[None, :]
         for _, bucket in rows.groupby("bucket"):
-            family = IndexFamily()
-            for row in bucket.itertuples():
-                for hashes, inside, documents in windows(row):
-                    family.add(hashes[inside], np.repeat(documents, inside.sum(axis=1)))
-            for row in bucket.itertuples():
-                masks = []
-                for hashes, inside, documents in windows(row):
-                    found = np.zeros(inside.shape, bool)
-                    found[inside] = family.seen_before(hashes[inside], np.repeat(documents, inside.sum(axis=1)))
-                    masks.append((found * weights).sum(axis=1, dtype=np.uint32).tobytes())
-                yield pd.DataFrame({"block": [row.block], "bucket": [row.bucket], "found": [b"".join(masks)]})
+            parts = np.uint64(1 + WINDOWS * int(bucket["anchors"].sum()) // INDEXED_WINDOWS)
+            masks = [np.zeros(n, np.uint32) for n in bucket["anchors"]]
+            for part in range(int(parts)):
+                family = IndexFamily()
+                for row in bucket.itertuples():
+                    for hashes, inside, documents in windows(row):
+                        inside &= hashes % parts == part
+                        family.add(hashes[inside], np.repeat(documents, inside.sum(axis=1)))
+                family.close_batch()
+                for row, mask in zip(bucket.itertuples(), masks, strict=True):
+                    at = 0
+                    for hashes, inside, documents in windows(row):
+                        inside &= hashes % parts == part
+                        found = np.zeros(inside.shape, bool)
+                        found[inside] = family.seen_before(hashes[inside], np.repeat(documents, inside.sum(axis=1)))
+                        mask[at : at + len(found)] |= (found * weights).sum(axis=1, dtype=np.uint32)
+                        at += len(found)
+            yield pd.DataFrame({"block": bucket["block"], "bucket": bucket["bucket"], "found": [m.tobytes() for m in masks]})
 
     sent = blocks.mapInPandas(send, "block long, bucket int, anchors int, packed binary")
     return sent.repartition("bucket").mapInPandas(search, "block long, bucket int, found binary")
