@@ -148,8 +148,8 @@ def piece_score(piece: Piece, weights: dict[str, float]) -> float:
     """The score of a tag, or of all words of a text; containers never seen count one a word."""
     if not piece.text:
         return weights.get(piece.feature, -TAG_COST)
-    if piece.aside:
-        return -WORD_LIMIT * piece.words
+    if piece.aside:  # never part of the result, so it need not end the run
+        return -TAG_COST * piece.words
     return weights.get(piece.feature, 1.0) * piece.words
 
 

@@ -18,7 +18,7 @@ from rockledger.llm.rows import number_rows
 from rockledger.llm.tokenizing import text_batches
 from rockledger.session import checkpoint_root
 
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 800_000
 PRICE_ROUNDS = 4
 PRICE_STEP = 0.5
 
