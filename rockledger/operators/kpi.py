@@ -105,7 +105,7 @@ def company_kpi_full(dim_company_df: DataFrame, fact_wells: DataFrame, fact_spil
         appr.alias("total_approvals"),
         _zero(F.col("unique_wells"), "bigint").alias("unique_wells"),
         spl.alias("total_spills"),
-        F.when(appr > 0, _ratio(F.col("total_spills"), appr)).alias("spill_to_approval_ratio"),
+        F.when((appr > 0) & (spl > 0), _ratio(F.col("total_spills"), appr)).alias("spill_to_approval_ratio"),
         _zero(F.col("oil_bbl"), "decimal(20,2)").cast("decimal(20,2)").alias("total_oil_spilled_bbl"),
         _zero(F.col("recovered_bbl"), "decimal(20,2)").cast("decimal(20,2)").alias("total_recovered_bbl"),
         F.when(total > 0, F.round(F.try_divide(F.col("recovered_bbl") * 100, total), 1)).otherwise(F.lit(0)).cast(

@@ -104,7 +104,7 @@ def with_lineage(df: DataFrame, ctx: RunContext) -> DataFrame:
     return df.withColumns(
         {
             "batch_id": F.lit(ctx.batch_id),
-            "ingested_at": F.lit(ctx.run_ts_naive_utc).cast("timestamp"),
+            "ingested_at": F.lit(ctx.run_ts).cast("timestamp"),
             "pipeline_version": F.lit(ctx.pipeline_version),
         }
     )
