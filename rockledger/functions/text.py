@@ -12,6 +12,10 @@ WS_CLASS = (
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
 WS_RUN = WS_CLASS + "+"
+WS_CHARS = (
+    "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # The same class in RE2 syntax, for the reference SQL run by DuckDB.
 SQL_WS_CLASS = (
@@ -31,7 +35,7 @@ def col_(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (all kinds, not only spaces)."""
-    return F.regexp_replace(col_(c), f"^{WS_RUN}|{WS_RUN}$", "")
+    return F.btrim(col_(c), F.lit(WS_CHARS))
 
 
 def is_blank(c) -> Column:
