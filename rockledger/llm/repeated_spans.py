@@ -113,10 +113,39 @@ class Block:
         return np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[self.places[chosen]]
 
     def room(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many of the document's bytes lie before each chosen anchor, and from it on."""
+        """How many bytes before each chosen anchor, and from it on, its windows may use.
+
+        A window belongs to the smallest anchor in it, so an anchor's windows end
+        where the document does or where they would take in a smaller anchor. Equal
+        windows have equal smallest anchors, so each is indexed once and none is missed.
+        """
         doc = self.doc[chosen]
         after = self.ends[doc] - self.places[chosen]
-        return np.minimum(self.sizes[doc] - after, REACH), np.minimum(after, SPAN)
+        left, right = self.smaller_neighbours()
+        before = np.minimum(self.sizes[doc] - after, left[chosen] - 1)
+        return np.minimum(before, REACH), np.minimum(np.minimum(after, right[chosen] + ANCHOR - 1), SPAN)
+
+    def smaller_neighbours(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distances to the nearest anchor with a smaller hash on the left and on the right, REACH + 1 at most."""
+        order = np.argsort(self.places, kind="stable")
+        places, hashes = self.places[order], self.hashes[order]
+        found = []
+        for side in (-1, 1):
+            distance = np.full(len(places), REACH + 1)
+            waiting = np.arange(len(places))
+            step = side
+            while len(waiting):
+                waiting = waiting[(waiting + step >= 0) & (waiting + step < len(places))]
+                gap = np.abs(places[waiting + step] - places[waiting])
+                waiting, gap = waiting[gap <= REACH], gap[gap <= REACH]
+                smaller = hashes[waiting + step] < hashes[waiting]
+                distance[waiting[smaller]] = gap[smaller]
+                waiting = waiting[~smaller]
+                step += side
+            by_hash = np.empty_like(distance)
+            by_hash[order] = distance
+            found.append(by_hash)
+        return found[0], found[1]
 
 
 class IndexFamily:
