@@ -6,7 +6,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -49,7 +49,8 @@ class ChunkIds:
         if len(self.known) > REMEMBERED_CHUNKS:  # the first ones met are the most frequent
             self.known = dict(islice(self.known.items(), REMEMBERED_CHUNKS // 2))
         chunks = [t.split(" ") for t in texts]
-        new = list({c for parts in chunks for c in parts[1:]} - self.known.keys())
+        # difference() looks each chunk up; "- known.keys()" would walk through all known ones.
+        new = list(set(chain.from_iterable(parts[1:] for parts in chunks)).difference(self.known))
         for c, ids in zip(new, self.encode([" " + c for c in new]), strict=True):
             self.known[c] = None if not c or c[-1].isspace() else ids
         out: list[bytes | None] = []
