@@ -83,7 +83,7 @@ def json_string(c) -> Column:
 
 
 def canonical_json_from_maps(as_text: Column, as_variant: Column) -> Column:
-    """Re-serialize a flat JSON object with sorted keys and no white space.
+    """Re-serialize a JSON object with sorted keys, nested ones too, and no white space.
 
     as_text is the object parsed as map<string,string> (numbers keep their
     shortest JSON text) and as_variant the same object as map<string,variant>
@@ -100,6 +100,7 @@ def canonical_json_from_maps(as_text: Column, as_variant: Column) -> Column:
         rendered = (
             F.when(v.isNull(), F.lit("null"))
             .when(kind == "STRING", json_string(v))
+            .when(kind.rlike("^(OBJECT|ARRAY)"), F.to_json(F.try_element_at(as_variant, k)))
             .otherwise(v)
         )
         return F.concat(json_string(k), F.lit(":"), rendered)

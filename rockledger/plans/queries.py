@@ -40,12 +40,21 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
 
 # ---- raw layer ---------------------------------------------------------------
 
-def ingest_licence_files(spark, root) -> DataFrame:
-    return _wh(spark, root).raw_wells.select("record_hash", "payload", "source_file", "licence_id", "uwi", "batch_id")
+def ingest_licence_files(spark, root, rejects_path: str | None = None) -> DataFrame:
+    """Distinct licence records; unreadable files and elements are written to `rejects_path`.
+
+    Without a path, the rejects go to a new folder under the checkpoint folder.
+    """
+    wh = _wh(spark, root)
+    wh.well_file_rejects.write.parquet(rejects_path or new_work_dir(spark, "licence-file-rejects"))
+    return wh.raw_wells.select("record_hash", "payload", "source_file", "licence_id", "uwi", "batch_id")
 
 
-def ingest_spill_files(spark, root) -> DataFrame:
-    return _wh(spark, root).raw_spills.select(
+def ingest_spill_files(spark, root, rejects_path: str | None = None) -> DataFrame:
+    """Distinct spill records; unreadable files and elements are written as by ingest_licence_files()."""
+    wh = _wh(spark, root)
+    wh.spill_file_rejects.write.parquet(rejects_path or new_work_dir(spark, "spill-file-rejects"))
+    return wh.raw_spills.select(
         "record_hash", "payload", "source_file", "spill_no", "spill_date_raw", "company_raw"
     )
 

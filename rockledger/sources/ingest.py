@@ -27,43 +27,54 @@ def hash_payload(payload: Column) -> Column:
     return F.sha2(payload, 256)
 
 
+def single_value(body: Column) -> Column:
+    """Text of the one JSON value that `body` holds; NULL if it is cut off or more text follows.
+
+    The body is read as the first of two array elements: only a complete value
+    leaves the second one in its place.
+    """
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(',"end"]')), "array<string>")
+    return F.when((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == "end"), F.get(pair, F.lit(0)))
+
+
+def _split_files(files: DataFrame, listed: Column, reason: Column) -> tuple[DataFrame, DataFrame]:
+    judged = files.select("file_name", listed.alias("listed"), reason.alias("reason"))
+    rejects = judged.filter(F.col("reason").isNotNull()).select("file_name", F.lit(None).cast("int").alias("pos"), "reason")
+    elements = judged.filter(F.col("reason").isNull()).select(
+        "file_name", F.posexplode(F.from_json("listed", "array<string>")).alias("pos", "element")
+    )
+    return elements, rejects
+
+
 def explode_envelope(files: DataFrame, array_field: str) -> tuple[DataFrame, DataFrame]:
     """Elements of a named array inside each file's JSON object.
 
     Returns (elements, rejects). elements has file_name, pos (0-based) and
     element (the element's JSON text). A file without the array gives no
-    rows; a body that is not a JSON object is returned in rejects with a
-    reason instead of being dropped.
+    rows; a body that is not one JSON object, or holds something else than an
+    array under that name, is returned in rejects (file_name, pos NULL, reason).
     """
-    parsed = files.select(
-        "file_name",
-        F.from_json(
-            "body", f"struct<{array_field}: array<string>, _corrupt_record: string>"
-        ).alias("j"),
-        strip_ws("body").substr(1, 1).alias("first_char"),
+    read = files.select("file_name", single_value(F.col("body")).alias("value"))
+    is_object = F.coalesce(F.col("value").startswith("{"), F.lit(False))
+    listed = F.when(is_object, F.from_json("value", f"struct<{array_field}: string>").getField(array_field))
+    reason = F.when(~is_object, F.lit("body is not a valid JSON object")).when(
+        ~listed.startswith("["), F.lit(f"{array_field} is not an array")
     )
-    bad = F.col("j").isNull() | F.col("j._corrupt_record").isNotNull() | (F.col("first_char") != "{")
-    rejects = parsed.filter(bad).select(
-        "file_name", F.lit("body is not a valid JSON object").alias("reason")
-    )
-    elements = parsed.filter(~bad).select(
-        "file_name", F.posexplode(f"j.{array_field}").alias("pos", "element")
-    )
-    return elements, rejects
+    return _split_files(read, listed, reason)
 
 
 def explode_array(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Elements of each file's top-level JSON array; other bodies are rejects."""
-    parsed = files.select(
-        "file_name", F.from_json("body", "array<string>").alias("arr")
-    )
-    rejects = parsed.filter(F.col("arr").isNull()).select(
-        "file_name", F.lit("body is not a JSON array").alias("reason")
-    )
-    elements = parsed.filter(F.col("arr").isNotNull()).select(
-        "file_name", F.posexplode("arr").alias("pos", "element")
+    read = files.select("file_name", single_value(F.col("body")).alias("value"))
+    is_array = F.coalesce(F.col("value").startswith("["), F.lit(False))
+    return _split_files(read, F.col("value"), F.when(~is_array, F.lit("body is not a JSON array")))
+
+
+def element_rejects(elements: DataFrame) -> DataFrame:
+    """Array elements that are not JSON objects, which canonical_records() leaves out."""
+    return elements.filter(F.from_json("element", "map<string,string>").isNull()).select(
+        "file_name", "pos", F.lit("element is not a JSON object").alias("reason")
     )
-    return elements, rejects
 
 
 def canonical_records(elements: DataFrame) -> DataFrame:
@@ -114,7 +125,8 @@ def ingest_licence_files(files: DataFrame, ctx: RunContext) -> tuple[DataFrame,
     """Raw well records from approval JSON files.
 
     Returns (raw_wells, rejects, all_records): raw_wells has one row per
-    distinct record, all_records every parsed element (for load counts).
+    distinct record, rejects every file or element that could not be read, and
+    all_records every parsed element (for load counts).
     """
     elements, rejects = explode_envelope(files, "well_licences")
     records = canonical_records(elements)
@@ -127,7 +139,7 @@ def ingest_licence_files(files: DataFrame, ctx: RunContext) -> tuple[DataFrame,
         F.try_element_at(m, F.lit("licence_id")).alias("licence_id"),
         F.try_element_at(m, F.lit("uwi")).alias("uwi"),
     )
-    return with_lineage(raw, ctx), rejects, records
+    return with_lineage(raw, ctx), rejects.unionByName(element_rejects(elements)), records
 
 
 def ingest_spill_files(files: DataFrame, ctx: RunContext) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -144,7 +156,7 @@ def ingest_spill_files(files: DataFrame, ctx: RunContext) -> tuple[DataFrame, Da
         F.try_element_at(m, F.lit("spill_date")).alias("spill_date_raw"),
         F.try_element_at(m, F.lit("company")).alias("company_raw"),
     )
-    return with_lineage(raw, ctx), rejects, records
+    return with_lineage(raw, ctx), rejects.unionByName(element_rejects(elements)), records
 
 
 def registry_payload(rows: DataFrame) -> Column:
