@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rockledger.session import checkpoint_root
+
 # monotonically_increasing_id() puts the partition index above bit 33 and the
 # record's position within its partition below it.
 _PARTITION_SHIFT = 33
@@ -24,6 +26,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank_no",
     """Add `name` = 1..n following `order`, which must be a total order."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     pid = F.spark_partition_id()
+    checkpoint_root(df.sparkSession)
     numbered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -32,6 +35,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank_no",
             pid.alias("_part"),
             (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _PARTITION_SHIFT) + 1).alias("_local"),
         )
+        .checkpoint()  # a second range partitioning could choose other boundaries
     )
     sizes = numbered.groupBy("_part").agg(F.max("_local").alias("_rows"))
     # One row per partition: the running total over partition order is bounded.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rockledger.functions.text import collapse_ws, sql_strip, strip_ws
+from rockledger.session import checkpoint_root
 from rockledger.sources.ingest import REGISTRY_RECORD_COLUMNS, REGISTRY_RECORDS_SQL, registry_records
 
 
@@ -42,7 +43,10 @@ def status_history(silver_registry_df: DataFrame, partitions: int | None = None)
         well_key(F.col("uwi")).alias("well_key"), "row_id", "status_date",
         F.upper(strip_ws(F.col("status"))).alias("status"),
     )
-    ranged = dated.repartitionByRange(n, *order).select("*", F.spark_partition_id().alias("_part"))
+    # Spark samples new boundaries each time it range-partitions, so the rows are
+    # stored once with their partition and everything below reads that copy.
+    checkpoint_root(dated.sparkSession)
+    ranged = dated.repartitionByRange(n, *order).select("*", F.spark_partition_id().alias("_part")).checkpoint()
 
     # One row per non-empty partition: its first well and its last row, and
     # the last row of the partition before it.
@@ -65,8 +69,6 @@ def status_history(silver_registry_df: DataFrame, partitions: int | None = None)
 
     # Latest change date of each partition's last well inside the partition,
     # carried forward over the partitions that well spans.
-    # Matched null-safely: an equi-join on well_key would add an inferred
-    # NOT NULL filter below the window and stop Spark reusing its shuffle.
     last_well = bounds.select("_part", F.col("_last.well_key").alias("_lw"))
     last_change = (
         changes.join(F.broadcast(last_well), "_part")
