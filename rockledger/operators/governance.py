@@ -17,14 +17,14 @@ from rockledger.operators.rules import RULE_SETS, Rule
 
 RULE_CATALOG_SCHEMA = (
     "rule_id string, dataset string, category string, field string, description string, "
-    "severity string, reference string, logic string, is_active boolean"
+    "severity string, is_active boolean"
 )
 
 
 def rule_catalog(spark: SparkSession, rule_sets: dict[str, list[Rule]] = RULE_SETS) -> DataFrame:
     """Every catalogued rule with its metadata, from the same objects the validator runs."""
     rows = [
-        (r.rule_id, ds, r.category, r.field, r.description, r.severity, r.reference, r.logic,
+        (r.rule_id, ds, r.category, r.field, r.description, r.severity,
          r.is_active and r.check is not None)
         for ds, rules in rule_sets.items() for r in rules
     ]
@@ -41,38 +41,31 @@ def rule_summary(catalog: DataFrame) -> DataFrame:
     )
 
 
-# Documented columns: (table, column) -> (description, business definition,
-# regulatory citation, classification, personal data).
-ANNOTATIONS: dict[tuple[str, str], tuple[str, str, str | None, str, bool]] = {
-    ("bronze.well_approvals_raw", "record_hash"): ("SHA-256 of the canonical payload", "Deduplication control", None, "INTERNAL", False),
-    ("bronze.well_approvals_raw", "payload"): ("Complete source record", "Untransformed JSON as extracted from the report", "New Well Licence Approvals", "PUBLIC", False),
-    ("bronze.well_approvals_raw", "source_file"): ("Original source file name", "Report this record came from", None, "INTERNAL", False),
-    ("bronze.well_approvals_raw", "batch_id"): ("Pipeline run identifier", "Groups records of one run", None, "INTERNAL", False),
-    ("bronze.spills_raw", "payload"): ("Complete spill record", "Untransformed spill JSON", "Spill statistics", "PUBLIC", False),
-    ("bronze.spills_raw", "spill_no"): ("Spill identifier", "Format YYYY-NN or YYYY-NN-V", "Spill statistics", "PUBLIC", False),
-    ("bronze.spills_raw", "company_raw"): ("Raw company name", "Operator name as in source", None, "PUBLIC", False),
-    ("silver.well_approvals_cleaned", "licence_id"): ("Well licence number", "Regulator-assigned licence id", "Well licence application guidelines", "PUBLIC", False),
-    ("silver.well_approvals_cleaned", "uwi"): ("Unique Well Identifier", "21-character DLS UWI", "UWI specification", "PUBLIC", False),
-    ("silver.well_approvals_cleaned", "licensee"): ("Operating company", "Legal name of the licence holder", None, "PUBLIC", False),
-    ("silver.well_approvals_cleaned", "well_class"): ("Well classification", "DEV, DPW, SWD, HZNTL, etc.", "Well status types", "PUBLIC", False),
-    ("silver.well_approvals_cleaned", "total_depth_m"): ("Total depth (metres)", "Projected wellbore depth", None, "PUBLIC", False),
-    ("silver.well_approvals_cleaned", "formation"): ("Target formation", "Geological formation name", None, "PUBLIC", False),
-    ("silver.well_approvals_cleaned", "ground_elevation_m"): ("Ground elevation (metres)", "Elevation above sea level at the wellhead", None, "PUBLIC", False),
-    ("silver.spills_cleaned", "spill_no"): ("Spill incident id", "YYYY-NN-V format", "Spill statistics", "PUBLIC", False),
-    ("silver.spills_cleaned", "company"): ("Responsible company", "Operator responsible for the spill", None, "PUBLIC", False),
-    ("silver.spills_cleaned", "oil_vol_bbl"): ("Oil spilled", "Crude oil volume released; reported in cubic metres, stored unconverted", None, "PUBLIC", False),
-    ("silver.spills_cleaned", "recovered_vol_bbl"): ("Volume recovered", "Oil and water recovered during cleanup; cubic metres", None, "PUBLIC", False),
-    ("silver.spills_cleaned", "source"): ("Spill source", "FLOWLINE, WELL, TANK, etc.", "Spill statistics", "PUBLIC", False),
-    ("silver.spills_cleaned", "cause"): ("Spill cause", "CORROSION, EQUIPMENT_FAILURE, etc.", "Spill statistics", "PUBLIC", False),
-    ("gold.dim_company", "company_name"): ("Company name as filed", "Operating company name, exact spelling", None, "PUBLIC", False),
-    ("gold.dim_company", "display_name"): ("Standardized display name", "Legal name used for cross-dataset joins", None, "INTERNAL", False),
-    ("gold.fact_well_approvals", "uwi"): ("Unique Well Identifier", "Key to the well registry", "UWI specification", "PUBLIC", False),
-    ("gold.fact_spill_incidents", "spill_no"): ("Spill incident number", "Key to the spill register", "Spill statistics", "PUBLIC", False),
-    ("gold.fact_spill_incidents", "oil_vol_bbl"): ("Oil spilled", "Environmental impact metric; cubic metres", None, "PUBLIC", False),
-    ("gold.fact_spill_incidents", "recovered_vol_bbl"): ("Volume recovered", "Cleanup effectiveness metric; cubic metres", None, "PUBLIC", False),
-    ("silver.uwi_key_list_cleaned", "well_name"): ("Registry well name", "Name the operator filed for the well", None, "PUBLIC", False),
-    ("audit.review_decisions", "notes"): ("Reviewer notes", "Free text written by a reviewer", None, "CONFIDENTIAL", True),
+#: What a column holds and how to read it; a name means the same in every table.
+COLUMN_NOTES: dict[str, tuple[str, str]] = {
+    "record_hash": ("SHA-256 of payload", "Loads skip records whose hash is already stored"),
+    "payload": ("The record as JSON with sorted keys", "All later layers are derived from this text"),
+    "source_file": ("File that first delivered the record", "Of equal records, the one in the smallest file name stays"),
+    "batch_id": ("Load that added the row", "Rows of one load can be found or withdrawn together"),
+    "licence_id": ("Five-digit number that opens a licence row", "One licence may cover several wells"),
+    "uwi": ("Well location key of 21 characters", "Joins approvals with the registry after trimming and upper-casing"),
+    "licensee": ("Company that an approval was given to", "Spelled as in the report; see display_name for the legal name"),
+    "well_class": ("Class code before the issue date", "NULL if the code is not in the list of classes"),
+    "formation": ("Rock unit the well aims at", "About one approval in seven names none"),
+    "total_depth_m": ("Planned depth in metres", "NULL if the report gives no number"),
+    "ground_elevation_m": ("Height of the ground in metres", "NULL if the report gives no number"),
+    "spill_no": ("Year and running number of a spill", "Not unique: later reports repeat and revise spills"),
+    "company_raw": ("Company text of a spill record", "Often a short name that company_aliases resolves"),
+    "company_name": ("One spelling of a company", "Each spelling has its own row and company_id"),
+    "display_name": ("Legal name behind a spelling", "Reports group companies by it"),
+    "oil_vol_bbl": ("Oil spilled", "Cubic metres, in spite of the column's name"),
+    "recovered_vol_bbl": ("Liquid taken up again", "Cubic metres, in spite of the column's name"),
+    "source": ("Equipment that leaked, or origin of a registry row", "Text as reported"),
+    "cause": ("Why it leaked", "Text as reported"),
 }
+#: The publication that the tables of each subject are loaded from.
+PUBLICATIONS = {"well_approvals": "weekly approval report", "spill": "half-yearly spill report", "uwi_key_list": "well registry"}
+
 
 COLUMN_CATALOG_SCHEMA = (
     "schema_name string, table_name string, column_name string, data_type string, description string, "
@@ -83,18 +76,17 @@ COLUMN_CATALOG_SCHEMA = (
 def column_catalog(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Data dictionary of every column of the given tables (name -> DataFrame).
 
-    Types come from the live schemas; descriptions from the annotations, with
-    a generic entry for columns nobody documented yet.
+    Types come from the tables' schemas, texts from COLUMN_NOTES; other columns
+    are described by their name. No table holds personal data.
     """
     rows = []
     for full_name, df in tables.items():
         schema_name, _, table = full_name.partition(".")
+        publication = next((text for subject, text in PUBLICATIONS.items() if subject in table), None)
         for f in df.schema.fields:
-            ann = ANNOTATIONS.get((full_name, f.name))
-            if ann is None:
-                ann = (f"{f.name.replace('_', ' ')}", "Not yet documented", None, "INTERNAL", False)
-            desc, business, citation, cls, pii = ann
-            rows.append((schema_name, table, f.name, f.dataType.simpleString(), desc, business, citation, cls, pii))
+            description, meaning = COLUMN_NOTES.get(f.name, (f.name.replace("_", " "), None))
+            level = "PUBLIC" if publication else "INTERNAL"
+            rows.append((schema_name, table, f.name, f.dataType.simpleString(), description, meaning, publication, level, False))
     return spark.createDataFrame(rows, COLUMN_CATALOG_SCHEMA)
 
 

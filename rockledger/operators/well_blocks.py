@@ -119,9 +119,9 @@ def parse_well_blocks(df: DataFrame, block_col: str = "raw_block", fallback_lice
 
     notes = F.array_compact(
         F.array(
-            F.when(F.col("_depth_tok").isNotNull() & F.col("_depth").isNull(), F.concat(F.lit("Bad depth: "), F.col("_depth_tok"))),
-            F.when(F.col("_elev_tok").isNotNull() & F.col("_elev").isNull(), F.concat(F.lit("Bad elevation: "), F.col("_elev_tok"))),
-            F.when(F.col("_date_tok").isNotNull() & F.col("_issued").isNull(), F.concat(F.lit("Bad date: "), F.col("_date_tok"))),
+            F.when(F.col("_depth_tok").isNotNull() & F.col("_depth").isNull(), F.concat(F.lit("depth is no number: "), F.col("_depth_tok"))),
+            F.when(F.col("_elev_tok").isNotNull() & F.col("_elev").isNull(), F.concat(F.lit("elevation is no number: "), F.col("_elev_tok"))),
+            F.when(F.col("_date_tok").isNotNull() & F.col("_issued").isNull(), F.concat(F.lit("no such date: "), F.col("_date_tok"))),
         )
     )
     empty = F.col(block_col).isNull() | (F.col("_b") == "")
@@ -134,9 +134,9 @@ def parse_well_blocks(df: DataFrame, block_col: str = "raw_block", fallback_lice
         .otherwise(F.lit("SUCCESS"))
     )
     parse_notes = (
-        F.when(empty, F.lit("Empty raw_block"))
-        .when(no_uwi, F.lit("No valid UWI found"))
-        .when(no_left, F.lit("Nothing left of UWI"))
+        F.when(empty, F.lit("block has no text"))
+        .when(no_uwi, F.lit("block names no well"))
+        .when(no_left, F.lit("block starts with its UWI"))
         .when(missing, F.lit(""))
         .otherwise(F.array_join(notes, "; "))
     )

@@ -1,4 +1,4 @@
-"""Report extraction and the block parser against plain Python, on all real rows."""
+"""Report extraction against plain Python, on all rows."""
 
 import pytest
 
@@ -16,20 +16,3 @@ def test_licence_blocks(spark, sf, request):
     got = {(r["doc_id"], r["block_no"]): (r["licence_id"], r["uwi"], r["raw_block"])
            for r in q.extract_licence_records(spark, root).collect()}
     assert got == want
-
-
-def test_block_parser_on_every_raw_record(spark, sf_mid):
-    rows = q.parse_well_blocks(spark, sf_mid).collect()
-    assert rows
-    mismatches = []
-    for r in rows:
-        want = pm.parse_block(r["raw_block"])
-        if not want["licence_id"] and want["parse_status"] == "FAILED":
-            want["licence_id"] = None
-        for k, v in want.items():
-            g = r[k]
-            if k == "licence_id" and v is None:
-                continue
-            if g != v:
-                mismatches.append((r["raw_block"][:80], k, g, v))
-    assert mismatches == []

@@ -1,4 +1,5 @@
 import datetime as dt
+from itertools import product
 
 from rockledger.operators.well_blocks import parse_well_blocks
 
@@ -65,16 +66,16 @@ def test_failures_and_notes(spark):
         LEFT.replace("TUNDRA OIL & GAS LIMITED ", "") + "2194.0 Devonian 521.45 Rig 3",
         LEFT.replace("HZNTL", "hzntl") + "2194.0 Devonian 521.45 Rig 3",
     ])
-    assert (got[0]["parse_status"], got[0]["parse_notes"]) == ("FAILED", "Empty raw_block")
-    assert (got[1]["parse_status"], got[1]["parse_notes"]) == ("FAILED", "Empty raw_block")
-    assert (got[2]["parse_status"], got[2]["parse_notes"]) == ("FAILED", "No valid UWI found")
+    assert (got[0]["parse_status"], got[0]["parse_notes"]) == ("FAILED", "block has no text")
+    assert (got[1]["parse_status"], got[1]["parse_notes"]) == ("FAILED", "block has no text")
+    assert (got[2]["parse_status"], got[2]["parse_notes"]) == ("FAILED", "block names no well")
     assert got[2]["uwi"] is None and got[2]["licence_id"] is None
     r = got[3]
-    assert (r["parse_status"], r["parse_notes"]) == ("FAILED", "Nothing left of UWI")
+    assert (r["parse_status"], r["parse_notes"]) == ("FAILED", "block starts with its UWI")
     assert (r["uwi"], r["formation"], r["rig_no"]) == ("102.13-33-009-29W1.00", "Mississippian", 3)
     r = got[4]
     assert r["parse_status"] == "PARTIAL"
-    assert r["parse_notes"] == "Bad depth: 2l94.0; Bad date: 31-FEB-26"
+    assert r["parse_notes"] == "depth is no number: 2l94.0; no such date: 31-FEB-26"
     assert r["formation"] == "Devonian" and r["issued_date"] is None
     r = got[5]
     assert (r["parse_status"], r["parse_notes"], r["licensee"]) == ("PARTIAL", "", None)
@@ -85,3 +86,23 @@ def test_failures_and_notes(spark):
 def test_two_digit_year_century(spark):
     r = parse(spark, [LEFT.replace("17-MAR-26", "17-MAR-98") + "2194.0 Devonian 521.45 Rig 3"])[0]
     assert r["issued_date"] == dt.date(1998, 3, 17)
+
+
+def test_blocks_made_of_known_fields_give_them_back(spark):
+    # All wells and companies are made up for the test.
+    ends = [("Mississippian", "Rig North", 7), ("Silurian", "To Be Determined", 0), ("Devonian", "Oak - Elm Drilling", 31), ("Triassic", "Oak/Elm", 2)]
+    wells = [
+        {
+            "licence_id": str(20000 + i), "well_name": name, "well_class": kind, "issued_date": day, "well_type_code": "DEV",
+            "licensee": company, "surface_location": "04-10-02-29", "coordinates": "60m N of S", "uwi": "102.04-10-002-29W1.00",
+            "total_depth_m": 900.5 + i, "formation": formation, "ground_elevation_m": 450.25, "drilling_rig": rig, "rig_no": rig_no,
+        }
+        for i, (name, kind, day, company, (formation, rig, rig_no)) in enumerate(
+            product(["Alder", "Alder Creek Unit 4"], ["SWD", "HZNTL"], [dt.date(2024, 2, 29), dt.date(2019, 12, 1)], ["Fir Oil", "BIRCH & SONS LTD."], ends)
+        )
+    ]
+    blocks = [" ".join(v.strftime("%d-%b-%y").upper() if isinstance(v, dt.date) else str(v) for v in w.values()) for w in wells]
+    got = parse(spark, blocks)
+    for i, well in enumerate(wells):
+        assert {k: got[i][k] for k in well} == well
+        assert got[i]["parse_status"] == "SUCCESS"
