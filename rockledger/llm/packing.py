@@ -6,7 +6,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,8 @@ from rockledger.llm.tokenizing import text_batches
 from rockledger.session import checkpoint_root
 
 REMEMBERED_CHUNKS = 800_000
+#: Stands for the space in byte-level vocabularies.
+SPACE = "\u0120"
 PRICE_ROUNDS = 4
 PRICE_STEP = 0.5
 
@@ -38,12 +40,30 @@ class ChunkIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes | None] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text, without added tokens."""
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk and the space before it; no chunk ends in white space.
+
+        The chunks are encoded as one text, which costs less than one call for each. Its ids are
+        cut at the tokens that start with a space.
+        """
+        if not chunks:
+            return []
+        ids = self.encode([" " + " ".join(chunks)])[0]
+        starts = 4 * np.flatnonzero(self.after_space[np.frombuffer(ids, "<u4")])
+        if len(starts) != len(chunks):  # a chunk spells the sign that stands for a space
+            return self.encode([" " + c for c in chunks])
+        cuts = [*starts.tolist(), len(ids)]
+        return [ids[a:b] for a, b in pairwise(cuts)]
+
     def batch(self, texts: list[str]) -> list[bytes]:
         """The ids of each text of a batch."""
         if len(self.known) > REMEMBERED_CHUNKS:  # the first ones met are the most frequent
@@ -51,8 +71,9 @@ class ChunkIds:
         chunks = [t.split(" ") for t in texts]
         # difference() looks each chunk up; "- known.keys()" would walk through all known ones.
         new = list(set(chain.from_iterable(parts[1:] for parts in chunks)).difference(self.known))
-        for c, ids in zip(new, self.encode([" " + c for c in new]), strict=True):
-            self.known[c] = None if not c or c[-1].isspace() else ids
+        plain_ends = [c for c in new if c and not c[-1].isspace()]
+        self.known.update(dict.fromkeys(new))
+        self.known.update(zip(plain_ends, self.encode_chunks(plain_ends), strict=True))
         out: list[bytes | None] = []
         for parts in chunks:
             try:
