@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rockledger.functions.dates import parse_iso_date, parse_report_date
-from rockledger.functions.numbers import money
+from rockledger.functions.numbers import is_number, money
 from rockledger.functions.text import sql_strip
 from rockledger.operators.rules import SPILL_RULES, UWI_RULE_IDS, WELL_RULES, RecordView
 from rockledger.operators.validation import validate
@@ -72,8 +72,17 @@ def validate_spills(raw_spills: DataFrame, as_of: dt.date) -> DataFrame:
 
 def silver_spills(raw_spills: DataFrame, as_of: dt.date) -> DataFrame:
     """Cleaned spills: typed date and decimals plus validity; failed rows are kept."""
-    v = validate_spills(raw_spills, as_of)
-    return v.select(
+    return cleaned_spills(validate_spills(raw_spills, as_of))
+
+
+def _measure(c: Column) -> Column:
+    """0 for what is not a number; NULL for a number too large for the column, so that it is not taken for 0."""
+    return F.when(is_number(c), money(c)).otherwise(F.lit(0).cast("decimal(10,2)"))
+
+
+def cleaned_spills(validated: DataFrame) -> DataFrame:
+    """The cleaned columns of validated spills."""
+    return validated.select(
         "record_hash",
         F.col("r_spill_no").alias("spill_no"),
         parse_report_date(F.col("r_spill_date")).alias("spill_date"),
@@ -81,7 +90,7 @@ def silver_spills(raw_spills: DataFrame, as_of: dt.date) -> DataFrame:
         F.col("r_source").alias("source"),
         F.col("r_cause").alias("cause"),
         F.col("r_location_lsd").alias("location_lsd"),
-        *[F.coalesce(money(F.col(f"r_{k}")), F.lit(0).cast("decimal(10,2)")).alias(out) for k, out in SPILL_MEASURES],
+        *[_measure(F.col(f"r_{k}")).alias(out) for k, out in SPILL_MEASURES],
         "validation_passed",
         F.col("warn_count").alias("validation_warnings"),
         "violations",
@@ -126,7 +135,12 @@ def validate_wells(raw_wells: DataFrame, as_of: dt.date) -> DataFrame:
 
 def silver_wells(raw_wells: DataFrame, as_of: dt.date) -> DataFrame:
     """Cleaned approvals: parsed, typed, validated; FAILED parses are dropped."""
-    v = validate_wells(raw_wells, as_of).filter(F.col("parse_status") != "FAILED")
+    return cleaned_wells(validate_wells(raw_wells, as_of))
+
+
+def cleaned_wells(validated: DataFrame) -> DataFrame:
+    """The cleaned columns of validated wells whose block could be parsed."""
+    v = validated.filter(F.col("parse_status") != "FAILED")
     uwi_errors = F.exists("violations", lambda x: x["rule_id"].isin(UWI_RULE_IDS) & (x["severity"] == "ERROR"))
     class_errors = F.exists("violations", lambda x: x["rule_id"].startswith("WCL-") & (x["severity"] == "ERROR"))
     return v.select(

@@ -1,8 +1,8 @@
 """Star schema: dimensions, facts and stable surrogate keys.
 
 Ids are 64-bit hashes of (entity, natural key), so they are equal in every
-run and need no sequence or driver-side numbering; surrogate_key_collisions
-reports the (astronomically rare) case of two keys sharing an id.
+run and need no sequence or driver-side numbering; surrogate_keys stops in the
+(astronomically rare) case of two keys sharing an id.
 
 Join strategy: the calendar (11,323 days) and the status lookup (14 codes)
 have fixed sizes and are broadcast explicitly. The alias list and the company
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rockledger.functions.codes import CALENDAR_END, CALENDAR_START, WELL_STATUSES
 from rockledger.functions.dates import date_key
 from rockledger.functions.text import sql_trim_nonempty
+from rockledger.sources.sinks import append_newer, latest_rows
 
 
 def stable_id(entity: str, key: Column) -> Column:
@@ -180,77 +181,33 @@ DIM_WELL_COLUMNS = [
 ]
 
 
-def upsert_dim_well(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of cleaned registry rows into a well dimension.
-
-    New UWIs are inserted; an existing UWI is replaced only by a batch row
-    with a later status date (or any date where the stored one is NULL).
-    Ids never change. Re-merging the same batch changes nothing.
-    """
-    incoming = dim_well(batch).select(*DIM_WELL_COLUMNS)
-    cur = current.select(*DIM_WELL_COLUMNS)
-    both = cur.withColumn("_src", F.lit(1)).unionByName(incoming.withColumn("_src", F.lit(0)))
-    cols = [c for c in DIM_WELL_COLUMNS if c not in ("uwi",)]
-    best = both.groupBy("uwi").agg(
-        F.max(
-            F.struct(
-                F.col("status_date").isNotNull().alias("_has"),
-                F.col("status_date").alias("_d"),
-                F.col("_src"),
-                *[F.col(c) for c in cols],
-            )
-        ).alias("w")
-    )
-    return best.select(*[F.col("uwi") if c == "uwi" else F.col(f"w.{c}").alias(c) for c in DIM_WELL_COLUMNS])
-
-
 def surrogate_keys(entity_keys: DataFrame) -> DataFrame:
-    """(entity, natural_key, id) with collisions resolved deterministically.
+    """(entity, natural_key, id); the id depends on nothing but the two keys.
 
-    Within an (entity, id) group the smallest key keeps the hash id and any
-    other key is re-hashed with its rank as salt; the collision report lists
-    every such group.
+    Two keys of an entity that share an id stop the job with an error that names
+    both, so a collision is never merged unseen.
     """
-    base = entity_keys.select("entity", "natural_key").distinct().withColumn(
-        "id", F.xxhash64("entity", "natural_key")
-    )
-    groups = base.groupBy("entity", "id").agg(F.array_sort(F.collect_list("natural_key")).alias("keys"))
-    exploded = groups.select("entity", "id", F.posexplode("keys").alias("rank", "natural_key"))
-    return exploded.select(
-        "entity",
-        "natural_key",
-        F.when(F.col("rank") == 0, F.col("id")).otherwise(F.xxhash64("entity", "natural_key", "rank")).alias("id"),
-        (F.col("rank") > 0).alias("rehashed"),
-    )
+    keys = entity_keys.select("entity", "natural_key", F.xxhash64("entity", "natural_key").alias("id"))
+    return refuse_collisions(keys)
 
 
-def surrogate_key_collisions(entity_keys: DataFrame) -> DataFrame:
-    """Groups of natural keys that hash to one id (normally empty)."""
-    base = entity_keys.select("entity", "natural_key").distinct().withColumn(
-        "id", F.xxhash64("entity", "natural_key")
-    )
-    return base.groupBy("entity", "id").agg(
-        F.count(F.lit(1)).alias("keys"), F.array_sort(F.collect_list("natural_key")).alias("natural_keys")
-    ).filter(F.col("keys") > 1)
+def refuse_collisions(keys: DataFrame) -> DataFrame:
+    """Distinct (entity, natural_key, id) rows; fails if an id stands for two keys of an entity."""
+    ids = keys.groupBy("entity", "id").agg(F.min("natural_key").alias("low"), F.max("natural_key").alias("high"))
+    message = F.concat(F.lit("one id for two keys of "), F.col("entity"), F.lit(": "), F.col("low"), F.lit(" and "), F.col("high"))
+    key = F.when(F.col("low") != F.col("high"), F.raise_error(message).cast("string")).otherwise(F.col("low"))
+    return ids.select("entity", key.alias("natural_key"), "id")
 
 
 def upsert_dim_well_table(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     """Merge a batch of cleaned registry rows into a stored well dimension.
 
-    The table is partitioned by a hash bucket of the UWI and only buckets
-    holding a UWI of the batch are rewritten; ids of existing wells never
-    change, and merging the same batch again leaves every row as it was.
+    New UWIs are added; a stored UWI gets a new state only from a later status date
+    (or any date where the stored one is NULL). Ids never change.
     """
-    from rockledger.sources.sinks import upsert_by_key
-
-    def merge(current: DataFrame, incoming_dim: DataFrame) -> DataFrame:
-        cur = current.select(*DIM_WELL_COLUMNS).withColumn("_src", F.lit(1))
-        inc = incoming_dim.select(*DIM_WELL_COLUMNS).withColumn("_src", F.lit(0))
-        cols = [c for c in DIM_WELL_COLUMNS if c != "uwi"]
-        best = cur.unionByName(inc).groupBy("uwi").agg(
-            F.max(F.struct(F.col("status_date").isNotNull().alias("_has"), F.col("status_date").alias("_d"),
-                           F.col("_src"), *[F.col(c) for c in cols])).alias("w")
-        )
-        return best.select(*[F.col("uwi") if c == "uwi" else F.col(f"w.{c}").alias(c) for c in DIM_WELL_COLUMNS])
-
-    upsert_by_key(spark, dim_well(batch).select(*DIM_WELL_COLUMNS), table_path, "uwi", merge)
+    append_newer(spark, dim_well(batch).select(*DIM_WELL_COLUMNS), table_path, "uwi", ["status_date"])
+
+
+def stored_dim_well(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current state of every well in a stored well dimension."""
+    return latest_rows(spark.read.parquet(table_path), "uwi", ["status_date"])

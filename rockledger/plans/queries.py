@@ -38,6 +38,11 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
 
 
+def _single_pass(spark: SparkSession, root: str) -> Warehouse:
+    """The layers for a query that reads each of them once, so that storing them would not pay."""
+    return Warehouse(spark, root, materialize=False)
+
+
 # ---- raw layer ---------------------------------------------------------------
 
 def ingest_licence_files(spark, root, rejects_path: str | None = None) -> DataFrame:
@@ -181,11 +186,11 @@ def well_parse_status_counts(spark, root) -> DataFrame:
 # ---- cleaned layer and validation ------------------------------------------------
 
 def load_silver_wells(spark, root) -> DataFrame:
-    return _wh(spark, root).silver_wells
+    return _single_pass(spark, root).silver_wells
 
 
 def load_silver_spills(spark, root) -> DataFrame:
-    return _wh(spark, root).silver_spills
+    return _single_pass(spark, root).silver_spills
 
 
 def load_silver_registry(spark, root) -> DataFrame:
@@ -265,7 +270,7 @@ def resolve_quarantine(spark, root) -> DataFrame:
 # ---- compliance and quality ----------------------------------------------------------
 
 def compliance_spills(spark, root) -> DataFrame:
-    return _wh(spark, root).compliance_spills.select(
+    return _single_pass(spark, root).compliance_spills.select(
         "record_hash", "spill_no", "company", "spill_date", *compliance.SPILL_CHECKS
     )
 
@@ -279,15 +284,17 @@ def compliance_summary_spills(spark, root) -> DataFrame:
 
 
 def dq_scores_spills(spark, root) -> DataFrame:
-    return quality.dq_scores_spills(_wh(spark, root).silver_spills)
+    return quality.dq_scores_spills(_single_pass(spark, root).silver_spills)
 
 
 def dq_scores_wells(spark, root) -> DataFrame:
-    return quality.dq_scores_wells(_wh(spark, root).silver_wells)
+    return quality.dq_scores_wells(_single_pass(spark, root).silver_wells)
 
 
-def dq_summary(spark, root) -> DataFrame:
-    return quality.dq_summary(_wh(spark, root).dq_history())
+def dq_summary(spark, root, metrics_path: str | None = None) -> DataFrame:
+    """Score history, newest first: that stored at `metrics_path`, or else the scores of the tables as they are."""
+    history = spark.read.parquet(metrics_path) if metrics_path else _wh(spark, root).dq_history()
+    return quality.dq_summary(history)
 
 
 # ---- star schema ---------------------------------------------------------------------
@@ -380,11 +387,11 @@ def approx_spill_volume_quantiles(spark, root) -> DataFrame:
 
 
 def spill_location_hotspots(spark, root) -> DataFrame:
-    return spill_analytics.spill_location_hotspots(_wh(spark, root).silver_spills)
+    return spill_analytics.spill_location_hotspots(_single_pass(spark, root).silver_spills)
 
 
 def spill_recovery_anomalies(spark, root) -> DataFrame:
-    return spill_analytics.spill_recovery_anomalies(_wh(spark, root).silver_spills)
+    return spill_analytics.spill_recovery_anomalies(_single_pass(spark, root).silver_spills)
 
 
 # ---- registry ----------------------------------------------------------------------
@@ -441,7 +448,7 @@ def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def column_catalog(spark, root) -> DataFrame:
-    return governance.column_catalog(spark, warehouse_tables(_wh(spark, root)))
+    return governance.column_catalog(spark, warehouse_tables(_single_pass(spark, root)))
 
 
 def constraint_audit(spark, root) -> DataFrame:
@@ -465,7 +472,7 @@ def constraint_audit(spark, root) -> DataFrame:
 
 
 def snapshot_export(spark, root, table: str = "gold.dim_well", run_ts: dt.datetime | None = None) -> DataFrame:
-    wh = _wh(spark, root)
+    wh = _single_pass(spark, root)
     tables = warehouse_tables(wh)
     ts = run_ts or wh.ctx.run_ts
     return sinks.snapshot_export(spark, tables[table], new_work_dir(spark, "snapshots"), table.split(".")[-1], ts)

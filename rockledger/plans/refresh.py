@@ -1,137 +1,257 @@
 """The rerunnable end-to-end warehouse job.
 
-Order: raw loads (with run log), cleaned tables, validation log and
-quarantine, dimensions, facts, quality scores and a snapshot. Raw, cleaned,
-quarantine and audit tables are append-only behind anti joins on their keys,
-so a rerun over the same inputs adds no rows; the star schema is rebuilt
-from the cleaned layer, keeping existing company ids and first-seen dates.
-New rows are checkpointed and counted before they are appended, because
-appending refreshes any cached plan that reads the same path.
+Stages: report extraction, raw loads, cleaning with validation and
+quarantine, reviewers' decisions, star schema, quality scores and a snapshot.
+Each stage takes only what its target table does not hold yet, so a run costs
+as much as its new input and a rerun parses nothing. All tables are
+append-only behind anti joins on their keys: a run that stopped half-way is
+finished by the next one. Every load writes a run-log row, also when it fails.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rockledger.context import RunContext
-from rockledger.operators import governance, quality, silver, star, validation
-from rockledger.plans.warehouse import Warehouse
-from rockledger.sources import sinks
+from rockledger.operators import governance, quality, reports, silver, spill_extract, star, validation
+from rockledger.session import checkpoint_root
+from rockledger.sources import ingest, sinks
 from rockledger.sources.sinks import path_exists
 
+TABLES = [
+    "extracted/licence_reports", "extracted/licence_blocks", "extracted/spill_reports", "extracted/spills",
+    "bronze/wells", "bronze/spills", "bronze/registry",
+    "silver/wells", "silver/unparsed_wells", "silver/spills", "silver/registry",
+    "audit/quarantine_records", "audit/quarantine_reviews", "audit/validation_run_log", "audit/pipeline_run_log",
+    "audit/data_quality_metrics",
+    "gold/dim_company", "gold/dim_date", "gold/dim_well_status", "gold/dim_well",
+    "gold/fact_well_approvals", "gold/fact_spill_incidents",
+]
+Counts = tuple[int, int]
 
-def _append_new(spark: SparkSession, df: DataFrame, path: str, key: str) -> int:
-    new = df
-    if path_exists(spark, path):
-        new = df.join(spark.read.parquet(path).select(key), key, "left_anti")
-    new = new.checkpoint(eager=True)
-    n = new.count()
-    if n or not path_exists(spark, path):
-        new.write.mode("append").parquet(path)
-    return n
 
+class WarehouseRefresh:
+    """One run of the job: input tables under one folder, warehouse tables under another."""
 
-def _replace(spark: SparkSession, df: DataFrame, path: str) -> None:
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    def __init__(self, spark: SparkSession, inputs_root: str, warehouse_root: str, ctx: RunContext) -> None:
+        checkpoint_root(spark)
+        self.spark = spark
+        self.inputs = inputs_root.rstrip("/")
+        self.root = warehouse_root.rstrip("/")
+        self.ctx = ctx
 
+    # ---- tables ----------------------------------------------------------
+    def input(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.inputs}/{name}.parquet")
 
-def refresh_warehouse(spark: SparkSession, inputs_root: str, warehouse_root: str, ctx: RunContext) -> DataFrame:
-    """Run every stage in order and return (table_name, row_count) of the result."""
-    w = warehouse_root.rstrip("/")
-    wh = Warehouse(spark, inputs_root, ctx)
-    log_path = f"{w}/audit/pipeline_run_log"
-
-    def log(rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(log_path)
-
-    # Raw layer.
-    loads = [
-        ("wells", wh.raw_wells, wh.well_records, wh.well_file_rejects),
-        ("spills", wh.raw_spills, wh.spill_records, wh.spill_file_rejects),
-        ("registry", wh.raw_registry, wh.registry_rows(), None),
-    ]
-    for source, raw, records, rejects in loads:
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def stored(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(table))
+
+    def not_stored(self, rows: DataFrame, table: str, *keys: str) -> DataFrame:
+        """The rows whose keys the table does not hold yet (NULL equals NULL)."""
+        if not path_exists(self.spark, self.path(table)):
+            return rows
+        held = self.stored(table).select(*[F.col(k).alias(f"held_{k}") for k in keys])
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"held_{k}")) for k in keys])
+        return rows.join(held, same, "left_anti")
+
+    def append(self, rows: DataFrame, table: str, *keys: str) -> int:
+        """Append the rows that are not stored yet; returns how many."""
+        new = self.not_stored(rows, table, *keys).checkpoint()
+        n = new.count()
+        if n or not path_exists(self.spark, self.path(table)):
+            new.write.mode("append").parquet(self.path(table))
+        return n
+
+    def load(self, source: str, layer: str, step: Callable[[], Counts]) -> None:
+        """Run a step that returns its total and passed records, and log it.
+
+        Plans are built inside the step, so an unreadable input is logged as well.
+        """
+        log = self.path("audit/pipeline_run_log")
         try:
-            total = records.count()
-            inserted = _append_new(spark, raw, f"{w}/bronze/{source}", "record_hash")
-            if rejects is not None:
-                _append_new(spark, rejects.withColumn("batch_id", F.lit(ctx.batch_id)), f"{w}/bronze/{source}_rejects", "file_name")
-            counts = spark.createDataFrame(
-                [(source, total, inserted, total - inserted)],
-                "source_file string, total_records bigint, passed_records bigint, failed_records bigint",
-            )
-            log(governance.run_log_rows(counts, "bronze", ctx))
-        except Exception as err:  # logged, then re-raised
-            log(governance.failed_run_row(spark, source, "bronze", ctx, err))
+            total, passed = step()
+        except Exception as err:
+            governance.failed_run_row(self.spark, source, layer, self.ctx, err).write.mode("append").parquet(log)
             raise
+        counts = self.spark.createDataFrame(
+            [(source, total, passed, total - passed)],
+            "source_file string, total_records bigint, passed_records bigint, failed_records bigint",
+        )
+        governance.run_log_rows(counts, layer, self.ctx).write.mode("append").parquet(log)
+
+    # ---- extraction ------------------------------------------------------
+    def extract_licence_reports(self) -> Counts:
+        """Licence blocks and titles of approval reports not extracted before."""
+        pages = self.not_stored(self.input("licence_pages"), "extracted/licence_reports", "doc_id")
+        texts = reports.assemble_reports(pages).checkpoint()
+        self.append(reports.licence_blocks(texts), "extracted/licence_blocks", "doc_id")
+        total = texts.count()
+        return total, self.append(reports.report_metadata(texts), "extracted/licence_reports", "doc_id")
+
+    def extract_spill_reports(self) -> Counts:
+        """Spill rows of reports not extracted before, from cells or else from words."""
+        words, cells = (
+            self.not_stored(self.input(name), "extracted/spill_reports", "doc_id") for name in ("spill_words", "spill_cells")
+        )
+        lines = spill_extract.spills_from_lines(spill_extract.word_lines(words))
+        spills = spill_extract.spills_with_fallback(spill_extract.spills_from_cells(cells), lines)
+        self.append(spills, "extracted/spills", "doc_id")
+        found = words.select("doc_id").union(cells.select("doc_id")).distinct()
+        n = self.append(found, "extracted/spill_reports", "doc_id")
+        return n, n
+
+    # ---- raw tables ------------------------------------------------------
+    def load_files(self, source: str, name: str, read: Callable) -> Counts:
+        """Records of files whose name and body were not loaded before; a corrected file is read again."""
+        key = F.sha2(F.concat_ws("\n", "file_name", "body"), 256)
+        loaded = f"bronze/{source}_files"
+        files = self.not_stored(self.input(name).withColumn("file_key", key), loaded, "file_key")
+        raw, rejects, records = read(files, self.ctx)
+        total = records.count()
+        inserted = self.append(raw, f"bronze/{source}", "record_hash")
+        batch = F.lit(self.ctx.batch_id).alias("batch_id")
+        self.append(rejects.select("*", batch), f"bronze/{source}_rejects", "file_name", "pos", "reason")
+        self.append(files.select("file_key", "file_name", batch), loaded, "file_key")
+        return total, inserted
+
+    def load_registry(self) -> Counts:
+        rows = self.input("registry_rows")
+        return rows.count(), self.append(ingest.ingest_registry_rows(rows, self.ctx), "bronze/registry", "record_hash")
+
+    # ---- cleaned tables, validation and quarantine -----------------------
+    def keep_verdicts(self, validated: DataFrame, dataset: str, raw_table: str) -> Counts:
+        """Quarantine failed records and log the validation run."""
+        failed = validation.quarantine(validated, raw_table, "payload", self.ctx)
+        self.append(failed, "audit/quarantine_records", "source_table", "record_hash")
+        summary = validation.validation_summary(validated, dataset, self.ctx).checkpoint()
+        summary.write.mode("append").parquet(self.path("audit/validation_run_log"))
+        row = summary.first()
+        return row["total_records"], row["passed_records"]
 
-    bronze_wells = spark.read.parquet(f"{w}/bronze/wells")
-    bronze_spills = spark.read.parquet(f"{w}/bronze/spills")
-    bronze_registry = spark.read.parquet(f"{w}/bronze/registry")
-
-    # Cleaned layer: only raw records not loaded before.
-    as_of = ctx.as_of_date
-    sw = silver.silver_wells(bronze_wells, as_of)
-    ss = silver.silver_spills(bronze_spills, as_of).select(*silver.SILVER_SPILL_COLUMNS)
-    sr = silver.silver_registry(bronze_registry)
-    for name, df in (("wells", sw), ("spills", ss), ("registry", sr)):
-        n = _append_new(spark, df, f"{w}/silver/{name}", "record_hash")
-        counts = spark.createDataFrame([(name, n, n, 0)], "source_file string, total_records bigint, passed_records bigint, failed_records bigint")
-        log(governance.run_log_rows(counts, "silver", ctx))
-    silver_wells = spark.read.parquet(f"{w}/silver/wells")
-    silver_spills = spark.read.parquet(f"{w}/silver/spills")
-    silver_registry = spark.read.parquet(f"{w}/silver/registry")
-
-    # Validation log and quarantine.
-    validated = silver.validate_spills(bronze_spills, as_of)
-    validation.validation_summary(validated, "spills", ctx).write.mode("append").parquet(f"{w}/audit/validation_run_log")
-    q = validation.quarantine(validated, "bronze.spills_raw", "payload", ctx)
-    _append_new(spark, q, f"{w}/audit/quarantine_records", "record_hash")
-
-    # Star schema.
-    dim_path = f"{w}/gold/dim_company"
-    existing = spark.read.parquet(dim_path) if path_exists(spark, dim_path) else None
-    dim_company = star.dim_company(silver_wells, silver_spills, wh.table("company_aliases"), existing)
-    _replace(spark, dim_company, dim_path)
-    dim_company = spark.read.parquet(dim_path)
-    for name, df in (("dim_date", star.dim_date(spark)), ("dim_well_status", star.dim_well_status(spark))):
-        if not path_exists(spark, f"{w}/gold/{name}"):
-            df.write.parquet(f"{w}/gold/{name}")
-    _replace(spark, star.dim_well(silver_registry), f"{w}/gold/dim_well")
-    fw = star.fact_well_approvals(silver_wells, dim_company)
-    fs = star.remap_company_keys(star.fact_spill_incidents(silver_spills, dim_company), dim_company)
-    _replace(spark, fw, f"{w}/gold/fact_well_approvals")
-    _replace(spark, fs, f"{w}/gold/fact_spill_incidents")
-    for name in ("fact_well_approvals", "fact_spill_incidents"):
-        n = spark.read.parquet(f"{w}/gold/{name}").count()
-        counts = spark.createDataFrame([(name, n, n, 0)], "source_file string, total_records bigint, passed_records bigint, failed_records bigint")
-        log(governance.run_log_rows(counts, "gold", ctx))
-
-    # Quality scores, appended once per batch.
-    scores = quality.stamp_scores(quality.dq_scores_spills(silver_spills), ctx).unionByName(
-        quality.stamp_scores(quality.dq_scores_wells(silver_wells), ctx)
-    )
-    metrics = f"{w}/audit/data_quality_metrics"
-    if path_exists(spark, metrics):
-        scores = scores.join(spark.read.parquet(metrics).select("batch_id", "source_table"), ["batch_id", "source_table"], "left_anti")
-    scores.checkpoint(eager=True).write.mode("append").parquet(metrics)
-
-    # Snapshot of the well dimension under this run's time (kept if present).
-    snap_root = f"{w}/snapshots"
-    if not path_exists(spark, f"{snap_root}/{sinks.snapshot_name('dim_well', ctx.run_ts)}"):
-        sinks.snapshot_export(spark, spark.read.parquet(f"{w}/gold/dim_well"), snap_root, "dim_well", ctx.run_ts)
-
-    tables = [
-        "bronze/wells", "bronze/spills", "bronze/registry", "silver/wells", "silver/spills", "silver/registry",
-        "audit/quarantine_records", "audit/validation_run_log", "audit/pipeline_run_log", "audit/data_quality_metrics",
-        "gold/dim_company", "gold/dim_date", "gold/dim_well_status", "gold/dim_well",
-        "gold/fact_well_approvals", "gold/fact_spill_incidents",
-    ]
-    out = None
-    for t in tables:
-        part = spark.read.parquet(f"{w}/{t}").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(t.replace("/", ".")).alias("table_name"), "row_count"
+    def clean_wells(self) -> Counts:
+        """Parse and validate raw wells once; blocks that cannot be parsed are remembered apart."""
+        raw = self.not_stored(self.stored("bronze/wells"), "silver/wells", "record_hash")
+        raw = self.not_stored(raw, "silver/unparsed_wells", "record_hash")
+        parsed = silver.validate_wells(raw, self.ctx.as_of_date)
+        validated = parsed.join(raw.select("record_hash", "payload"), "record_hash").checkpoint()
+        counts = self.keep_verdicts(validated, "well_approvals", "bronze.well_approvals_raw")
+        unparsed = validated.filter("parse_status = 'FAILED'").select("record_hash", "source_file", "parse_notes")
+        self.append(unparsed, "silver/unparsed_wells", "record_hash")
+        self.append(silver.cleaned_wells(validated), "silver/wells", "record_hash")
+        return counts
+
+    def clean_spills(self) -> Counts:
+        raw = self.not_stored(self.stored("bronze/spills"), "silver/spills", "record_hash")
+        validated = silver.validate_spills(raw, self.ctx.as_of_date).checkpoint()
+        counts = self.keep_verdicts(validated, "spills", "bronze.spills_raw")
+        cleaned = silver.cleaned_spills(validated).select(*silver.SILVER_SPILL_COLUMNS)
+        self.append(cleaned, "silver/spills", "record_hash")
+        return counts
+
+    def clean_registry(self) -> Counts:
+        """Cleaned registry rows; the well dimension takes them in first, so that none is missed after a stop."""
+        raw = self.not_stored(self.stored("bronze/registry"), "silver/registry", "record_hash")
+        new = silver.silver_registry(raw).checkpoint()
+        star.upsert_dim_well_table(self.spark, self.path("gold/dim_well"), new)
+        n = self.append(new, "silver/registry", "record_hash")
+        return n, n
+
+    def apply_reviews(self) -> Counts:
+        """Store each reviewers' decision on a quarantined record once."""
+        decisions = validation.resolve_reviews(self.input("review_decisions"))
+        fields = F.from_json("raw_payload", "map<string,string>")
+        spill_key = F.try_element_at(fields, F.lit("spill_no"))
+        well_key = F.concat(F.try_element_at(fields, F.lit("licence_id")), F.lit("/"), F.try_element_at(fields, F.lit("uwi")))
+        reviewed = [
+            validation.apply_reviews(
+                self.stored("audit/quarantine_records").filter(F.col("source_table") == table).withColumn("record_key", key),
+                "record_key", dataset, decisions,
+            )
+            for dataset, table, key in (
+                ("spills", "bronze.spills_raw", spill_key),
+                ("wells", "bronze.well_approvals_raw", well_key),
+            )
+        ]
+        columns = ["source_table", "record_hash", "record_key", "resolution_status", "resolution_notes", "reviewed_at"]
+        rows = reviewed[0].unionByName(reviewed[1]).filter("review_decisions > 0").select(*columns)
+        n = self.append(rows, "audit/quarantine_reviews", "source_table", "record_hash", "resolution_status", "reviewed_at")
+        return n, n
+
+    # ---- star schema -----------------------------------------------------
+    def load_facts(self) -> Counts:
+        """Companies and facts of cleaned rows that have no fact yet.
+
+        A fact keeps the company id of the name it was filed under;
+        star.remap_company_keys() moves it to the legal name when it is read, also
+        if that name turns up only later.
+        """
+        wells = self.not_stored(self.stored("silver/wells"), "gold/fact_well_approvals", "record_hash")
+        spills = self.not_stored(self.stored("silver/spills"), "gold/fact_spill_incidents", "record_hash")
+        self.append(star.dim_company(wells, spills, self.input("company_aliases")), "gold/dim_company", "company_name")
+        companies = self.stored("gold/dim_company")
+        n = self.append(star.fact_well_approvals(wells, companies), "gold/fact_well_approvals", "record_hash")
+        n += self.append(star.fact_spill_incidents(spills, companies), "gold/fact_spill_incidents", "record_hash")
+        return n, n
+
+    def write_lookups(self) -> None:
+        for name, rows in (("dim_date", star.dim_date(self.spark)), ("dim_well_status", star.dim_well_status(self.spark))):
+            if not path_exists(self.spark, self.path(f"gold/{name}")):
+                rows.write.parquet(self.path(f"gold/{name}"))
+
+    # ---- scores and snapshot ---------------------------------------------
+    def score_quality(self) -> Counts:
+        """Scores of the cleaned tables, once per batch."""
+        scores = quality.stamp_scores(quality.dq_scores_spills(self.stored("silver/spills")), self.ctx).unionByName(
+            quality.stamp_scores(quality.dq_scores_wells(self.stored("silver/wells")), self.ctx)
         )
-        out = part if out is None else out.unionByName(part)
-    return out
+        n = self.append(scores, "audit/data_quality_metrics", "batch_id", "source_table")
+        return n, n
+
+    def snapshot_wells(self) -> None:
+        """A copy of the well dimension under this run's time, kept if present."""
+        folder = self.path("snapshots")
+        if not path_exists(self.spark, f"{folder}/{sinks.snapshot_name('dim_well', self.ctx.run_ts)}"):
+            wells = star.stored_dim_well(self.spark, self.path("gold/dim_well"))
+            sinks.snapshot_export(self.spark, wells, folder, "dim_well", self.ctx.run_ts)
+
+    def run(self) -> None:
+        """All stages in order."""
+        self.load("licence_pages", "bronze", self.extract_licence_reports)
+        self.load("spill_pages", "bronze", self.extract_spill_reports)
+        self.load("wells", "bronze", lambda: self.load_files("wells", "licence_files", ingest.ingest_licence_files))
+        self.load("spills", "bronze", lambda: self.load_files("spills", "spill_files", ingest.ingest_spill_files))
+        self.load("registry", "bronze", self.load_registry)
+        self.load("wells", "silver", self.clean_wells)
+        self.load("spills", "silver", self.clean_spills)
+        self.load("registry", "silver", self.clean_registry)
+        self.load("review_decisions", "silver", self.apply_reviews)
+        self.write_lookups()
+        self.load("facts", "gold", self.load_facts)
+        self.load("quality_scores", "gold", self.score_quality)
+        self.snapshot_wells()
+
+    def row_counts(self) -> DataFrame:
+        """(table_name, row_count) of every warehouse table; gold.dim_well counts current wells."""
+        parts = []
+        for table in TABLES:
+            rows = self.stored(table)
+            if table == "gold/dim_well":
+                rows = rows.select("uwi").distinct()
+            name = F.lit(table.replace("/", ".")).alias("table_name")
+            parts.append(rows.agg(F.count(F.lit(1)).alias("row_count")).select(name, "row_count"))
+        return reduce(DataFrame.unionByName, parts)
+
+
+def refresh_warehouse(spark: SparkSession, inputs_root: str, warehouse_root: str, ctx: RunContext) -> DataFrame:
+    """Run every stage in order and return (table_name, row_count) of the result."""
+    job = WarehouseRefresh(spark, inputs_root, warehouse_root, ctx)
+    job.run()
+    return job.row_counts()

@@ -144,12 +144,9 @@ class Warehouse:
         return silver.validate_spills(self.raw_spills, self.ctx.as_of_date)
 
     @functools.cached_property
-    def silver_spills_full(self) -> DataFrame:
-        return self._shared(silver.silver_spills(self.raw_spills, self.ctx.as_of_date))
-
-    @property
     def silver_spills(self) -> DataFrame:
-        return self.silver_spills_full.select(*silver.SILVER_SPILL_COLUMNS)
+        cleaned = silver.silver_spills(self.raw_spills, self.ctx.as_of_date)
+        return self._shared(cleaned.select(*silver.SILVER_SPILL_COLUMNS))
 
     @functools.cached_property
     def validated_wells(self) -> DataFrame:

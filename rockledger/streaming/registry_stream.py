@@ -3,8 +3,7 @@
 A streaming aggregation holds, per exact UWI, the row with the latest parsed
 status date (NULL dates last) in the state store; in update mode each
 micro-batch emits only the wells whose current row changed, and the sink
-upserts those rows into a table partitioned by a hash bucket of the UWI,
-rewriting only the touched buckets. A late filing with an older date loses
+appends those rows to the table, so no stored file is rewritten. A late filing with an older date loses
 the comparison in state and never reaches the table.
 """
 
@@ -14,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rockledger.functions.dates import parse_iso_date
-from rockledger.sources.sinks import upsert_by_key
+from rockledger.sources.sinks import append_newer, latest_rows
 
 CURRENT_COLUMNS = ["uwi", "status", "status_date", "company"]
+ORDER = ["status_date", "row_id"]
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -34,13 +34,6 @@ def _latest(rows: DataFrame) -> DataFrame:
     ).select("uwi", "w.status", "w.status_date", "w.company", F.col("w._row").alias("row_id"))
 
 
-def _merge(current: DataFrame, updates: DataFrame) -> DataFrame:
-    both = current.select("uwi", "status", "status_date", "company", "row_id").unionByName(
-        updates.select("uwi", "status", "status_date", "company", "row_id")
-    )
-    return _latest(both)
-
-
 def start_registry_stream(spark: SparkSession, landing: str, schema, table_path: str, checkpoint: str,
                           available_now: bool = True):
     """Start the stream over parquet registry files in landing; returns the query."""
@@ -50,7 +43,7 @@ def start_registry_stream(spark: SparkSession, landing: str, schema, table_path:
     latest = _latest(rows)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.sparkSession, batch, table_path, "uwi", _merge)
+        append_newer(batch.sparkSession, batch, table_path, "uwi", ORDER)
 
     w = latest.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -58,4 +51,4 @@ def start_registry_stream(spark: SparkSession, landing: str, schema, table_path:
 
 
 def current_status(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*CURRENT_COLUMNS)
+    return latest_rows(spark.read.parquet(table_path), "uwi", ORDER).select(*CURRENT_COLUMNS)

@@ -60,7 +60,7 @@ def test_upsert_equals_full_rebuild(spark, sf_mid):
     star.upsert_dim_well_table(spark, path, reg.filter(early))
     star.upsert_dim_well_table(spark, path, reg.filter(~early))
     star.upsert_dim_well_table(spark, path, reg.filter(~early))
-    merged = spark.read.parquet(path)
+    merged = star.stored_dim_well(spark, path)
     full = star.dim_well(reg)
     assert merged.count() == full.count()
     key = ["uwi", "well_id", "status_date"]
