@@ -30,12 +30,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in an order that holds the sources' target weights."""
-    return source_mixing.mixed_documents(docs, source_mixing.tempered_weights(docs))
+    return source_mixing.mixed_documents(docs, source_mixing.tempered_weights(docs), position="mix_position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2048."""
-    return packing.pack_documents(docs, tokenizing.tokenizer_file("byte_bpe_50k.json"))
+    """Place every document's tokens in sequences of 2048 that follow the mixture."""
+    return packing.pack_documents(docs, tokenizing.tokenizer_file("byte_bpe_50k.json"), order="mix_position")
 
 
 STAGES = [

@@ -9,9 +9,8 @@ from functools import lru_cache
 from itertools import chain, islice, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rockledger.llm.rows import number_rows
@@ -23,6 +22,10 @@ REMEMBERED_CHUNKS = 800_000
 SPACE = "\u0120"
 PRICE_ROUNDS = 4
 PRICE_STEP = 0.5
+#: Sequences of one configuration that a row of the plan stands for.
+PLAN_ROWS = 10_000
+#: Steps in which the run of sequences is measured.
+POSITIONS = 1 << 50
 
 
 class ChunkIds:
@@ -92,12 +95,14 @@ def chunk_ids(path: str) -> ChunkIds:
     return ChunkIds(path)
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer: str, capacity: int, end_id: int, order: str | None = None
+) -> DataFrame:
     """Tokenise each document, end it with `end_id`, and cut it if longer than `capacity`.
 
     All pieces of a cut document but the first are full. Returns doc_id, piece, start,
-    length and ids_crc32, the CRC-32 of the piece's ids as little-endian
-    unsigned 32-bit numbers.
+    length, ids_crc32, the CRC-32 of the piece's ids as little-endian
+    unsigned 32-bit numbers, and place, the document's value of `order`.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -120,12 +125,14 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
                     "start": pa.array(start, pa.int64()),
                     "length": pa.array(length, pa.int64()),
                     "ids_crc32": pa.array(crc, pa.int64()),
+                    "place": part.column("place").take(pa.array(row)),
                 }
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
+    place = (F.col(order) if order else F.lit(None)).cast("long").alias("place")
+    return documents.select("doc_id", "text", place).mapInArrow(
+        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, place long"
     )
 
 
@@ -240,25 +247,42 @@ def plan_sequences(demand: np.ndarray, capacity: int) -> dict[tuple[int, ...], i
     return whole
 
 
-def seats(plan: dict[tuple[int, ...], int]) -> pd.DataFrame:
-    """Where the pieces of each length go, as runs of piece numbers.
+def planned_seats(spark: SparkSession, plan: dict[tuple[int, ...], int]) -> DataFrame:
+    """Every seat of every sequence: (length, seat, sequence_id, offset).
 
-    One row per configuration and length: length, first (number of the first piece),
-    copies per sequence, offset of the first copy, base (id of the first sequence).
+    The sequences of each configuration are spread evenly over the whole run, and ids
+    follow that order. Seats of one length are numbered in the order of their sequences, so
+    consecutive pieces of any length come to sit in sequences that are close together.
+    Only the configurations come from the driver; their sequences are made in the tasks.
     """
-    rows, base = [], 0
-    for config, count in plan.items():
-        kinds, copies = np.unique(np.array(config), return_counts=True)
-        offsets = np.cumsum(np.append(0, kinds * copies))[:-1]
-        rows += [(k, count * c, c, o, base) for k, c, o in zip(kinds, copies, offsets, strict=True)]
-        base += count
-    table = pd.DataFrame(rows, columns=["length", "pieces", "copies", "offset", "base"], dtype="int64")
-    table = table.sort_values(["length", "base"], kind="stable")
-    table["first"] = table.groupby("length")["pieces"].cumsum() - table["pieces"]
-    return table.drop(columns="pieces")
-
-
-def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    parts = [
+        (list(config), [sum(config[:i]) for i in range(len(config))], first, min(first + PLAN_ROWS, count) - 1, count)
+        for config, count in plan.items()
+        for first in range(0, count, PLAN_ROWS)
+    ]
+    configs = spark.createDataFrame(parts, "lengths array<long>, offsets array<long>, first long, last long, count long")
+    turns = configs.select("lengths", "offsets", "count", F.explode(F.sequence("first", "last")).alias("turn"))
+    # Configurations start at different points, or all that occur once would meet in the middle.
+    start = F.pmod(F.xxhash64("lengths"), F.lit(1 << 20)) / (1 << 20)
+    spread = _evenly(((F.col("turn") + start) / F.col("count") * POSITIONS).cast("long"), POSITIONS)
+    sequences = number_rows(turns.withColumn("spread", spread), [], "spread")
+    seats = sequences.select(
+        F.col("row_rank").alias("sequence_id"), F.inline(F.arrays_zip(F.col("lengths").alias("length"), F.col("offsets").alias("offset")))
+    )
+    total = sum(plan.values())
+    return number_rows(seats.withColumn("spread", _evenly(F.col("sequence_id"), total)), ["length"], "spread").select(
+        "length", F.col("row_rank").alias("seat"), "sequence_id", "offset"
+    )
+
+
+def _evenly(number: Column, end: int) -> Column:
+    """Numbers from 0 to `end` as keys for number_rows(): in the same order, over all 64 bits."""
+    return F.shiftleft(number * F.lit((1 << 62) // (end + 1)), 2)
+
+
+def pack_documents(
+    documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, order: str | None = None
+) -> DataFrame:
     """Pack all documents into as few sequences of at most `capacity` tokens as possible.
 
     Documents are tokenised (`tokenizer` is the path of a byte-level tokenizer's JSON
@@ -268,33 +292,25 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, e
     plans how many sequences hold which lengths. Every piece then finds its place
     from its number among the pieces of its length.
 
+    `order` names a column of whole numbers from 0: sequences then follow the documents in
+    that order, so that a mixture of sources holds in every stretch of sequences. Without it,
+    documents are shuffled by hash.
+
     NULL and empty texts are pieces of one token; repeated rows and rows without
     doc_id are packed like any other; an empty table gives no rows.
 
     Returns doc_id, piece, start, length, ids_crc32, sequence_id, offset.
     """
-    checkpoint_root(documents.sparkSession)
-    pieces = token_pieces(documents, tokenizer, capacity, end_id).checkpoint()
-    demand = np.zeros(capacity + 1, dtype=np.int64)
-    for row in pieces.groupBy("length").count().collect():
-        demand[row["length"]] = row["count"]
-    table = seats(plan_sequences(demand, capacity))
-    wide = 1 << 40
-    starts = (table["length"] * wide + table["first"]).to_numpy()
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            at = np.searchsorted(starts, rows["length"] * wide + rows["row_rank"], side="right") - 1
-            seat = table.iloc[at].reset_index(drop=True)
-            number = rows["row_rank"] - seat["first"]
-            yield rows.drop(columns="row_rank").assign(
-                sequence_id=seat["base"] + number // seat["copies"],
-                offset=seat["offset"] + number % seat["copies"] * rows["length"],
-            )
-
-    spread = F.xxhash64("doc_id", "piece", "ids_crc32")
-    numbered = number_rows(pieces.withColumn("spread", spread), ["length"], "spread").select(
-        *pieces.columns, "row_rank"
+    spark = documents.sparkSession
+    checkpoint_root(spark)
+    pieces = token_pieces(documents, tokenizer, capacity, end_id, order).checkpoint()
+    demand, end = np.zeros(capacity + 1, dtype=np.int64), 0
+    for row in pieces.groupBy("length").agg(F.count("*").alias("pieces"), F.max("place").alias("last")).collect():
+        demand[row["length"]] = row["pieces"]
+        end = max(end, row["last"] or 0)
+    seats = planned_seats(spark, plan_sequences(demand, capacity))
+    spread = _evenly(F.col("place"), end) if order else F.xxhash64("doc_id", "piece", "ids_crc32")
+    numbered = number_rows(pieces.withColumn("spread", spread), ["length"], "spread").withColumnRenamed("row_rank", "seat")
+    return numbered.join(seats, ["length", "seat"]).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
-    kinds = ", ".join(f"{c} {t}" for c, t in pieces.dtypes)
-    return numbered.mapInPandas(place, f"{kinds}, sequence_id long, offset long")

@@ -130,9 +130,17 @@ def mix_sources(
 
 
 def mixed_documents(
-    documents: DataFrame, weights: DataFrame, period: int = PERIOD, block_rows: int = BLOCK_ROWS
+    documents: DataFrame,
+    weights: DataFrame,
+    period: int = PERIOD,
+    block_rows: int = BLOCK_ROWS,
+    position: str | None = None,
 ) -> DataFrame:
-    """The documents themselves, with all their columns, in the order of mix_sources()."""
+    """The documents themselves, with all their columns, in the order of mix_sources().
+
+    `position` names a further column for the place in that order, for readers that do not keep the order of rows.
+    """
     placed = _placed(keyed_rows(documents), weights, period, block_rows)
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return placed.repartitionByRange(parts, "mix_position").sortWithinPartitions("mix_position").select("row.*")
+    ordered = placed.repartitionByRange(parts, "mix_position").sortWithinPartitions("mix_position")
+    return ordered.select("row.*", *([F.col("mix_position").alias(position)] if position else []))
