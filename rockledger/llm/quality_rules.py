@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rockledger.llm.rows import WHITE_SPACE, WHITE_SPACE_CHARS, keyed_rows, let, text_key, text_or_empty
+from rockledger.session import checkpoint_root
 
 WINDOW_WORDS = 5
 MIN_WORDS = 10
@@ -13,8 +14,6 @@ MAX_REPEAT_PERCENT = 20
 #: A line is boilerplate of its host above both limits: texts, and share of the host's texts.
 MAX_LINE_TEXTS = 10
 MAX_LINE_SHARE = 0.01
-#: Longer lines are prose; where prose repeats, the deduplication operators decide.
-BOILERPLATE_CHARS = 200
 #: A document is depleted if less than this share of its words is left.
 MIN_WORDS_LEFT = 0.25
 
@@ -104,18 +103,27 @@ def text_measures(documents: DataFrame) -> DataFrame:
     )
 
 
-def short_lines(documents: DataFrame) -> DataFrame:
-    """One row per line that is short enough to be boilerplate: keys, line number, hash, words."""
+def hashed_lines(documents: DataFrame) -> DataFrame:
+    """One row per line that is not blank, whatever its length: keys, line number, hash, words.
+
+    The rows are stored once, so that no text is split and normalised again where they are used.
+    """
+    checkpoint_root(documents.sparkSession)
     lines = documents.select(*_row_keys(), F.posexplode(F.split(text_or_empty(), "\n")).alias("line_no", "line"))
-    normal = lines.filter(F.length("line") <= BOILERPLATE_CHARS).select(
-        *KEYS, "line_no", normalised_line(F.col("line")).alias("line")
-    )
-    return normal.filter("line != ''").select(
-        *KEYS, "line_no", F.xxhash64("line").alias("hash"), F.size(F.split("line", " ")).alias("words")
+    normal = lines.select(
+        *KEYS,
+        "line_no",
+        F.inline(
+            F.transform(
+                F.array(normalised_line(F.col("line"))),
+                lambda line: F.struct(F.xxhash64(line).alias("hash"), F.size(F.split(line, " ")).alias("words"), (line == "").alias("blank")),
+            )
+        ),
     )
+    return normal.filter("NOT blank").drop("blank").checkpoint()
 
 
-def boilerplate_lines(documents: DataFrame) -> DataFrame:
+def boilerplate_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """The (source, hash) of lines that too many different texts of one source hold.
 
     Copies of a text count once. Lines are first made distinct per text, so a
@@ -123,8 +131,7 @@ def boilerplate_lines(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(*_row_keys()).groupBy("source").agg(F.count_distinct("text_key").alias("source_texts"))
     held = (
-        short_lines(documents)
-        .select("source", "text_key", "hash")
+        lines.select("source", "text_key", "hash")
         .distinct()
         .groupBy("source", "hash")
         .agg(F.count("*").alias("line_texts"))
@@ -150,9 +157,9 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     Returns doc_id, text_key, source, the counts, base_failed, kept and `removed`,
     the hashes of the document's boilerplate lines.
     """
+    lines = hashed_lines(documents)
     found = (
-        short_lines(documents)
-        .join(boilerplate_lines(documents), ["source", "hash"], "left_semi")
+        lines.join(boilerplate_lines(documents, lines), ["source", "hash"], "left_semi")
         .groupBy(*KEYS)
         .agg(F.collect_set(F.struct("line_no", "hash", "words")).alias("found"))
         .select(
@@ -196,8 +203,7 @@ def clean_documents(documents: DataFrame) -> DataFrame:
     stay = keyed_rows(documents).join(changes, same, "left").filter(F.coalesce("kept", F.lit(True)))
 
     def stays(line: Column) -> Column:
-        common = F.array_contains("removed", F.xxhash64(normalised_line(line)))
-        return (F.length(line) > BOILERPLATE_CHARS) | ~common
+        return ~F.array_contains("removed", F.xxhash64(normalised_line(line)))
 
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(
         F.array_join(F.filter(F.split("row.text", "\n"), stays), "\n")
