@@ -11,9 +11,8 @@ from rockledger.session import checkpoint_root
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-#: A line is boilerplate of its host above both limits: texts, and share of the host's texts.
+#: A line is boilerplate of its host if more different texts hold it, however large the host is.
 MAX_LINE_TEXTS = 10
-MAX_LINE_SHARE = 0.01
 #: A document is depleted if less than this share of its words is left.
 MIN_WORDS_LEFT = 0.25
 
@@ -123,23 +122,18 @@ def hashed_lines(documents: DataFrame) -> DataFrame:
     return normal.filter("NOT blank").drop("blank").checkpoint()
 
 
-def boilerplate_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
+def boilerplate_lines(lines: DataFrame) -> DataFrame:
     """The (source, hash) of lines that too many different texts of one source hold.
 
     Copies of a text count once. Lines are first made distinct per text, so a
     line that all documents of a large source share spreads over all tasks.
     """
-    texts = documents.select(*_row_keys()).groupBy("source").agg(F.count_distinct("text_key").alias("source_texts"))
-    held = (
+    return (
         lines.select("source", "text_key", "hash")
         .distinct()
         .groupBy("source", "hash")
         .agg(F.count("*").alias("line_texts"))
         .filter(F.col("line_texts") > MAX_LINE_TEXTS)
-    )
-    return (
-        held.join(texts, "source")
-        .filter(F.col("line_texts") > F.col("source_texts") * MAX_LINE_SHARE)
         .select("source", "hash")
     )
 
@@ -159,7 +153,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     """
     lines = hashed_lines(documents)
     found = (
-        lines.join(boilerplate_lines(documents, lines), ["source", "hash"], "left_semi")
+        lines.join(boilerplate_lines(lines), ["source", "hash"], "left_semi")
         .groupBy(*KEYS)
         .agg(F.collect_set(F.struct("line_no", "hash", "words")).alias("found"))
         .select(
