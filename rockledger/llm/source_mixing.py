@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rockledger.llm.rows import keyed_rows, number_rows, text_key
+from rockledger.session import checkpoint_root
 
-PERIOD = 1000
 BLOCK_ROWS = 16
+#: Steps that tell blocks within one slot of the run apart.
+STEPS = 16
+#: Up to so many sources, their weights are sent to every task instead of shuffled.
+BROADCAST_SOURCES = 1_000_000
 OWN_LANES = 63
 
 
@@ -26,100 +30,72 @@ def tempered_weights(documents: DataFrame, exponent: float = 0.5) -> DataFrame:
     return every.select("source", F.pow("n", F.lit(exponent)).alias("weight"))
 
 
-def block_timetable(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """One period of the interleaving: (source, turn, turns, slots, slot).
+def lane_timing(weights: DataFrame) -> DataFrame:
+    """What gives the blocks of each source their slots: (source, interval, start, lane, lanes).
 
-    A source of weight w gets a whole number of turns, at least one, of about
-    `period` slots. Turn k is released at slot floor(k / w) and due by
-    ceil((k + 1) / w). Each slot goes to the released turn that is due first, so
-    a source is never a whole block ahead of or behind its share. The table's
-    size depends on the number of weights and the period, not on the data.
+    A source of exact weight w gets a block every 1 / w, for as long as the run lasts.
+    Sources start at different parts of their interval: the bits of their rank by
+    weight, read backwards, spread the starts of sources with similar weights
+    evenly, however many there are.
     """
-    total = F.sum("weight").over(Window.partitionBy(F.lit(0)))
-    shares = weights.select("source", F.greatest(F.lit(1), F.round(F.col("weight") / total * period)).cast("long").alias("turns"))
-    lanes = shares.agg(F.array_sort(F.collect_list(F.struct(F.coalesce("turns").alias("turns"), "source"))).alias("lanes"))
-    lanes = lanes.filter(F.size("lanes") > 0).withColumn(
-        "slots", F.aggregate("lanes", F.lit(0).cast("long"), lambda n, lane: n + lane.turns)
+    # A power of two, so that the last digits of the sum do not matter.
+    total = weights.agg(F.pow(F.lit(2.0), F.ceil(F.log2(F.sum("weight")))).alias("total"))
+    shares = weights.select("source", F.col("weight").cast("double").alias("weight")).crossJoin(F.broadcast(total))
+    octave = F.least(F.log2(F.col("total") / F.col("weight")), F.lit(63.0))
+    spread = F.shiftleft((octave * (1 << 56)).cast("long"), 2)
+    ranked = number_rows(shares.withColumn("spread", spread), [], "spread")
+    backwards = F.conv(F.reverse(F.lpad(F.bin(F.col("row_rank") + 1), 40, "0")), 2, 10).cast("double") / (1 << 40)
+    return ranked.select(
+        "source",
+        (F.col("total") * STEPS / F.col("weight")).alias("interval"),
+        backwards.alias("start"),
+        F.col("row_rank").alias("lane"),
+        F.col("group_rows").alias("lanes"),
     )
 
-    def release(k: Column, turns: Column) -> Column:
-        return F.floor(k * F.col("slots") / turns)
-
-    def due(k: Column, turns: Column) -> Column:
-        return F.ceil((k + 1) * F.col("slots") / turns)
-
-    def next_lane(served: Column, slot: Column) -> Column:
-        waiting = F.transform(
-            served,
-            lambda k, i: F.when(
-                (k < F.get("lanes", i).turns) & (release(k, F.get("lanes", i).turns) <= slot),
-                F.struct(due(k, F.get("lanes", i).turns).alias("due"), i.alias("lane")),
-            ),
-        )
-        return F.array_min(waiting).lane
-
-    def serve(state: Column, slot: Column) -> Column:
-        lane = next_lane(state.served, slot)
-        return F.get(
-            F.transform(
-                F.array(lane),
-                lambda pick: F.struct(
-                    F.transform(state.served, lambda k, i: k + (i == pick).cast("long")).alias("served"),
-                    F.concat(state.picks, F.array(pick)).alias("picks"),
-                ),
-            ),
-            F.lit(0),
-        )
-
-    start = F.struct(
-        F.transform("lanes", lambda _: F.lit(0).cast("long")).alias("served"),
-        F.array().cast("array<int>").alias("picks"),
-    )
-    picks = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1), start, serve, lambda s: s.picks)
-    slots = lanes.select("lanes", "slots", F.posexplode(picks).alias("slot", "lane"))
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("slot")) - 1
-    lane = F.get("lanes", F.col("lane"))
-    return slots.select(lane.source.alias("source"), turn.alias("turn"), lane.turns.alias("turns"), "slots", "slot")
 
+def block_slot(block: Column) -> Column:
+    """The slot of a source's block number `block`, from the columns of lane_timing().
 
-def _placed(rows: DataFrame, weights: DataFrame, period: int, block_rows: int) -> DataFrame:
-    """Rows as keyed_rows() gives them, with block, mix_slot and mix_position."""
-    timetable = block_timetable(weights, period)
-    lanes = weights.select(F.col("source").alias("lane"), F.lit(True).alias("listed")).filter("lane IS NOT NULL")
-    rows = rows.withColumn("source_name", F.coalesce("row.source", F.lit("")))
-    rows = rows.join(F.broadcast(lanes), F.col("source_name") == F.col("lane"), "left").drop("listed", "source_name")
-    rows = rows.withColumn("spread", F.xxhash64("row_id", "row_text"))
-    numbered = number_rows(rows, ["lane"], "spread").withColumn("block", F.floor(F.col("row_rank") / block_rows))
-    turns = timetable.select(F.col("source").alias("turn_source"), "turns").distinct()
-    numbered = numbered.join(F.broadcast(turns), F.col("lane").eqNullSafe(F.col("turn_source")))
-    timed = numbered.join(
-        F.broadcast(timetable.select(F.col("source").alias("slot_source"), "turn", "slots", "slot")),
-        F.col("lane").eqNullSafe(F.col("slot_source")) & (F.pmod("block", "turns") == F.col("turn")),
-    )
-    slot = F.floor(F.col("block") / F.col("turns")) * F.col("slots") + F.col("slot")
-    return timed.withColumn("mix_slot", slot).withColumn(
-        "mix_position", slot * block_rows + F.pmod("row_rank", F.lit(block_rows))
-    )
+    Slots are unique and in order, but not consecutive.
+    """
+    return F.floor((block + F.col("start")) * F.col("interval")) * F.col("lanes") + F.col("lane")
 
 
-def mix_sources(
-    documents: DataFrame, weights: DataFrame, period: int = PERIOD, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def _placed(rows: DataFrame, weights: DataFrame, block_rows: int) -> DataFrame:
+    """Rows as keyed_rows() gives them, with block, mix_slot and mix_position."""
+    checkpoint_root(rows.sparkSession)
+    timing = lane_timing(weights).checkpoint()
+    columns = ["interval", "start", "lane", "lanes"]
+    listed = timing.filter("source IS NOT NULL").withColumnRenamed("source", "listed_source")
+    others = timing.filter("source IS NULL").agg(*(F.max(c).alias(f"other_{c}") for c in columns))
+    if timing.count() <= BROADCAST_SOURCES:
+        listed = F.broadcast(listed)
+    rows = rows.join(listed, F.coalesce("row.source", F.lit("")) == F.col("listed_source"), "left")
+    rows = rows.crossJoin(F.broadcast(others)).withColumns({c: F.coalesce(c, f"other_{c}") for c in columns})
+    rows = rows.drop("listed_source", *(f"other_{c}" for c in columns)).filter("lane IS NOT NULL")
+    numbered = number_rows(rows.withColumn("spread", F.xxhash64("row_id", "row_text")), ["lane"], "spread")
+    placed = numbered.withColumn("block", F.floor(F.col("row_rank") / block_rows))
+    placed = placed.withColumn("mix_slot", block_slot(F.col("block")))
+    return placed.withColumn("mix_position", F.col("mix_slot") * block_rows + F.pmod("row_rank", F.lit(block_rows)))
+
+
+def mix_sources(documents: DataFrame, weights: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Give every document its place in a mixture with the target weights.
 
     `weights` (source, weight > 0) lists each source once; the row with a NULL source
     stands for all sources not listed, which then share its weight. Documents of
-    a source are shuffled by hash, cut into blocks of `block_rows`, and the
-    blocks take the slots of a repeating timetable (see block_timetable). Up to
-    the slot where the first source runs out, each source's number of blocks
-    differs from its weighted share by less than one; later its slots stay empty
-    and the others keep their proportions. No document is dropped or repeated.
+    a source are shuffled by hash, cut into blocks of `block_rows`, and each
+    block takes its slot from the source's exact weight (see lane_timing), so no
+    error adds up over a long run. Up to the slot where the first source runs out,
+    each source's number of blocks stays within a few of its weighted share; later
+    its slots stay empty and the others keep their proportions.
     A NULL source counts as the empty name. An empty table gives no rows.
 
     Returns doc_id, source, block, slot, position; reading by position gives the mixture.
     """
     narrow = documents.select(F.struct("source").alias("row"), F.col("doc_id").alias("row_id"), text_key().alias("row_text"))
-    placed = _placed(narrow, weights, period, block_rows)
+    placed = _placed(narrow, weights, block_rows)
     return placed.select(
         F.col("row_id").alias("doc_id"),
         F.col("row.source").alias("source"),
@@ -132,7 +108,6 @@ def mix_sources(
 def mixed_documents(
     documents: DataFrame,
     weights: DataFrame,
-    period: int = PERIOD,
     block_rows: int = BLOCK_ROWS,
     position: str | None = None,
 ) -> DataFrame:
@@ -140,7 +115,7 @@ def mixed_documents(
 
     `position` names a further column for the place in that order, for readers that do not keep the order of rows.
     """
-    placed = _placed(keyed_rows(documents), weights, period, block_rows)
+    placed = _placed(keyed_rows(documents), weights, block_rows)
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = placed.repartitionByRange(parts, "mix_position").sortWithinPartitions("mix_position")
     return ordered.select("row.*", *([F.col("mix_position").alias(position)] if position else []))
