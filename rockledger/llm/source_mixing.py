@@ -13,21 +13,15 @@ BLOCK_ROWS = 16
 STEPS = 16
 #: Up to so many sources, their weights are sent to every task instead of shuffled.
 BROADCAST_SOURCES = 1_000_000
-OWN_LANES = 63
 
 
 def tempered_weights(documents: DataFrame, exponent: float = 0.5) -> DataFrame:
     """Target weights (source, weight): each source's document count to a power.
 
-    An exponent of 1 keeps the natural shares and 0 makes all sources equal. The
-    OWN_LANES largest sources are listed; mix_sources() lets all others share the
-    row whose source is NULL.
+    An exponent of 1 keeps the natural shares and 0 makes all sources equal.
     """
     counts = documents.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.count("*").alias("n"))
-    largest = counts.orderBy(F.desc("n"), "source").limit(OWN_LANES)
-    rest = counts.join(F.broadcast(largest), "source", "left_anti").agg(F.sum("n").alias("n")).filter("n > 0")
-    every = largest.unionByName(rest.select(F.lit(None).cast("string").alias("source"), "n"))
-    return every.select("source", F.pow("n", F.lit(exponent)).alias("weight"))
+    return counts.select("source", F.pow("n", F.lit(exponent)).alias("weight"))
 
 
 def lane_timing(weights: DataFrame) -> DataFrame:
@@ -72,8 +66,10 @@ def _placed(rows: DataFrame, weights: DataFrame, block_rows: int) -> DataFrame:
     if timing.count() <= BROADCAST_SOURCES:
         listed = F.broadcast(listed)
     rows = rows.join(listed, F.coalesce("row.source", F.lit("")) == F.col("listed_source"), "left")
-    rows = rows.crossJoin(F.broadcast(others)).withColumns({c: F.coalesce(c, f"other_{c}") for c in columns})
-    rows = rows.drop("listed_source", *(f"other_{c}" for c in columns)).filter("lane IS NOT NULL")
+    unlisted = F.raise_error(F.concat(F.lit("no weight for source "), F.coalesce("row.source", F.lit("''"))))
+    found = {c: F.coalesce(c, f"other_{c}") for c in columns}
+    found["lane"] = F.coalesce("lane", "other_lane", unlisted.cast("long"))
+    rows = rows.crossJoin(F.broadcast(others)).withColumns(found).drop("listed_source", *(f"other_{c}" for c in columns))
     numbered = number_rows(rows.withColumn("spread", F.xxhash64("row_id", "row_text")), ["lane"], "spread")
     placed = numbered.withColumn("block", F.floor(F.col("row_rank") / block_rows))
     placed = placed.withColumn("mix_slot", block_slot(F.col("block")))
@@ -84,7 +80,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, block_rows: int = BLOC
     """Give every document its place in a mixture with the target weights.
 
     `weights` (source, weight > 0) lists each source once; the row with a NULL source
-    stands for all sources not listed, which then share its weight. Documents of
+    stands for all sources not listed, which then share its weight. Without such a
+    row, a source that is not listed is an error. No document is dropped or repeated. Documents of
     a source are shuffled by hash, cut into blocks of `block_rows`, and each
     block takes its slot from the source's exact weight (see lane_timing), so no
     error adds up over a long run. Up to the slot where the first source runs out,
