@@ -9,7 +9,9 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,10 @@ ASIDE_WORDS = re.compile(
     r"|sidebar|side|menu|nav\w*|breadcrumbs?|footer|header|masthead|share|sharing|social|related|recommended|newsletter|subscribe|login|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-MAX_FEATURES = 5000
+#: Slots of each of the two hash tables of feature counts.
+FEATURE_SLOTS = 1 << 20
+#: Weights that a worker keeps at hand.
+REMEMBERED_WEIGHTS = 100_000
 TAG_COST = 0.05
 WORD_LIMIT = 5.0
 
@@ -102,49 +107,79 @@ def count_features(pages: list[str]) -> Counter[tuple[str, bool]]:
     return counts
 
 
-def learn_weights(pages: DataFrame) -> dict[str, float]:
+def feature_slots(feature: str) -> tuple[int, int]:
+    """The feature's slot in each of the two tables, which lie one after the other."""
+    digest = xxhash.xxh64_intdigest(feature)
+    return digest % FEATURE_SLOTS, FEATURE_SLOTS + (digest >> 32) % FEATURE_SLOTS
+
+
+class FeatureWeights:
+    """Weights of all counted features, from two hash tables that they share.
+
+    Of a feature's two slots, the one with fewer counts is less mixed with other
+    features. So every feature has a weight, however rare it is, and the tables do not
+    grow with the number of sites.
+    """
+
+    def __init__(self, slots: np.ndarray, inside: np.ndarray, outside: np.ndarray) -> None:
+        self.counts = np.zeros((2 * FEATURE_SLOTS, 2), np.float32)
+        self.counts[slots] = np.stack([inside, outside], axis=1)
+        self.known: dict[str, float] = {}
+
+    def get(self, feature: str, default: float) -> float:
+        """The weight of a feature, or `default` if it was never counted."""
+        weight = self.known.get(feature)
+        if weight is None:
+            if len(self.known) >= REMEMBERED_WEIGHTS:
+                self.known.clear()
+            weight = self.known[feature] = self._weight(feature, default)
+        return weight
+
+    def _weight(self, feature: str, default: float) -> float:
+        inside, outside = min((self.counts[slot].tolist() for slot in feature_slots(feature)), key=sum)
+        if not inside + outside:
+            return default
+        if feature.startswith("tag "):
+            return -TAG_COST - outside / (inside + outside + 1)
+        return max(-WORD_LIMIT, min(WORD_LIMIT, math.log((inside + 1) / (outside + 1))))
+
+
+def learn_weights(pages: DataFrame) -> FeatureWeights:
     """Weights of tags and words from the pages that label their own article.
 
     Pages with an article or main element serve as labelled pages: what lies in
     it, apart from elements that never hold main text, is content. A word's
     weight is the logarithm of how much more often its container holds content
     than not. A tag always costs something, and more the rarer it is in content.
-    Counting runs over all pages; the MAX_FEATURES most frequent features, a
-    bounded table, come to the driver.
+    Counting runs over all pages and features; only the sums of the hash
+    tables' slots come to the driver.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[tuple[str, bool]] = Counter()
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
-                counts += count_features([h or "" for h in batch.column("html").slice(start, 256).to_pylist()])
+                counts.update(count_features([h or "" for h in batch.column("html").slice(start, 256).to_pylist()]))
+        rows = [(slot, inside, n) for (feature, inside), n in counts.items() for slot in feature_slots(feature)]
         yield pa.RecordBatch.from_pydict(
             {
-                "feature": pa.array([f for f, _ in counts], pa.string()),
-                "inside": pa.array([n if inside else 0 for (_, inside), n in counts.items()], pa.int64()),
-                "outside": pa.array([0 if inside else n for (_, inside), n in counts.items()], pa.int64()),
+                "slot": pa.array([slot for slot, _, _ in rows], pa.int64()),
+                "inside": pa.array([n if inside else 0 for _, inside, n in rows], pa.int64()),
+                "outside": pa.array([0 if inside else n for _, inside, n in rows], pa.int64()),
             }
         )
 
     totals = (
         pages.select("html")
-        .mapInArrow(count, "feature string, inside long, outside long")
-        .groupBy("feature")
+        .mapInArrow(count, "slot long, inside long, outside long")
+        .groupBy("slot")
         .agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-        .orderBy(F.desc(F.col("inside") + F.col("outside")), "feature")
-        .limit(MAX_FEATURES)
+        .toArrow()
     )
-    weights = {}
-    for row in totals.collect():
-        if row["feature"].startswith("tag "):
-            weights[row["feature"]] = -TAG_COST - row["outside"] / (row["inside"] + row["outside"] + 1)
-        else:
-            odds = math.log((row["inside"] + 1) / (row["outside"] + 1))
-            weights[row["feature"]] = max(-WORD_LIMIT, min(WORD_LIMIT, odds))
-    return weights
+    return FeatureWeights(*(totals.column(c).to_numpy() for c in ("slot", "inside", "outside")))
 
 
-def piece_score(piece: Piece, weights: dict[str, float]) -> float:
+def piece_score(piece: Piece, weights: FeatureWeights) -> float:
     """The score of a tag, or of all words of a text; containers never seen count one a word."""
     if not piece.text:
         return weights.get(piece.feature, -TAG_COST)
@@ -165,7 +200,7 @@ def best_run(scores: list[float]) -> tuple[int, int]:
     return best_span
 
 
-def main_text(page: str, weights: dict[str, float]) -> str:
+def main_text(page: str, weights: FeatureWeights) -> str:
     """The text of the best-scoring run, without asides that lie in it."""
     pieces = page_pieces(page)
     scores = [piece_score(p, weights) for p in pieces]
@@ -175,7 +210,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     return " ".join("".join(kept).split())
 
 
-def extract_main_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
+def extract_main_text(pages: DataFrame, weights: FeatureWeights) -> DataFrame:
     """Extract the main text of every page from its whole HTML.
 
     Words score by their container and tags cost (see learn_weights); the
