@@ -15,8 +15,10 @@ from rockledger.llm import (
     sharding,
     simhash_dedup,
     source_mixing,
+    token_shards,
     tokenizing,
 )
+from rockledger.session import new_work_dir
 
 TOKEN_LIMIT = 2048
 SHARDS = 8
@@ -95,3 +97,10 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def token_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the corpus as written to token shards and read back from them."""
+    shards = new_work_dir(spark, "token-shards")
+    token_shards.write_tokens(_documents(spark, folder), tokenizing.tokenizer_file("byte_bpe_50k.json"), shards)
+    return token_shards.token_offsets(spark, shards)
