@@ -13,20 +13,20 @@ second index is needed. A block is laid out as:
 
 from __future__ import annotations
 
-import os
 import struct
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
-from rockledger.llm.packing import chunk_ids
-from rockledger.llm.tokenizing import text_batches
+from rockledger.llm.packing import ChunkIds
 from rockledger.session import checkpoint_root
 
 MAGIC = b"WAVELET1"
@@ -35,6 +35,9 @@ BLOCK_TOKENS = 1 << 23
 #: Bytes of text in one shard file.
 SHARD_BYTES = 1 << 25
 LEAST_SHARD_BYTES = 1 << 20
+#: Bytes of text that are tokenised at a time, and words whose ids a worker remembers.
+BATCH_BYTES = 1 << 23
+REMEMBERED_WORDS = 1_500_000
 CODEC = pa.Codec("zstd", compression_level=1)
 STRIDE = 1 << 15
 #: Bits that a rank directory entry covers, and a mask for each place in them.
@@ -42,6 +45,98 @@ SPAN = 512
 BELOW = np.packbits(np.tri(SPAN, k=-1, dtype=bool), axis=1, bitorder="little").view("<u8")
 
 
+class WordIds:
+    """The ids of texts by the tokenizers library, gathered from those of their words.
+
+    Every distinct word of a batch is looked up once. As ids never join characters across a single space,
+    unknown words are encoded together, as one text; texts with further white space at
+    the ends of words are encoded whole.
+    """
+
+    def __init__(self, path: str) -> None:
+        self.encoder = ChunkIds(path)
+        self.known: dict[str, int] = {}
+        self.pool = np.array([], "<u4")
+        self.ends = np.zeros(1, np.int64)
+
+    def entries(self, words: list[str]) -> np.ndarray:
+        """The number of each of some distinct words; new ones are encoded and remembered."""
+        if len(self.known) > REMEMBERED_WORDS:  # the first ones met are the most frequent
+            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
+            self.ends = self.ends[: len(self.known) + 1].copy()
+            self.pool = self.pool[: self.ends[-1]].copy()
+        found = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(found < 0)
+        if len(missing):
+            found[missing] = np.arange(len(missing)) + len(self.known)
+            self.learn([words[i] for i in missing.tolist()])
+        return found
+
+    def learn(self, new: list[str]) -> None:
+        """Add new words with their ids; words that end in white space have none."""
+        plain = np.array([w != "" and not w[-1].isspace() for w in new])
+        sizes = np.zeros(len(new), np.int64)
+        if plain.any():
+            ids, sizes[plain] = self.encode([w for w, fits in zip(new, plain.tolist(), strict=True) if fits])
+            self.pool = np.concatenate([self.pool, ids])
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
+        """All ids of some words, each with a space before it, and how many each has."""
+        ids = np.frombuffer(self.encoder.encode([" " + " ".join(words)])[0], "<u4")
+        starts = np.flatnonzero(self.encoder.after_space[ids])
+        if len(words) == 1:
+            return ids, [len(ids)]
+        if len(starts) == len(words):
+            return ids, np.diff(starts, append=len(ids)).tolist()
+        half = len(words) // 2  # one of them holds a special token or the sign for a space
+        (left, a), (right, b) = self.encode(words[:half]), self.encode(words[half:])
+        return np.concatenate([left, right]), a + b
+
+    def batch(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        words = pc.split_pattern(texts, " ")
+        named = words.flatten().dictionary_encode()
+        bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
+        entry = self.entries(named.dictionary.to_pylist())[named.indices.to_numpy()]
+        first = self.ends[entry]
+        sizes = self.ends[entry + 1] - first
+        joined = np.add.reduceat(sizes == 0, bounds[:-1]) > 0
+        heads = bounds[:-1]
+        sizes[heads] = 0
+        stops = np.cumsum(sizes)
+        ids = self.pool[np.repeat(first - stops + sizes, sizes) + np.arange(stops[-1])]
+        tails = np.split(ids, stops[bounds[1:-1] - 1])
+        whole = np.flatnonzero(joined)
+        starts = [w.as_py() for w in named.dictionary.take(named.indices.take(pa.array(heads)))]
+        for row in whole.tolist():
+            starts[row] = texts[row].as_py()
+            tails[row] = ids[:0]
+        encoded = self.encoder.encode(starts)
+        return [np.concatenate([np.frombuffer(h, "<u4"), t]) for h, t in zip(encoded, tails, strict=True)]
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The encoder of a tokenizer file, read once in each worker."""
+    return WordIds(path)
+
+
+def tokenised(batches: Iterable[pa.RecordBatch], tokenizer: str) -> Iterator[tuple[pa.Scalar, np.ndarray]]:
+    """The id of every document and its token ids; NULL texts are empty."""
+    for batch in batches:
+        texts = pc.fill_null(batch.column("text"), "")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy())
+        start = 0
+        while start < len(texts):
+            limit = (ends[start - 1] if start else 0) + BATCH_BYTES
+            stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
+            ids = word_ids(tokenizer).batch(texts.slice(start, stop - start))
+            yield from zip(batch.column("doc_id").slice(start, stop - start), ids, strict=True)
+            start = stop
+
+
 def stable_partition(ones: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The values whose bit is 0, then those whose bit is 1, each in their order."""
     out = np.empty_like(values)
@@ -228,9 +323,9 @@ def _table_bytes(columns: dict[str, pa.Array], note: dict[str, str | bytes]) ->
     return sink.getvalue().to_pybytes()
 
 
-def _blocks(texts: Iterable[tuple[pa.RecordBatch, list[str]]], tokenizer: str, end_id: int) -> Iterator[Block]:
-    """Tokenise a stream of documents and cut it into blocks."""
-    shard, end = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
+def _blocks(documents: Iterable[tuple[pa.Scalar, np.ndarray]], end_id: int) -> Iterator[Block]:
+    """Cut a stream of tokenised documents into blocks."""
+    shard, end = TaskContext.get().partitionId(), np.array([end_id], "<u4")
     ids: list[np.ndarray] = []
     doc_ids: list[pa.Scalar] = []
     lengths: list[int] = []
@@ -240,21 +335,20 @@ def _blocks(texts: Iterable[tuple[pa.RecordBatch, list[str]]], tokenizer: str, e
         array = pa.array([d.as_py() for d in doc_ids], doc_ids[0].type)
         return Block(shard, array, np.array(lengths), continued, WaveletMatrix.build(np.concatenate(ids)))
 
-    for part, batch in texts:
-        for doc_id, tokens in zip(part.column("doc_id"), chunk_ids(tokenizer).batch(batch), strict=True):
-            rest, first = np.frombuffer(tokens + end, "<u4"), True
-            while len(rest):
-                taken = rest[: BLOCK_TOKENS - held]
-                ids.append(taken)
-                doc_ids.append(doc_id)
-                lengths.append(len(taken))
-                held, rest = held + len(taken), rest[len(taken) :]
-                if len(ids) == 1:
-                    continued = not first
-                first = False
-                if held == BLOCK_TOKENS:
-                    yield block()
-                    ids, doc_ids, lengths, held = [], [], [], 0
+    for doc_id, tokens in documents:
+        rest, first = np.concatenate([tokens, end]), True
+        while len(rest):
+            taken = rest[: BLOCK_TOKENS - held]
+            ids.append(taken)
+            doc_ids.append(doc_id)
+            lengths.append(len(taken))
+            held, rest = held + len(taken), rest[len(taken) :]
+            if len(ids) == 1:
+                continued = not first
+            first = False
+            if held == BLOCK_TOKENS:
+                yield block()
+                ids, doc_ids, lengths, held = [], [], [], 0
     if ids:
         yield block()
 
@@ -272,7 +366,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int
     shards = max(size // SHARD_BYTES, min(even, size // LEAST_SHARD_BYTES)) + 1
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(text_batches(batches), tokenizer, end_id):
+        for block in _blocks(tokenised(batches, tokenizer), end_id):
             yield pa.RecordBatch.from_pydict({"content": pa.array([block.to_bytes()], pa.binary())})
 
     ranges = documents.select("doc_id", "text", F.xxhash64("text").alias("tie")).repartitionByRange(shards, "doc_id", "tie")

@@ -52,8 +52,8 @@ def test_documents_longer_than_a_block(monkeypatch):
     monkeypatch.setattr(token_shards.TaskContext, "get", lambda: type("Task", (), {"partitionId": lambda self: 4})())
 
     texts = ["one", " two three four five six seven eight nine ten eleven twelve ten", "", "end"]
-    part = pa.RecordBatch.from_pydict({"doc_id": ["a", "b", "c", None]})
-    blocks = list(token_shards._blocks([(part, texts)], tokenizer_file(FILE), 0))
+    part = pa.RecordBatch.from_pydict({"doc_id": ["a", "b", "c", None], "text": texts})
+    blocks = list(token_shards._blocks(token_shards.tokenised([part], tokenizer_file(FILE)), 0))
     content = b"".join(b.to_bytes() + b"\n" for b in blocks)
     back = list(token_shards.Block.read_all(content))
     assert [b.continued for b in back] == [False, True, True]
@@ -61,6 +61,19 @@ def test_documents_longer_than_a_block(monkeypatch):
     assert back[0].shard == 4 and back[2].doc_ids.to_pylist() == ["b", "c", None]
 
 
+def test_word_by_word_ids_equal_those_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_shards, "REMEMBERED_WORDS", 300)
+    rng = np.random.default_rng(5)
+    signs = ["a", "bc", "don't", " ", "  ", "\n", "\u0120", "<|endoftext|>", "\u00e9", "12", ".", "\u3000", "\U0001f600", "\x1c", " x", " y"]
+    texts = ["".join(rng.choice(signs, rng.integers(0, 12))) for _ in range(3000)] + ["", " ", "a " * 50]
+    plain = Tokenizer.from_file(tokenizer_file(FILE))
+    words = token_shards.WordIds(tokenizer_file(FILE))
+    for start in range(0, len(texts), 200):
+        part = texts[start : start + 200]
+        got = words.batch(pa.array(part))
+        assert [g.tolist() for g in got] == [e.ids for e in plain.encode_batch(part, add_special_tokens=False)]
+
+
 def test_no_documents(spark, documents):
     folder = new_work_dir(spark, "token-shards")
     token_shards.write_tokens(documents([]), tokenizer_file(FILE), folder)
