@@ -31,13 +31,15 @@ from rockledger.session import checkpoint_root
 
 MAGIC = b"WAVELET1"
 #: Tokens in one wavelet matrix; bounds the memory of a task.
-BLOCK_TOKENS = 1 << 23
+BLOCK_TOKENS = 1 << 22
 #: Bytes of text in one shard file.
 SHARD_BYTES = 1 << 25
 LEAST_SHARD_BYTES = 1 << 20
 #: Bytes of text that are tokenised at a time, and words whose ids a worker remembers.
-BATCH_BYTES = 1 << 23
-REMEMBERED_WORDS = 1_500_000
+BATCH_BYTES = 1 << 22
+REMEMBERED_WORDS = 700_000
+#: New words that are encoded as one text.
+WORDS_AT_ONCE = 1 << 15
 CODEC = pa.Codec("zstd", compression_level=1)
 STRIDE = 1 << 15
 #: Bits that a rank directory entry covers, and a mask for each place in them.
@@ -77,8 +79,10 @@ class WordIds:
         plain = np.array([w != "" and not w[-1].isspace() for w in new])
         sizes = np.zeros(len(new), np.int64)
         if plain.any():
-            ids, sizes[plain] = self.encode([w for w, fits in zip(new, plain.tolist(), strict=True) if fits])
-            self.pool = np.concatenate([self.pool, ids])
+            words = [w for w, fits in zip(new, plain.tolist(), strict=True) if fits]
+            parts = [self.encode(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+            sizes[plain] = [n for _, part in parts for n in part]
+            self.pool = np.concatenate([self.pool, *(ids for ids, _ in parts)])
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
@@ -386,8 +390,10 @@ def _id_type(spark: SparkSession, folder: str) -> str:
         for content in (c for b in batches for c in b.column("content")):
             kind = from_arrow_type(next(Block.read_all(content.as_py())).doc_ids.type)
             yield pa.RecordBatch.from_pydict({"kind": [kind.simpleString()]})
+            return
 
-    found = _shard_files(spark, folder).limit(1).mapInArrow(kinds, "kind string").first()
+    # No limit(): it would gather a file of every partition in one task.
+    found = _shard_files(spark, folder).mapInArrow(kinds, "kind string").first()
     return found["kind"] if found else "long"
 
 
