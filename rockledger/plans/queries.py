@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rockledger.operators import (
+    company_aliases,
     compliance,
     governance,
     kpi,
@@ -23,8 +24,10 @@ from rockledger.operators import (
     reports,
     spill_analytics,
     spill_extract,
+    spill_register,
     star,
     validation,
+    well_timeline,
 )
 from rockledger.operators.kpi import KPI_COLUMNS
 from rockledger.operators.silver import SILVER_REGISTRY_COLUMNS, SILVER_SPILL_COLUMNS
@@ -166,6 +169,13 @@ def cumulative_report_changes(spark, root) -> DataFrame:
     return spill_analytics.cumulative_report_changes(_wh(spark, root).extracted_spills)
 
 
+def consolidate_spill_reports(spark, root, register_path: str | None = None) -> DataFrame:
+    """Load all spill reports into the register at `register_path` (by default a new one) and read it."""
+    path = register_path or new_work_dir(spark, "spill-register")
+    spill_register.load_register(spark, _wh(spark, root).extracted_spills, path)
+    return spill_register.read_register(spark, path)
+
+
 def parse_well_blocks(spark, root) -> DataFrame:
     from rockledger.operators.silver import parsed_wells
     return parsed_wells(_wh(spark, root).raw_wells)
@@ -244,6 +254,16 @@ def quarantine_failed_spills(spark, root) -> DataFrame:
     return _wh(spark, root).quarantine_spills()
 
 
+def quarantine_failed_wells(spark, root) -> DataFrame:
+    """Well records that break an ERROR rule, with their status; the full rows are written as well."""
+    wh = _wh(spark, root)
+    validated = wh.validated_wells.join(wh.raw_wells.select("record_hash", "payload"), "record_hash")
+    failed = validation.quarantine(validated, "bronze.well_approvals_raw", "payload", wh.ctx)
+    path = new_work_dir(spark, "quarantined-wells")
+    failed.write.parquet(path)
+    return spark.read.parquet(path).select("record_hash", F.col("raw_payload").alias("payload"), F.col("resolution_status").alias("status"))
+
+
 def quarantine_review_status(spark, root) -> DataFrame:
     """Quarantined spills with the reviewers' current decision (OPEN if none)."""
     wh = _wh(spark, root)
@@ -425,6 +445,20 @@ def approvals_without_registry(spark, root) -> DataFrame:
     return registry.approvals_without_registry(wh.raw_wells, wh.registry_rows())
 
 
+def monthly_well_inventory(spark, root) -> DataFrame:
+    return well_timeline.monthly_inventory(_wh(spark, root).silver_registry)
+
+
+def approval_outcomes(spark, root) -> DataFrame:
+    wh = _wh(spark, root)
+    return well_timeline.approval_outcomes(wh.licence_blocks, wh.licence_metadata, wh.silver_registry)
+
+
+def suggest_company_aliases(spark, root) -> DataFrame:
+    wh = _single_pass(spark, root)
+    return company_aliases.suggest_aliases(wh.silver_spills, wh.registry_rows(), wh.table("company_aliases"))
+
+
 # ---- governance ----------------------------------------------------------------------
 
 def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
