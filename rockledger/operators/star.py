@@ -67,22 +67,36 @@ def dim_company(
     dimension keep their first-seen date, so a rerun only adds new names.
     display_name is the legal name of a matching alias, else the name itself.
     """
+    sightings = company_sightings(silver_wells, silver_spills)
+    if existing is not None:
+        known = existing.select("company_name", F.lit(0).alias("seen_in"), "first_seen_date")
+        sightings = known.unionByName(sightings)
+    return named_companies(sightings, aliases)
+
+
+def company_sightings(silver_wells: DataFrame, silver_spills: DataFrame) -> DataFrame:
+    """First date of each company name in approvals (seen_in 1) and in spills (2).
+
+    Sightings of several loads can be kept side by side; named_companies() takes the first.
+    """
     approvals = (
         silver_wells.filter(sql_trim_nonempty("licensee"))
         .groupBy(F.col("licensee").alias("company_name"))
         .agg(F.min("licence_issued").alias("first_seen_date"))
-        .withColumn("_prio", F.lit(1))
+        .withColumn("seen_in", F.lit(1))
     )
     spills = (
         silver_spills.filter(sql_trim_nonempty("company"))
         .groupBy(F.col("company").alias("company_name"))
         .agg(F.min("spill_date").alias("first_seen_date"))
-        .withColumn("_prio", F.lit(2))
+        .withColumn("seen_in", F.lit(2))
     )
-    parts = approvals.unionByName(spills)
-    if existing is not None:
-        parts = existing.select("company_name", "first_seen_date").withColumn("_prio", F.lit(0)).unionByName(parts)
-    best = parts.groupBy("company_name").agg(F.min(F.struct("_prio", "first_seen_date")).alias("b"))
+    return approvals.unionByName(spills).select("company_name", "seen_in", "first_seen_date")
+
+
+def named_companies(sightings: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The company dimension from sightings, with the names that the alias list gives now."""
+    best = sightings.groupBy("company_name").agg(F.min(F.struct("seen_in", "first_seen_date")).alias("b"))
     # The alias list is a curated lookup, but nothing bounds its size, so the
     # join strategy is left to Spark's size-checked broadcast threshold.
     named = best.join(aliases.select(F.col("alias").alias("company_name"), "legal_name"), "company_name", "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rockledger.context import RunContext
@@ -94,6 +94,17 @@ def validation_summary(validated: DataFrame, source_table: str, ctx: RunContext,
     )
 
 
+def failed_validation_row(spark: SparkSession, source_table: str, ctx: RunContext, error: BaseException) -> DataFrame:
+    """The validation log row of a run that stopped: zero counts and the error (500 characters)."""
+    ts = ctx.run_ts_naive_utc
+    counts = "total_records bigint, passed_records bigint, failed_records bigint, total_violations bigint, errors bigint, warnings bigint"
+    return spark.createDataFrame(
+        [(ctx.batch_id, ctx.pipeline_version, source_table, ts, ts, "FAILED", 0, 0, 0, 0, 0, 0, str(error)[:500])],
+        "batch_id string, pipeline_version string, source_table string, started_at timestamp, completed_at timestamp, "
+        f"status string, {counts}, notes string",
+    )
+
+
 def quarantine(validated: DataFrame, source_table: str, payload_col: str, ctx: RunContext) -> DataFrame:
     """Copy failed records (any ERROR) into quarantine rows with status OPEN.
 

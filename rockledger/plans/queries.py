@@ -33,7 +33,7 @@ from rockledger.operators.kpi import KPI_COLUMNS
 from rockledger.operators.silver import SILVER_REGISTRY_COLUMNS, SILVER_SPILL_COLUMNS
 from rockledger.operators.star import DIM_WELL_COLUMNS, FACT_WELL_COLUMNS
 from rockledger.plans.warehouse import Warehouse
-from rockledger.sources import sinks
+from rockledger.sources import ingest, sinks
 from rockledger.session import new_work_dir
 
 
@@ -58,6 +58,12 @@ def ingest_licence_files(spark, root, rejects_path: str | None = None) -> DataFr
     return wh.raw_wells.select("record_hash", "payload", "source_file", "licence_id", "uwi", "batch_id")
 
 
+def ingest_report_pages(spark, root) -> DataFrame:
+    """Well records of report pages and JSON files together, each once, with the sources that hold it."""
+    wh = _wh(spark, root)
+    return ingest.merge_well_sources(ingest.licence_block_records(wh.licence_blocks), wh.raw_wells)
+
+
 def ingest_spill_files(spark, root, rejects_path: str | None = None) -> DataFrame:
     """Distinct spill records; unreadable files and elements are written as by ingest_licence_files()."""
     wh = _wh(spark, root)
@@ -527,3 +533,13 @@ def compliance_summary(spark, root) -> DataFrame:
     """Both rows of the compliance summary: Well Approvals, then Spills."""
     wh = _wh(spark, root)
     return compliance.compliance_summary(wh.compliance_wells, wh.compliance_spills)
+
+
+def log_warehouse_stages(spark, root) -> DataFrame:
+    """The run log of cleaning and facts over the raw files, from a build into a new folder."""
+    from rockledger.plans.refresh import log_stages
+    from rockledger.plans.warehouse import reporting_context
+
+    return log_stages(spark, root, new_work_dir(spark, "warehouse"), reporting_context()).select(
+        "layer", "source_file", "status", "total_records", "passed_records", "failed_records", "notes"
+    )

@@ -1,11 +1,16 @@
 """The rerunnable end-to-end warehouse job.
 
-Stages: report extraction, raw loads, cleaning with validation and
+Stages: raw loads, report extraction, cleaning with validation and
 quarantine, reviewers' decisions, star schema, quality scores and a snapshot.
-Each stage takes only what its target table does not hold yet, so a run costs
-as much as its new input and a rerun parses nothing. All tables are
-append-only behind anti joins on their keys: a run that stopped half-way is
-finished by the next one. Every load writes a run-log row, also when it fails.
+Each stage takes only what its target table does not hold yet, so a rerun
+parses nothing. All tables are append-only behind anti joins on their keys: a
+run that stopped half-way is finished by the next one. Every load writes a
+run-log row, also when it fails.
+
+Reports are taken in page by page. When a page of a known approval report comes
+later, the report is extracted again as a new revision. Records that only an older
+revision holds (a block that ran to the end of the text known so far) stay
+stored, but current() leaves them out of every table.
 """
 
 from __future__ import annotations
@@ -13,24 +18,29 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rockledger.context import RunContext
-from rockledger.operators import governance, quality, reports, silver, spill_extract, star, validation
+from rockledger.operators import governance, quality, reports, silver, spill_extract, spill_register, star, validation
 from rockledger.session import checkpoint_root
 from rockledger.sources import ingest, sinks
 from rockledger.sources.sinks import path_exists
 
 TABLES = [
-    "extracted/licence_reports", "extracted/licence_blocks", "extracted/spill_reports", "extracted/spills",
-    "bronze/wells", "bronze/spills", "bronze/registry",
+    "extracted/licence_pages", "extracted/licence_reports", "extracted/licence_blocks",
+    "extracted/spill_pages", "extracted/spills", "extracted/spill_register",
+    "bronze/wells", "bronze/well_sources", "bronze/spills", "bronze/registry",
     "silver/wells", "silver/unparsed_wells", "silver/spills", "silver/registry",
     "audit/quarantine_records", "audit/quarantine_reviews", "audit/validation_run_log", "audit/pipeline_run_log",
     "audit/data_quality_metrics",
     "gold/dim_company", "gold/dim_date", "gold/dim_well_status", "gold/dim_well",
     "gold/fact_well_approvals", "gold/fact_spill_incidents",
 ]
+#: Tables with one row per raw well record.
+WELL_TABLES = {
+    "bronze/wells", "bronze/well_sources", "silver/wells", "silver/unparsed_wells", "gold/fact_well_approvals", "audit/quarantine_records",
+}
 Counts = tuple[int, int]
 
 
@@ -63,12 +73,50 @@ class WarehouseRefresh:
         return rows.join(held, same, "left_anti")
 
     def append(self, rows: DataFrame, table: str, *keys: str) -> int:
-        """Append the rows that are not stored yet; returns how many."""
-        new = self.not_stored(rows, table, *keys).checkpoint()
-        n = new.count()
-        if n or not path_exists(self.spark, self.path(table)):
-            new.write.mode("append").parquet(self.path(table))
-        return n
+        """Append the rows that are not stored yet; returns how many, counted while they are written."""
+        written = Observation()
+        new = self.not_stored(rows, table, *keys).observe(written, F.count(F.lit(1)).alias("rows"))
+        new.write.mode("append").parquet(self.path(table))
+        return written.get.get("rows", 0)
+
+    def current(self, table: str) -> DataFrame:
+        """A stored table without what later pages of a report have replaced."""
+        rows = self.stored(table)
+        if table == "extracted/spills":
+            from_cells, from_words = (rows.filter(F.col("origin") == origin) for origin in ("cells", "words"))
+            return spill_extract.spills_with_fallback(from_cells, from_words)
+        if table == "extracted/spill_register":
+            return spill_register.read_register(self.spark, self.path(table))
+        if table == "gold/dim_company":
+            return star.named_companies(rows, self.input("company_aliases"))
+        if table == "gold/dim_well":
+            return star.stored_dim_well(self.spark, self.path(table))
+        if not path_exists(self.spark, self.path("extracted/licence_reports")):
+            return rows
+        if table in ("extracted/licence_reports", "extracted/licence_blocks"):
+            newest = self.stored("extracted/licence_reports").groupBy("doc_id").agg(F.max("revision").alias("revision"))
+            return rows.join(newest, ["doc_id", "revision"], "left_semi")
+        if table in WELL_TABLES:
+            return rows.join(self.replaced_wells(), "record_hash", "left_anti")
+        return rows
+
+    def replaced_wells(self) -> DataFrame:
+        """Hashes of well records that only older revisions of reports hold.
+
+        Few reports grow after their first extraction, so the larger tables are only
+        filtered by the few hashes of those.
+        """
+        revisions = self.stored("extracted/licence_reports").groupBy("doc_id").agg(
+            F.max("revision").alias("newest"), F.count(F.lit(1)).alias("revisions")
+        )
+        grown = revisions.filter("revisions > 1").select("doc_id", "newest")
+        blocks = self.stored("extracted/licence_blocks").select("doc_id", "revision", "record_hash")
+        old = blocks.join(grown, "doc_id").filter("revision < newest").select("record_hash").distinct()
+        in_reports = blocks.join(old, "record_hash", "left_semi").join(grown, "doc_id", "left").filter(
+            F.col("newest").isNull() | (F.col("revision") == F.col("newest"))
+        )
+        in_files = self.stored("bronze/well_sources").filter("origin = 'files'").join(old, "record_hash", "left_semi")
+        return old.join(in_reports.select("record_hash").union(in_files.select("record_hash")), "record_hash", "left_anti")
 
     def load(self, source: str, layer: str, step: Callable[[], Counts]) -> None:
         """Run a step that returns its total and passed records, and log it.
@@ -89,23 +137,46 @@ class WarehouseRefresh:
 
     # ---- extraction ------------------------------------------------------
     def extract_licence_reports(self) -> Counts:
-        """Licence blocks and titles of approval reports not extracted before."""
-        pages = self.not_stored(self.input("licence_pages"), "extracted/licence_reports", "doc_id")
-        texts = reports.assemble_reports(pages).checkpoint()
-        self.append(reports.licence_blocks(texts), "extracted/licence_blocks", "doc_id")
-        total = texts.count()
-        return total, self.append(reports.report_metadata(texts), "extracted/licence_reports", "doc_id")
+        """Extract approval reports with pages not seen before, and load their licence records.
+
+        The report's own row is written last: without it, the next run extracts the report again.
+        """
+        pages = self.input("licence_pages").dropDuplicates(["doc_id", "page_no"])
+        self.append(pages, "extracted/licence_pages", "doc_id", "page_no")
+        stored = self.stored("extracted/licence_pages")
+        known = stored.groupBy("doc_id").agg(F.count(F.lit(1)).alias("revision"))
+        unread = self.not_stored(known, "extracted/licence_reports", "doc_id", "revision")
+        texts = reports.assemble_reports(stored.join(unread, "doc_id", "left_semi")).withColumnRenamed("page_count", "revision").checkpoint()
+        revision = texts.select("doc_id", "revision")
+        blocks = ingest.licence_block_records(reports.licence_blocks(texts)).join(revision, "doc_id").checkpoint()
+        self.append(blocks.drop("payload"), "extracted/licence_blocks", "doc_id", "revision", "block_no")
+        self.append(ingest.raw_wells_from_blocks(blocks, self.ctx), "bronze/wells", "record_hash")
+        self.note_sources(blocks, "pages")
+        metadata = reports.report_metadata(texts).join(revision, "doc_id")
+        total = blocks.count()
+        self.append(metadata, "extracted/licence_reports", "doc_id", "revision")
+        return total, total
+
+    def note_sources(self, records: DataFrame, origin: str) -> None:
+        """Remember that files or report pages hold these records."""
+        found = records.select("record_hash", F.lit(origin).alias("origin")).distinct()
+        self.append(found, "bronze/well_sources", "record_hash", "origin")
 
     def extract_spill_reports(self) -> Counts:
-        """Spill rows of reports not extracted before, from cells or else from words."""
+        """Spill rows of report pages not extracted before, from cells or else from words.
+
+        Cells that come after the words of their page replace them in current().
+        """
+        page = ["doc_id", "page_no", "origin"]
         words, cells = (
-            self.not_stored(self.input(name), "extracted/spill_reports", "doc_id") for name in ("spill_words", "spill_cells")
+            self.not_stored(self.input(name).withColumn("origin", F.lit(origin)), "extracted/spill_pages", *page)
+            for name, origin in (("spill_words", "words"), ("spill_cells", "cells"))
         )
         lines = spill_extract.spills_from_lines(spill_extract.word_lines(words))
-        spills = spill_extract.spills_with_fallback(spill_extract.spills_from_cells(cells), lines)
-        self.append(spills, "extracted/spills", "doc_id")
-        found = words.select("doc_id").union(cells.select("doc_id")).distinct()
-        n = self.append(found, "extracted/spill_reports", "doc_id")
+        spills = spill_extract.spills_with_fallback(spill_extract.spills_from_cells(cells), lines).checkpoint()
+        spill_register.load_register(self.spark, spills, self.path("extracted/spill_register"))
+        n = self.append(spills, "extracted/spills", *page)
+        self.append(words.select(*page).union(cells.select(*page)).distinct(), "extracted/spill_pages", *page)
         return n, n
 
     # ---- raw tables ------------------------------------------------------
@@ -117,6 +188,8 @@ class WarehouseRefresh:
         raw, rejects, records = read(files, self.ctx)
         total = records.count()
         inserted = self.append(raw, f"bronze/{source}", "record_hash")
+        if source == "wells":
+            self.note_sources(raw, "files")
         batch = F.lit(self.ctx.batch_id).alias("batch_id")
         self.append(rejects.select("*", batch), f"bronze/{source}_rejects", "file_name", "pos", "reason")
         self.append(files.select("file_key", "file_name", batch), loaded, "file_key")
@@ -127,31 +200,42 @@ class WarehouseRefresh:
         return rows.count(), self.append(ingest.ingest_registry_rows(rows, self.ctx), "bronze/registry", "record_hash")
 
     # ---- cleaned tables, validation and quarantine -----------------------
-    def keep_verdicts(self, validated: DataFrame, dataset: str, raw_table: str) -> Counts:
-        """Quarantine failed records and log the validation run."""
-        failed = validation.quarantine(validated, raw_table, "payload", self.ctx)
-        self.append(failed, "audit/quarantine_records", "source_table", "record_hash")
-        summary = validation.validation_summary(validated, dataset, self.ctx).checkpoint()
-        summary.write.mode("append").parquet(self.path("audit/validation_run_log"))
+    def validate(self, records: Callable[[], DataFrame], dataset: str, raw_table: str) -> tuple[DataFrame, Counts]:
+        """Validate records once, quarantine those that fail, and log the validation run, also when it fails."""
+        log = self.path("audit/validation_run_log")
+        try:
+            validated = records().checkpoint()
+            failed = validation.quarantine(validated, raw_table, "payload", self.ctx)
+            self.append(failed, "audit/quarantine_records", "source_table", "record_hash")
+            summary = validation.validation_summary(validated, dataset, self.ctx).checkpoint()
+        except Exception as err:
+            validation.failed_validation_row(self.spark, dataset, self.ctx, err).write.mode("append").parquet(log)
+            raise
+        summary.write.mode("append").parquet(log)
         row = summary.first()
-        return row["total_records"], row["passed_records"]
+        return validated, (row["total_records"], row["passed_records"])
 
     def clean_wells(self) -> Counts:
         """Parse and validate raw wells once; blocks that cannot be parsed are remembered apart."""
-        raw = self.not_stored(self.stored("bronze/wells"), "silver/wells", "record_hash")
-        raw = self.not_stored(raw, "silver/unparsed_wells", "record_hash")
-        parsed = silver.validate_wells(raw, self.ctx.as_of_date)
-        validated = parsed.join(raw.select("record_hash", "payload"), "record_hash").checkpoint()
-        counts = self.keep_verdicts(validated, "well_approvals", "bronze.well_approvals_raw")
+
+        def records() -> DataFrame:
+            raw = self.not_stored(self.stored("bronze/wells"), "silver/wells", "record_hash")
+            raw = self.not_stored(raw, "silver/unparsed_wells", "record_hash")
+            return silver.validate_wells(raw, self.ctx.as_of_date).join(raw.select("record_hash", "payload"), "record_hash")
+
+        validated, (total, _) = self.validate(records, "well_approvals", "bronze.well_approvals_raw")
         unparsed = validated.filter("parse_status = 'FAILED'").select("record_hash", "source_file", "parse_notes")
-        self.append(unparsed, "silver/unparsed_wells", "record_hash")
+        failed = self.append(unparsed, "silver/unparsed_wells", "record_hash")
         self.append(silver.cleaned_wells(validated), "silver/wells", "record_hash")
-        return counts
+        return total, total - failed
 
     def clean_spills(self) -> Counts:
-        raw = self.not_stored(self.stored("bronze/spills"), "silver/spills", "record_hash")
-        validated = silver.validate_spills(raw, self.ctx.as_of_date).checkpoint()
-        counts = self.keep_verdicts(validated, "spills", "bronze.spills_raw")
+
+        def records() -> DataFrame:
+            raw = self.not_stored(self.stored("bronze/spills"), "silver/spills", "record_hash")
+            return silver.validate_spills(raw, self.ctx.as_of_date)
+
+        validated, counts = self.validate(records, "spills", "bronze.spills_raw")
         cleaned = silver.cleaned_spills(validated).select(*silver.SILVER_SPILL_COLUMNS)
         self.append(cleaned, "silver/spills", "record_hash")
         return counts
@@ -193,10 +277,12 @@ class WarehouseRefresh:
         star.remap_company_keys() moves it to the legal name when it is read, also
         if that name turns up only later.
         """
-        wells = self.not_stored(self.stored("silver/wells"), "gold/fact_well_approvals", "record_hash")
+        wells = self.not_stored(self.current("silver/wells"), "gold/fact_well_approvals", "record_hash")
         spills = self.not_stored(self.stored("silver/spills"), "gold/fact_spill_incidents", "record_hash")
-        self.append(star.dim_company(wells, spills, self.input("company_aliases")), "gold/dim_company", "company_name")
-        companies = self.stored("gold/dim_company")
+        wells, spills = wells.checkpoint(), spills.checkpoint()
+        sightings = star.company_sightings(wells, spills)
+        self.append(sightings, "gold/dim_company", *sightings.columns)
+        companies = self.current("gold/dim_company").checkpoint()
         n = self.append(star.fact_well_approvals(wells, companies), "gold/fact_well_approvals", "record_hash")
         n += self.append(star.fact_spill_incidents(spills, companies), "gold/fact_spill_incidents", "record_hash")
         return n, n
@@ -210,7 +296,7 @@ class WarehouseRefresh:
     def score_quality(self) -> Counts:
         """Scores of the cleaned tables, once per batch."""
         scores = quality.stamp_scores(quality.dq_scores_spills(self.stored("silver/spills")), self.ctx).unionByName(
-            quality.stamp_scores(quality.dq_scores_wells(self.stored("silver/wells")), self.ctx)
+            quality.stamp_scores(quality.dq_scores_wells(self.current("silver/wells")), self.ctx)
         )
         n = self.append(scores, "audit/data_quality_metrics", "batch_id", "source_table")
         return n, n
@@ -222,16 +308,22 @@ class WarehouseRefresh:
             wells = star.stored_dim_well(self.spark, self.path("gold/dim_well"))
             sinks.snapshot_export(self.spark, wells, folder, "dim_well", self.ctx.run_ts)
 
-    def run(self) -> None:
-        """All stages in order."""
-        self.load("licence_pages", "bronze", self.extract_licence_reports)
-        self.load("spill_pages", "bronze", self.extract_spill_reports)
+    def load_raw_files(self) -> None:
         self.load("wells", "bronze", lambda: self.load_files("wells", "licence_files", ingest.ingest_licence_files))
         self.load("spills", "bronze", lambda: self.load_files("spills", "spill_files", ingest.ingest_spill_files))
         self.load("registry", "bronze", self.load_registry)
+
+    def clean(self) -> None:
         self.load("wells", "silver", self.clean_wells)
         self.load("spills", "silver", self.clean_spills)
         self.load("registry", "silver", self.clean_registry)
+
+    def run(self) -> None:
+        """All stages in order."""
+        self.load_raw_files()
+        self.load("licence_pages", "bronze", self.extract_licence_reports)
+        self.load("spill_pages", "bronze", self.extract_spill_reports)
+        self.clean()
         self.load("review_decisions", "silver", self.apply_reviews)
         self.write_lookups()
         self.load("facts", "gold", self.load_facts)
@@ -239,14 +331,11 @@ class WarehouseRefresh:
         self.snapshot_wells()
 
     def row_counts(self) -> DataFrame:
-        """(table_name, row_count) of every warehouse table; gold.dim_well counts current wells."""
+        """(table_name, row_count) of every warehouse table as current() gives it."""
         parts = []
         for table in TABLES:
-            rows = self.stored(table)
-            if table == "gold/dim_well":
-                rows = rows.select("uwi").distinct()
             name = F.lit(table.replace("/", ".")).alias("table_name")
-            parts.append(rows.agg(F.count(F.lit(1)).alias("row_count")).select(name, "row_count"))
+            parts.append(self.current(table).agg(F.count(F.lit(1)).alias("row_count")).select(name, "row_count"))
         return reduce(DataFrame.unionByName, parts)
 
 
@@ -255,3 +344,12 @@ def refresh_warehouse(spark: SparkSession, inputs_root: str, warehouse_root: str
     job = WarehouseRefresh(spark, inputs_root, warehouse_root, ctx)
     job.run()
     return job.row_counts()
+
+
+def log_stages(spark: SparkSession, inputs_root: str, warehouse_root: str, ctx: RunContext) -> DataFrame:
+    """Load the raw files, clean them and build the facts in a new warehouse; returns the log of what follows the raw loads."""
+    job = WarehouseRefresh(spark, inputs_root, warehouse_root, ctx)
+    job.load_raw_files()
+    job.clean()
+    job.load("facts", "gold", job.load_facts)
+    return job.stored("audit/pipeline_run_log").filter("layer <> 'bronze'")

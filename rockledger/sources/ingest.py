@@ -142,6 +142,28 @@ def ingest_licence_files(files: DataFrame, ctx: RunContext) -> tuple[DataFrame,
     return with_lineage(raw, ctx), rejects.unionByName(element_rejects(elements)), records
 
 
+def licence_block_records(blocks: DataFrame) -> DataFrame:
+    """Licence blocks read from report pages, with the payload and hash that a file's record of equal content has."""
+    text = {c: F.coalesce(json_string(F.col(c)), F.lit("null")) for c in ("licence_id", "raw_block", "uwi")}
+    parts = [part for c, value in text.items() for part in (F.lit(f',"{c}":'), value)]
+    payload = F.concat(F.lit("{"), F.substring(F.concat(*parts), 2, 1 << 30), F.lit("}"))
+    return blocks.withColumn("payload", payload).withColumn("record_hash", hash_payload(F.col("payload")))
+
+
+def raw_wells_from_blocks(records: DataFrame, ctx: RunContext) -> DataFrame:
+    """Raw well records from report pages: one row per distinct record, from its first report."""
+    kept = first_copy_per_hash(records, ["doc_id", "block_no"], ["payload", "licence_id", "uwi"])
+    return with_lineage(kept.select("record_hash", "payload", F.col("doc_id").alias("source_file"), "licence_id", "uwi"), ctx)
+
+
+def merge_well_sources(from_pages: DataFrame, from_files: DataFrame) -> DataFrame:
+    """One row per distinct well record of either source, with flags that tell which hold it."""
+    columns = ["record_hash", "payload", "licence_id", "uwi"]
+    both = from_pages.select(*columns, F.lit(True).alias("page")).union(from_files.select(*columns, F.lit(False).alias("page")))
+    same = [F.first(c).alias(c) for c in columns[1:]]
+    return both.groupBy("record_hash").agg(*same, F.bool_or("page").alias("in_pages"), F.bool_or(~F.col("page")).alias("in_files"))
+
+
 def ingest_spill_files(files: DataFrame, ctx: RunContext) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Raw spill records from spill JSON arrays, with promoted text keys."""
     elements, rejects = explode_array(files)
