@@ -27,13 +27,10 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strike strong sub sup tt u var wbr".split())
 CONTAINERS = frozenset("article aside body details dialog div fieldset footer form header main menu nav ol section select table ul".split())
 ARTICLES = frozenset(("article", "main"))
-#: Elements that never hold main text, and words in class, id or role that mark such elements.
+#: Elements that never hold main text.
 ASIDES = frozenset("aside button dialog fieldset footer form header menu nav select".split())
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|comments?|replies|respond|disqus"
-    r"|sidebar|side|menu|nav\w*|breadcrumbs?|footer|header|masthead|share|sharing|social|related|recommended|newsletter|subscribe|login|search)(?:$|[\s_-])",
-    re.IGNORECASE,
-)
+#: Elements that have a feature of their own only if they are named; the next block ends them.
+BLOCKS = frozenset("dd dt figcaption figure h1 h2 h3 h4 h5 h6 li p".split())
 #: Slots of each of the two hash tables of feature counts.
 FEATURE_SLOTS = 1 << 20
 #: Weights that a worker keeps at hand.
@@ -56,8 +53,8 @@ class Piece(NamedTuple):
 def page_pieces(page: str) -> list[Piece]:
     """Cut a page into tags and texts, each with the features that scores depend on.
 
-    A tag's feature is its name. A text's feature is its innermost container:
-    the name, and the class or id if it has one.
+    A tag's feature is its name. A text's feature is its innermost container, or a block
+    such as a paragraph with a class, id or role: the name, and these.
     """
     out: list[Piece] = []
     open_tags: list[tuple[str, str, bool, bool]] = [("", "text", False, False)]
@@ -76,20 +73,22 @@ def page_pieces(page: str) -> list[Piece]:
         if not tag or found[1]:
             continue
         name = tag[2].lower()
-        if name in CONTAINERS or name in ASIDES:
+        if name in CONTAINERS or name in ASIDES or name in BLOCKS:
             if tag[1]:
                 for depth in range(len(open_tags) - 1, 0, -1):
                     if open_tags[depth][0] == name:
                         del open_tags[depth:]
                         break
             elif not found[0].endswith("/>"):
+                if open_tags[-1][0] in BLOCKS:
+                    open_tags.pop()
                 given = " ".join("".join(x) for x in NAMES.findall(found[0])).lower()
                 _, _, in_article, aside = open_tags[-1]
                 in_article = in_article or name in ARTICLES
                 # A header inside the article holds its title.
                 apart = name in ASIDES and not (name == "header" and in_article)
-                aside = aside or apart or bool(ASIDE_WORDS.search(given))
-                open_tags.append((name, f"text {name} {given}".strip(), in_article, aside))
+                feature = f"text {name} {given}".strip() if given or name not in BLOCKS else open_tags[-1][1]
+                open_tags.append((name, feature, in_article, aside or apart))
         _, _, in_article, aside = open_tags[-1]
         out.append(Piece(f"tag {name}", "", 0, name not in INLINE, in_article, aside))
     add_text(len(page))
