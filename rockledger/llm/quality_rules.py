@@ -11,7 +11,8 @@ from rockledger.session import checkpoint_root
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-#: A line is boilerplate of its host if more different texts hold it, however large the host is.
+#: A line is boilerplate of its host if more different texts hold it than this number and than the cube root of the
+#: host's texts. So a heading that some texts share stays, and a menu can't hide in a large host.
 MAX_LINE_TEXTS = 10
 #: A document is depleted if less than this share of its words is left.
 MIN_WORDS_LEFT = 0.25
@@ -128,12 +129,15 @@ def boilerplate_lines(lines: DataFrame) -> DataFrame:
     Copies of a text count once. Lines are first made distinct per text, so a
     line that all documents of a large source share spreads over all tasks.
     """
+    texts = lines.select("source", "text_key").distinct().groupBy("source").agg(F.cbrt(F.count("*")).alias("limit"))
     return (
         lines.select("source", "text_key", "hash")
         .distinct()
         .groupBy("source", "hash")
         .agg(F.count("*").alias("line_texts"))
         .filter(F.col("line_texts") > MAX_LINE_TEXTS)
+        .join(texts, "source")
+        .filter("line_texts > limit")
         .select("source", "hash")
     )
 
