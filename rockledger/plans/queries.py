@@ -94,7 +94,10 @@ def raw_record_lineage(spark, root) -> DataFrame:
 
 
 def stage_run_log(spark, root) -> DataFrame:
-    wh = _wh(spark, root)
+    return _raw_load_log(_wh(spark, root))
+
+
+def _raw_load_log(wh: Warehouse) -> DataFrame:
     counts = (
         governance.load_counts(wh.well_records, wh.raw_wells, "wells")
         .unionByName(governance.load_counts(wh.spill_records, wh.raw_spills, "spills"))
@@ -493,7 +496,8 @@ def column_catalog(spark, root) -> DataFrame:
 
 def constraint_audit(spark, root) -> DataFrame:
     wh = _wh(spark, root)
-    log = stage_run_log(spark, root)
+    wh.store_raw_layer()
+    log = _raw_load_log(wh)
     return governance.constraint_audit(
         {
             "silver_registry": wh.silver_registry,

@@ -196,8 +196,16 @@ class WarehouseRefresh:
         return total, inserted
 
     def load_registry(self) -> Counts:
+        """Records of monthly files that are new or whose content changed; only their rows are grouped and hashed."""
         rows = self.input("registry_rows")
-        return rows.count(), self.append(ingest.ingest_registry_rows(rows, self.ctx), "bronze/registry", "record_hash")
+        content = F.bit_xor(F.xxhash64("row_id", *ingest.REGISTRY_RECORD_COLUMNS)).alias("content")
+        files = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), content)
+        new = self.not_stored(files, "bronze/registry_files", *files.columns).checkpoint()
+        records = ingest.ingest_registry_rows(rows.join(new.select("source_file"), "source_file", "left_semi"), self.ctx)
+        inserted = self.append(records, "bronze/registry", "record_hash")
+        total = new.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+        self.append(new, "bronze/registry_files", *files.columns)
+        return total, inserted
 
     # ---- cleaned tables, validation and quarantine -----------------------
     def validate(self, records: Callable[[], DataFrame], dataset: str, raw_table: str) -> tuple[DataFrame, Counts]:

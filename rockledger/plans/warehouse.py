@@ -109,6 +109,10 @@ class Warehouse:
     def raw_registry(self) -> DataFrame:
         return ingest.ingest_registry_rows(self.table("registry_rows"), self.ctx)
 
+    def store_raw_layer(self) -> None:
+        """Store the raw registry once, for jobs that read it and the tables built on it several times."""
+        self.raw_registry = self._shared(self.raw_registry)
+
     # ---- extraction ------------------------------------------------------
     @functools.cached_property
     def licence_reports(self) -> DataFrame:

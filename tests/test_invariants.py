@@ -85,12 +85,11 @@ def test_spill_stream_equals_batch_ingest(spark, sf_small):
     work = new_work_dir(spark, "test-stream")
     files = read_table(spark, sf_small, "spill_files")
     b = F.pmod(F.xxhash64("file_name"), F.lit(2))
-    ctx = reporting_context()
     for part in (1, 0):
         files.filter(b == part).write.mode("append").partitionBy("file_name").text(f"{work}/landing")
         for _ in range(2):
             spill_stream.start_spill_stream(
-                spark, f"{work}/landing", f"{work}/table", f"{work}/rejects", f"{work}/ckpt", ctx
+                spark, f"{work}/landing", f"{work}/table", f"{work}/rejects", f"{work}/ckpt"
             ).awaitTermination()
     got = spill_stream.stored_spills(spark, f"{work}/table")
     assert got.count() == got.select("record_hash").distinct().count()

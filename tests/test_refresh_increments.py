@@ -119,3 +119,22 @@ def test_stored_scores_are_listed(spark, sf_small):
     scores = Warehouse(spark, sf_small).dq_history()
     scores.union(scores).write.parquet(path)
     assert queries.dq_summary(spark, sf_small, path).count() == 4
+
+
+def test_registry_is_read_by_new_or_changed_file(spark):
+    inputs = new_work_dir(spark, "registry-inputs")
+    job = WarehouseRefresh(spark, inputs, new_work_dir(spark, "registry-tables"), reporting_context())
+    columns = ["row_id", "source_file", *ingest.REGISTRY_RECORD_COLUMNS]
+    schema = ", ".join(f"{c} {'long' if c == 'row_id' else 'string'}" for c in columns)
+
+    def load(*rows):
+        made_up = [(i, name, *[licence] * len(ingest.REGISTRY_RECORD_COLUMNS)) for i, name, licence in rows]
+        spark.createDataFrame(made_up, schema).write.mode("overwrite").parquet(f"{inputs}/registry_rows.parquet")
+        return job.load_registry()
+
+    first = [(1, "jan", "11111"), (2, "jan", "22222"), (3, "feb", "22222")]
+    assert load(*first) == (3, 2)
+    assert load(*first) == (0, 0)
+    assert load(*first, (4, "feb", "33333"), (5, "mar", "11111")) == (3, 1)
+    assert load(*first[:2], (3, "feb", "44444"), (4, "feb", "33333"), (5, "mar", "11111")) == (2, 1)
+    assert job.stored("bronze/registry").count() == 4
