@@ -1,4 +1,4 @@
-"""Row numbers over a total order without gathering the rows into one task.
+"""Row numbers and running totals over a total order without gathering the rows into one task.
 
 A window with an ORDER BY and no PARTITION BY moves every row into a single
 task. Instead, the rows are range-partitioned on the order (Spark samples the
@@ -46,3 +46,20 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank_no",
     return out.select(
         *df.columns, (F.col("_local") + F.col("_offset")).alias(name)
     )
+
+
+def running_totals(df: DataFrame, order: list[Column], columns: list[str], partitions: int | None = None) -> DataFrame:
+    """Replace each of `columns` by its total over all rows up to this one in `order`, which must be a total order.
+
+    As with row numbers, each range of the order adds up its own rows and then the
+    totals of the ranges before it.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_all_{c}") for c in columns])
+    offsets = sums.select("_part", *[F.coalesce(F.sum(f"_all_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in columns])
+    here = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {c: F.sum(c).over(here) + F.col(f"_before_{c}") for c in columns}
+    return ranged.join(F.broadcast(offsets), "_part").select(*[totals[c].alias(c) if c in totals else F.col(c) for c in df.columns])

@@ -81,7 +81,7 @@ def _measure(c: Column) -> Column:
 
 
 def cleaned_spills(validated: DataFrame) -> DataFrame:
-    """The cleaned columns of validated spills."""
+    """The cleaned columns of validated spills, and the file they came from."""
     return validated.select(
         "record_hash",
         F.col("r_spill_no").alias("spill_no"),
@@ -96,6 +96,7 @@ def cleaned_spills(validated: DataFrame) -> DataFrame:
         "violations",
         "error_count",
         "payload",
+        "source_file",
     )
 
 

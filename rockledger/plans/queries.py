@@ -22,9 +22,11 @@ from rockledger.operators import (
     quality,
     registry,
     reports,
+    silver,
     spill_analytics,
     spill_extract,
     spill_register,
+    spill_sites,
     star,
     validation,
     well_timeline,
@@ -320,6 +322,15 @@ def dq_scores_wells(spark, root) -> DataFrame:
     return quality.dq_scores_wells(_single_pass(spark, root).silver_wells)
 
 
+def spill_quality_by_load(spark, root, metrics_path: str | None = None) -> DataFrame:
+    """Quality scores of the cleaned spills after each file's load, written to `metrics_path` (by default a new folder)."""
+    wh = _single_pass(spark, root)
+    cleaned = silver.silver_spills(wh.raw_spills, wh.ctx.as_of_date)
+    path = metrics_path or new_work_dir(spark, "spill-scores")
+    quality.spill_scores_by_file(wh.table("spill_files"), cleaned).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def dq_summary(spark, root, metrics_path: str | None = None) -> DataFrame:
     """Score history, newest first: that stored at `metrics_path`, or else the scores of the tables as they are."""
     history = spark.read.parquet(metrics_path) if metrics_path else _wh(spark, root).dq_history()
@@ -468,6 +479,16 @@ def suggest_company_aliases(spark, root) -> DataFrame:
     return company_aliases.suggest_aliases(wh.silver_spills, wh.registry_rows(), wh.table("company_aliases"))
 
 
+def spills_per_producing_well(spark, root) -> DataFrame:
+    wh = _single_pass(spark, root)
+    return spill_sites.spills_per_producing_well(wh.silver_registry, wh.silver_spills, wh.table("company_aliases"))
+
+
+def trace_spills_to_wells(spark, root) -> DataFrame:
+    wh = _single_pass(spark, root)
+    return spill_sites.trace_spills(wh.silver_spills, wh.silver_registry)
+
+
 # ---- governance ----------------------------------------------------------------------
 
 def warehouse_tables(wh: Warehouse) -> dict[str, DataFrame]:
@@ -547,3 +568,11 @@ def log_warehouse_stages(spark, root) -> DataFrame:
     return log_stages(spark, root, new_work_dir(spark, "warehouse"), reporting_context()).select(
         "layer", "source_file", "status", "total_records", "passed_records", "failed_records", "notes"
     )
+
+
+def apply_alias_changes(spark, root) -> DataFrame:
+    """Companies whose spill count in the headline KPI the alias list changes, in a warehouse built without it."""
+    from rockledger.plans.refresh import apply_alias_changes as run
+    from rockledger.plans.warehouse import reporting_context
+
+    return run(spark, root, new_work_dir(spark, "warehouse"), reporting_context())

@@ -11,6 +11,10 @@ Reports are taken in page by page. When a page of a known approval report comes
 later, the report is extracted again as a new revision. Records that only an older
 revision holds (a block that ran to the end of the text known so far) stay
 stored, but current() leaves them out of every table.
+
+Facts keep the company they were filed under. The alias list is stored as changes,
+and current() gives the companies' display names and the company of every spill by
+the list applied last, so that a new list costs as much as its changes.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rockledger.context import RunContext
-from rockledger.operators import governance, quality, reports, silver, spill_extract, spill_register, star, validation
+from rockledger.operators import governance, kpi, quality, reports, silver, spill_extract, spill_register, star, validation
 from rockledger.session import checkpoint_root
 from rockledger.sources import ingest, sinks
 from rockledger.sources.sinks import path_exists
@@ -88,7 +92,9 @@ class WarehouseRefresh:
         if table == "extracted/spill_register":
             return spill_register.read_register(self.spark, self.path(table))
         if table == "gold/dim_company":
-            return star.named_companies(rows, self.input("company_aliases"))
+            return star.named_companies(rows, self.aliases())
+        if table == "gold/fact_spill_incidents":
+            return star.remap_company_keys(rows, self.current("gold/dim_company"))
         if table == "gold/dim_well":
             return star.stored_dim_well(self.spark, self.path(table))
         if not path_exists(self.spark, self.path("extracted/licence_reports")):
@@ -278,12 +284,45 @@ class WarehouseRefresh:
         return n, n
 
     # ---- star schema -----------------------------------------------------
+    def aliases(self) -> DataFrame:
+        """The alias list in force: (alias, legal_name); no rows before the first one is applied."""
+        if not path_exists(self.spark, self.path("gold/alias_changes")):
+            return self.spark.createDataFrame([], "alias string, legal_name string")
+        latest = sinks.latest_rows(self.stored("gold/alias_changes"), "alias", ["version"])
+        return latest.filter("legal_name IS NOT NULL").select("alias", "legal_name")
+
+    def apply_aliases(self, listed: DataFrame) -> int:
+        """Put a new alias list in force; returns the number of aliases that it adds, changes or drops.
+
+        Only these are stored, a dropped one with a NULL name. Applying a list twice stores nothing more.
+        """
+        path = self.path("gold/alias_changes")
+        held = self.aliases().withColumnRenamed("legal_name", "held_name")
+        changes = listed.select("alias", "legal_name").join(held, "alias", "full").filter("NOT legal_name <=> held_name")
+        newest = self.stored("gold/alias_changes").agg(F.max("version")).first()[0] if path_exists(self.spark, path) else 0
+        written = Observation()
+        rows = changes.select("alias", "legal_name", F.lit((newest or 0) + 1).cast("long").alias("version"))
+        rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+        return written.get.get("rows", 0)
+
+    def headline_spills(self) -> DataFrame:
+        """(company_name, spills) of the headline KPI, with the names and companies of the alias list in force."""
+        companies = self.current("gold/dim_company")
+        report = kpi.company_kpi(companies, self.current("gold/fact_well_approvals"), self.current("gold/fact_spill_incidents"))
+        return report.groupBy("company_name").agg(F.sum("total_spills").alias("spills"))
+
+    def compare_aliases(self, listed: DataFrame) -> DataFrame:
+        """Put a new alias list in force and return the companies whose headline spill count it changes."""
+        before = self.headline_spills().withColumnRenamed("spills", "spills_before").checkpoint()
+        self.apply_aliases(listed)
+        both = before.join(self.headline_spills().withColumnRenamed("spills", "spills_after"), "company_name", "full")
+        return both.fillna(0).filter("spills_before <> spills_after")
+
     def load_facts(self) -> Counts:
         """Companies and facts of cleaned rows that have no fact yet.
 
-        A fact keeps the company id of the name it was filed under;
-        star.remap_company_keys() moves it to the legal name when it is read, also
-        if that name turns up only later.
+        A fact keeps the company id of the name it was filed under; current() moves
+        it to the legal name, also if that name turns up only later.
         """
         wells = self.not_stored(self.current("silver/wells"), "gold/fact_well_approvals", "record_hash")
         spills = self.not_stored(self.stored("silver/spills"), "gold/fact_spill_incidents", "record_hash")
@@ -334,6 +373,7 @@ class WarehouseRefresh:
         self.clean()
         self.load("review_decisions", "silver", self.apply_reviews)
         self.write_lookups()
+        self.apply_aliases(self.input("company_aliases"))
         self.load("facts", "gold", self.load_facts)
         self.load("quality_scores", "gold", self.score_quality)
         self.snapshot_wells()
@@ -361,3 +401,14 @@ def log_stages(spark: SparkSession, inputs_root: str, warehouse_root: str, ctx:
     job.clean()
     job.load("facts", "gold", job.load_facts)
     return job.stored("audit/pipeline_run_log").filter("layer <> 'bronze'")
+
+
+def apply_alias_changes(spark: SparkSession, inputs_root: str, warehouse_root: str, ctx: RunContext) -> DataFrame:
+    """Build the facts in a new warehouse without aliases, then put the alias list in force and compare."""
+    job = WarehouseRefresh(spark, inputs_root, warehouse_root, ctx)
+    job.load_files("wells", "licence_files", ingest.ingest_licence_files)
+    job.load_files("spills", "spill_files", ingest.ingest_spill_files)
+    job.clean_wells()
+    job.clean_spills()
+    job.load_facts()
+    return job.compare_aliases(job.input("company_aliases"))
