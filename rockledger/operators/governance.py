@@ -1,15 +1,16 @@
 """Governance tables: rule catalog, column catalog, run log and constraint audit.
 
 These describe the warehouse rather than its data. Catalogs are built from
-rule objects and table schemas (metadata of a bounded size); the audit is a
-union of global counts, each a scan with partial aggregation.
+rule objects and table schemas (metadata of a bounded size); the audit reads
+every table once and checks all constraints in one aggregation.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rockledger.context import RunContext
@@ -141,52 +142,77 @@ def failed_run_row(spark: SparkSession, source: str, layer: str, ctx: RunContext
     )
 
 
-def _count_row(table: str, constraint: str, violations) -> DataFrame:
-    return violations.select(F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"),
-                             F.col("v").cast("bigint").alias("violations"))
-
-
-def not_null_violations(df: DataFrame, table: str, col: str) -> DataFrame:
-    return _count_row(table, f"not_null_{col}", df.agg(F.count_if(F.col(col).isNull()).alias("v")))
-
-
-def unique_violations(df: DataFrame, table: str, col: str) -> DataFrame:
-    """Rows beyond the first per value (NULLs are not compared)."""
-    per = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    return _count_row(table, f"unique_{col}", per.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v")))
-
-
-def fk_violations(df: DataFrame, table: str, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Non-NULL keys without a parent row."""
-    keys = df.filter(F.col(col).isNotNull()).select(F.col(col).alias("_k"))
-    orphans = keys.join(parent.select(F.col(parent_col).alias("_k")), "_k", "left_anti")
-    return _count_row(table, f"fk_{col}", orphans.agg(F.count(F.lit(1)).alias("v")))
-
-
-def allowed_violations(df: DataFrame, table: str, col: str, allowed: list[str]) -> DataFrame:
-    return _count_row(table, f"check_{col}", df.agg(F.count_if(~F.coalesce(F.col(col).isin(allowed), F.lit(False))).alias("v")))
-
-
-def constraint_audit(t: dict[str, DataFrame]) -> DataFrame:
-    """Violation counts of the warehouse's declared constraints (0 when clean)."""
-    parts = [
-        not_null_violations(t["silver_registry"], "silver.uwi_key_list_cleaned", "licence"),
-        not_null_violations(t["silver_registry"], "silver.uwi_key_list_cleaned", "uwi"),
-        not_null_violations(t["silver_spills"], "silver.spills_cleaned", "spill_no"),
-        unique_violations(t["dim_company"], "gold.dim_company", "company_name"),
-        unique_violations(t["dim_well"], "gold.dim_well", "uwi"),
-        unique_violations(t["dim_date"], "gold.dim_date", "full_date"),
-        unique_violations(t["raw_wells"], "bronze.well_approvals_raw", "record_hash"),
-        unique_violations(t["raw_spills"], "bronze.spills_raw", "record_hash"),
-        unique_violations(t["raw_registry"], "bronze.uwi_key_list_raw", "record_hash"),
-        fk_violations(t["fact_wells"], "gold.fact_well_approvals", "company_id", t["dim_company"], "company_id"),
-        fk_violations(t["fact_wells"], "gold.fact_well_approvals", "date_id", t["dim_date"], "date_id"),
-        fk_violations(t["fact_spills"], "gold.fact_spill_incidents", "company_id", t["dim_company"], "company_id"),
-        fk_violations(t["fact_spills"], "gold.fact_spill_incidents", "date_id", t["dim_date"], "date_id"),
-        allowed_violations(t["run_log"], "audit.pipeline_run_log", "layer", RUN_LAYERS),
-        allowed_violations(t["run_log"], "audit.pipeline_run_log", "status", RUN_STATUSES),
+# Warehouse tables under the names that constraint_audit() takes them by.
+AUDITED_TABLES = {
+    "silver_registry": "silver.uwi_key_list_cleaned",
+    "silver_spills": "silver.spills_cleaned",
+    "dim_company": "gold.dim_company",
+    "dim_well": "gold.dim_well",
+    "dim_date": "gold.dim_date",
+    "raw_wells": "bronze.well_approvals_raw",
+    "raw_spills": "bronze.spills_raw",
+    "raw_registry": "bronze.uwi_key_list_raw",
+    "fact_wells": "gold.fact_well_approvals",
+    "fact_spills": "gold.fact_spill_incidents",
+    "run_log": "audit.pipeline_run_log",
+}
+NOT_NULL = [("silver_registry", "licence"), ("silver_registry", "uwi"), ("silver_spills", "spill_no")]
+UNIQUE = [
+    ("dim_company", "company_name"), ("dim_well", "uwi"), ("dim_date", "full_date"),
+    ("raw_wells", "record_hash"), ("raw_spills", "record_hash"), ("raw_registry", "record_hash"),
+]
+# (table, column, table that must hold its values under the same column name)
+FOREIGN_KEYS = [
+    ("fact_wells", "company_id", "dim_company"), ("fact_wells", "date_id", "dim_date"),
+    ("fact_spills", "company_id", "dim_company"), ("fact_spills", "date_id", "dim_date"),
+]
+ALLOWED = [("run_log", "layer", RUN_LAYERS), ("run_log", "status", RUN_STATUSES)]
+
+
+def _constraint_keys() -> dict[str, list[Column]]:
+    """For each table, what one of its rows says about the constraints it takes part in.
+
+    An entry is (table_name, constraint_name, key, rows, parents): a row that has the key, or a parent row
+    that allows it. A row that says nothing about a constraint gives NULL instead.
+    """
+    found: dict[str, list[Column]] = {table: [] for table in AUDITED_TABLES}
+
+    def add(reader: str, says: Column, table: str, constraint: str, key: Column, parent: bool = False) -> None:
+        entry = F.struct(
+            F.lit(AUDITED_TABLES[table]).alias("table_name"), F.lit(constraint).alias("constraint_name"),
+            key.cast("string").alias("key"), F.lit(int(not parent)).alias("rows"), F.lit(int(parent)).alias("parents"),
+        )
+        found[reader].append(F.when(says, entry))
+
+    nothing = F.lit(None)
+    for table, column in NOT_NULL:
+        add(table, F.col(column).isNull(), table, f"not_null_{column}", nothing)
+    for table, column, values in ALLOWED:
+        add(table, ~F.coalesce(F.col(column).isin(values), F.lit(False)), table, f"check_{column}", nothing)
+    for table, column in UNIQUE:
+        add(table, F.col(column).isNotNull(), table, f"unique_{column}", F.col(column))
+    for table, column, parent in FOREIGN_KEYS:
+        for reader in (table, parent):
+            add(reader, F.col(column).isNotNull(), table, f"fk_{column}", F.col(column), parent=reader == parent)
+    return found
+
+
+def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations of the warehouse's constraints: (table_name, constraint_name, violations), 0 when clean.
+
+    Every table is read once, for all its constraints together, and all keys meet in one aggregation, whose
+    partial counts keep frequent keys small. A unique key may have one row, a foreign key any number if a parent has
+    it too; a row that breaks a NOT NULL or allowed-value constraint is sent without a key. NULL keys break nothing.
+    """
+    said = [
+        tables[table].select(F.inline(F.filter(F.array(*entries), lambda entry: entry.isNotNull())))
+        for table, entries in _constraint_keys().items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    constraint = ["table_name", "constraint_name"]
+    keys = reduce(DataFrame.unionByName, said).groupBy(*constraint, "key").agg(F.sum("rows").alias("rows"), F.sum("parents").alias("parents"))
+    broken = F.when(F.col("constraint_name").startswith("unique_"), F.col("rows") - 1).when(F.col("parents") == 0, F.col("rows")).otherwise(0)
+    counts = keys.groupBy(*constraint).agg(F.sum(broken).alias("broken"))
+    named = [(t, f"not_null_{c}") for t, c in NOT_NULL] + [(t, f"unique_{c}") for t, c in UNIQUE]
+    named += [(t, f"fk_{c}") for t, c, _ in FOREIGN_KEYS] + [(t, f"check_{c}") for t, c, _ in ALLOWED]
+    listed = counts.sparkSession.createDataFrame([(AUDITED_TABLES[t], c) for t, c in named], "table_name string, constraint_name string")
+    return listed.join(counts, constraint, "left").select(*constraint, F.coalesce("broken", F.lit(0)).cast("bigint").alias("violations"))
