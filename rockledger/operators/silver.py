@@ -75,7 +75,7 @@ def silver_spills(raw_spills: DataFrame, as_of: dt.date) -> DataFrame:
     return cleaned_spills(validate_spills(raw_spills, as_of))
 
 
-def _measure(c: Column) -> Column:
+def spill_measure(c: Column) -> Column:
     """0 for what is not a number; NULL for a number too large for the column, so that it is not taken for 0."""
     return F.when(is_number(c), money(c)).otherwise(F.lit(0).cast("decimal(10,2)"))
 
@@ -90,7 +90,7 @@ def cleaned_spills(validated: DataFrame) -> DataFrame:
         F.col("r_source").alias("source"),
         F.col("r_cause").alias("cause"),
         F.col("r_location_lsd").alias("location_lsd"),
-        *[_measure(F.col(f"r_{k}")).alias(out) for k, out in SPILL_MEASURES],
+        *[spill_measure(F.col(f"r_{k}")).alias(out) for k, out in SPILL_MEASURES],
         "validation_passed",
         F.col("warn_count").alias("validation_warnings"),
         "violations",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rockledger.operators import (
     company_aliases,
     compliance,
+    extraction_audit,
     governance,
     kpi,
     listings,
@@ -176,6 +177,13 @@ def extract_spill_records(spark, root) -> DataFrame:
     return recs
 
 
+def audit_spill_extraction(spark, root) -> DataFrame:
+    wh = _wh(spark, root)
+    return extraction_audit.compare_extracts(
+        wh.extracted_spills, wh.table("spill_cells"), wh.table("spill_words"), wh.table("spill_files")
+    )
+
+
 def cumulative_report_changes(spark, root) -> DataFrame:
     return spill_analytics.cumulative_report_changes(_wh(spark, root).extracted_spills)
 
