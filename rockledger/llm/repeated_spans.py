@@ -25,7 +25,10 @@ ANCHOR = 20
 #: How many windows of SPAN bytes hold a given anchor.
 WINDOWS = SPAN - ANCHOR + 1
 REACH = SPAN - ANCHOR
-CONTEXT = REACH + SPAN
+#: Windows around an anchor are compared in pieces of text; all windows of a piece share its middle CORE bytes.
+PIECE_WINDOWS = 16
+PIECE = SPAN + PIECE_WINDOWS - 1
+CORE = SPAN - PIECE_WINDOWS + 1
 BLOCK_BYTES = 8 << 20
 BUCKET_BITS = 10
 ROWS_AT_ONCE = 1 << 12
@@ -62,6 +65,15 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def row_hashes(rows: np.ndarray) -> np.ndarray:
+    """64-bit hash of each row of bytes."""
+    words = np.pad(rows, ((0, 0), (0, -rows.shape[1] % 8))).view(np.uint64)
+    h = np.zeros(len(rows), np.uint64)
+    for word in words.T:
+        h = _mixed(h * TURN + word + np.uint64(1))
+    return _mixed(h)
+
+
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     size = 1
     while 2 * size <= width:
@@ -107,11 +119,6 @@ class Block:
         buckets = hashes >> np.uint64(64 - BUCKET_BITS)
         return np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))[: len(hashes)]
 
-    def contexts(self, chosen: np.ndarray) -> np.ndarray:
-        """The bytes around each chosen anchor: REACH before it and SPAN from it on."""
-        padded = np.concatenate([np.zeros(REACH, np.uint8), self.data, np.zeros(SPAN, np.uint8)])
-        return np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[self.places[chosen]]
-
     def room(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many bytes before each chosen anchor, and from it on, its windows may use.
 
@@ -148,6 +155,48 @@ class Block:
         return found[0], found[1]
 
 
+class Pieces:
+    """The text pieces that hold the windows of a block's chosen anchors, equal ones asked about once.
+
+    A piece goes to the bucket of its core. Equal windows lie at the same place of equal cores, so they
+    meet there, while a frequent anchor in different surroundings spreads over many buckets.
+    Of equal pieces in a block only the one in the first document is in question: the others repeat it.
+    """
+
+    def __init__(self, block: Block, chosen: np.ndarray, documents: np.ndarray) -> None:
+        before, after = block.room(chosen)
+        starts, first, last, owner = [], [], [], []
+        for back in range(PIECE_WINDOWS - 1, REACH + PIECE_WINDOWS, PIECE_WINDOWS):
+            low = np.maximum(back - before, 0)
+            high = np.minimum(back - np.maximum(SPAN - after, 0), PIECE_WINDOWS - 1)
+            some = low <= high
+            starts.append(block.places[chosen[some]] - back)
+            first.append(low[some])
+            last.append(high[some])
+            owner.append(documents[block.doc[chosen[some]]])
+        self.starts, low, high, self.documents = (np.concatenate(x) for x in (starts, first, last, owner))
+        padded = np.concatenate([np.zeros(PIECE, np.uint8), block.data, np.zeros(PIECE, np.uint8)])
+        text = np.lib.stride_tricks.sliding_window_view(padded, PIECE)[self.starts + PIECE]
+        column = np.arange(PIECE)
+        text[(column < low[:, None]) | (column >= high[:, None] + SPAN)] = 0
+        buckets = row_hashes(text[:, PIECE_WINDOWS - 1 :][:, :CORE]) >> np.uint64(64 - BUCKET_BITS)
+        self.own = ((2 << high) - (1 << low)).astype(np.uint16)
+        equal = row_hashes(np.column_stack([text, low.astype(np.uint8), high.astype(np.uint8)]))
+        order = np.argsort(equal)
+        order = order[np.argsort(buckets[order].astype(np.uint16), kind="stable")]
+        new = np.append(True, equal[order][1:] != equal[order][:-1])[: len(order)]
+        heads = np.flatnonzero(new)
+        self.group = np.empty(len(order), np.int64)
+        self.group[order] = np.cumsum(new) - 1
+        self.asked = order[heads]
+        self.earliest = np.minimum.reduceat(self.documents[order], heads) if len(heads) else self.documents
+        self.text, self.buckets = text[self.asked], buckets[self.asked].astype(np.int32)
+
+    def found(self, answers: np.ndarray) -> np.ndarray:
+        """For every piece, which of its windows start in an earlier document, from the answers for those asked about."""
+        return answers[self.group] | np.where(self.documents > self.earliest[self.group], self.own, np.uint16(0))
+
+
 class IndexFamily:
     """Sorted window indexes of doubling sizes: (window hash, smallest document).
 
@@ -299,64 +348,66 @@ def _chosen(block: Block, answers: list) -> np.ndarray:
 
 
 def earlier_windows(blocks: DataFrame) -> DataFrame:
-    """For each shared anchor, which windows around it start in a document with a smaller id.
+    """For each piece around shared anchors, which of its windows start in a document with a smaller id.
 
     `blocks` also has `answers`, the block's rows of shared_anchors(). Returns
-    (block, bucket, found) with one 32-bit mask per anchor: bit i stands for the window
-    that starts i bytes before the anchor.
+    (block, bucket, found) with one 16-bit mask per piece that the block asks about: bit i
+    stands for the window that starts i bytes after the piece does.
     """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 block = _opened(row)
-                chosen = _chosen(block, row.answers)
-                before, after = block.room(chosen)
-                documents = _document_numbers(row.doc_ids)[block.doc[chosen]]
-                cuts = block.cuts(block.hashes[chosen])
-                parts = (block.contexts(chosen), before.astype(np.uint8), after.astype(np.uint8), documents)
-                pieces = zip(*(np.split(p, cuts[1:]) for p in parts), strict=True)
-                buckets = (block.hashes[chosen][cuts] >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
-                packed = [(len(p[0]), pa.compress(b"".join(x.tobytes() for x in p), codec="zstd", asbytes=True)) for p in pieces]
-                sizes, packed = zip(*packed[: len(buckets)], strict=True) if len(buckets) else ((), ())
-                yield pd.DataFrame({"block": row.block, "bucket": buckets, "anchors": sizes, "packed": packed})
-
-    def windows(row: object) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Hashes of all windows, whether they lie in their document, and the documents."""
-        n = row.anchors
-        raw = np.frombuffer(pa.decompress(row.packed, n * (CONTEXT + 10), codec="zstd", asbytes=True), np.uint8)
-        context, before, after = raw[: n * CONTEXT].reshape(n, CONTEXT), raw[n * CONTEXT :][:n], raw[n * (CONTEXT + 1) :][:n]
-        documents = np.frombuffer(raw[n * (CONTEXT + 2) :].tobytes(), np.int64)
-        back = np.arange(REACH, -1, -1)
-        for at in range(0, n, ROWS_AT_ONCE):
-            part = slice(at, at + ROWS_AT_ONCE)
-            inside = (back <= before[part, None]) & (SPAN - back <= after[part, None])
-            yield window_hashes(context[part], SPAN), inside, documents[part]
+                pieces = Pieces(block, _chosen(block, row.answers), _document_numbers(row.doc_ids))
+                cuts = np.flatnonzero(np.append(True, pieces.buckets[1:] != pieces.buckets[:-1]))[: len(pieces.buckets)]
+                parts = [np.split(x, cuts[1:]) for x in (pieces.text, pieces.own[pieces.asked], pieces.earliest)]
+                packed = [
+                    (len(p[0]), pa.compress(b"".join(x.tobytes() for x in p), codec="zstd", asbytes=True))
+                    for p in zip(*parts, strict=True)
+                ][: len(cuts)]
+                sizes, packed = zip(*packed, strict=True) if packed else ((), ())
+                yield pd.DataFrame({"block": row.block, "bucket": pieces.buckets[cuts], "pieces": sizes, "packed": packed})
+
+    def opened(row: object) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        n = row.pieces
+        raw = np.frombuffer(pa.decompress(row.packed, n * (PIECE + 10), codec="zstd", asbytes=True), np.uint8)
+        own, documents = raw[n * PIECE :][: 2 * n].tobytes(), raw[n * (PIECE + 2) :].tobytes()
+        return raw[: n * PIECE].reshape(n, PIECE), np.frombuffer(own, np.uint16), np.frombuffer(documents, np.int64)
+
+    def windows(text: np.ndarray, own: np.ndarray, documents: np.ndarray) -> Iterator[tuple]:
+        """Hashes of all windows, whether they are the piece's own, and the documents."""
+        for at in range(0, len(text), ROWS_AT_ONCE):
+            rows = slice(at, at + ROWS_AT_ONCE)
+            inside = (own[rows, None] >> np.arange(PIECE_WINDOWS, dtype=np.uint16)) & 1 == 1
+            yield window_hashes(text[rows], SPAN), inside, documents[rows]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame(columns=["block", "bucket", "anchors", "packed"]), *batches])
-        weights = (np.uint32(1) << np.arange(REACH, -1, -1, dtype=np.uint32))[None, :]
+        rows = pd.concat([pd.DataFrame(columns=["block", "bucket", "pieces", "packed"]), *batches])
+        weights = np.uint16(1) << np.arange(PIECE_WINDOWS, dtype=np.uint16)
         for _, bucket in rows.groupby("bucket"):
-            parts = np.uint64(1 + WINDOWS * int(bucket["anchors"].sum()) // INDEXED_WINDOWS)
-            masks = [np.zeros(n, np.uint32) for n in bucket["anchors"]]
-            for part in range(int(parts)):
+            text, own, documents = (np.concatenate(x) for x in zip(*map(opened, bucket.itertuples()), strict=True))
+            masks = np.zeros(len(text), np.uint16)
+            # Pieces with equal cores stay together, so every piece is indexed in one part only.
+            parts = 1 + PIECE_WINDOWS * len(text) // INDEXED_WINDOWS
+            part_of = row_hashes(text[:, PIECE_WINDOWS - 1 :][:, :CORE]) % np.uint64(parts) if parts > 1 else np.zeros(len(text))
+            for part in range(parts):
+                chosen = np.flatnonzero(part_of == part)
                 family = IndexFamily()
-                for row in bucket.itertuples():
-                    for hashes, inside, documents in windows(row):
-                        inside &= hashes % parts == part
-                        family.add(hashes[inside], np.repeat(documents, inside.sum(axis=1)))
+                for hashes, inside, owner in windows(text[chosen], own[chosen], documents[chosen]):
+                    family.add(hashes[inside], np.repeat(owner, inside.sum(axis=1)))
                 family.close_batch()
-                for row, mask in zip(bucket.itertuples(), masks, strict=True):
-                    at = 0
-                    for hashes, inside, documents in windows(row):
-                        inside &= hashes % parts == part
-                        found = np.zeros(inside.shape, bool)
-                        found[inside] = family.seen_before(hashes[inside], np.repeat(documents, inside.sum(axis=1)))
-                        mask[at : at + len(found)] |= (found * weights).sum(axis=1, dtype=np.uint32)
-                        at += len(found)
-            yield pd.DataFrame({"block": bucket["block"], "bucket": bucket["bucket"], "found": [m.tobytes() for m in masks]})
-
-    sent = blocks.mapInPandas(send, "block long, bucket int, anchors int, packed binary")
+                found = []
+                for hashes, inside, owner in windows(text[chosen], own[chosen], documents[chosen]):
+                    earlier = np.zeros(inside.shape, np.uint16)
+                    earlier[inside] = family.seen_before(hashes[inside], np.repeat(owner, inside.sum(axis=1)))
+                    found.append(earlier @ weights)
+                masks[chosen] = np.concatenate([np.zeros(0, np.uint16), *found])
+            stops = np.cumsum(bucket["pieces"].to_numpy(np.int64))
+            found = [m.tobytes() for m in np.split(masks, stops[:-1])]
+            yield pd.DataFrame({"block": bucket["block"], "bucket": bucket["bucket"], "found": found})
+
+    sent = blocks.mapInPandas(send, "block long, bucket int, pieces int, packed binary")
     return sent.repartition("bucket").mapInPandas(search, "block long, bucket int, found binary")
 
 
@@ -369,7 +420,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     Texts are packed into blocks once, in a table bucketed by block, so that later steps
     join it without moving texts. Blocks then exchange packed arrays with hash buckets: first
-    anchors, to find those in several documents, then the bytes around these,
+    anchors, to find those in several documents, then the pieces of text around these (see Pieces),
     which each bucket indexes batch by batch (see IndexFamily).
 
     Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (the remaining bytes).
@@ -394,11 +445,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 block = _opened(row)
                 gone = np.zeros(len(block.data) + 1, np.int64)
                 if row["windows"] is not None:
-                    chosen = _chosen(block, row["answers"])
+                    numbers = _document_numbers(batch.column("doc_ids")[i].as_py())
+                    pieces = Pieces(block, _chosen(block, row["answers"]), numbers)
                     ordered = sorted(row["windows"], key=lambda w: w["bucket"])
-                    masks = np.frombuffer(b"".join(w["found"] for w in ordered), np.uint32)
-                    for back in range(WINDOWS):
-                        starts = block.places[chosen[(masks >> np.uint32(back)) & 1 == 1]] - back
+                    masks = pieces.found(np.frombuffer(b"".join(w["found"] for w in ordered), np.uint16))
+                    for at in range(PIECE_WINDOWS):
+                        starts = pieces.starts[(masks >> np.uint16(at)) & 1 == 1] + at
                         np.add.at(gone, starts, 1)
                         np.add.at(gone, starts + SPAN, -1)
                 covered = np.cumsum(gone[:-1]) > 0

@@ -136,6 +136,19 @@ def test_repeated_spans_match_brute_force(documents, odd_rows, monkeypatch):
         assert all(r.kept_sha256 == hashlib.sha256(bytes(r.kept)).hexdigest() for r in got)
 
 
+def test_a_frequent_phrase_in_different_surroundings_spreads_over_buckets(documents):
+    rng = random.Random(4)
+
+    def around() -> str:
+        return "".join(rng.choices("abcdefghij", k=60))
+
+    blocks = repeated_spans.text_blocks(documents([(i, around() + "one phrase that all texts hold" + around()) for i in range(300)]))
+    shared = repeated_spans.shared_anchors(blocks.checkpoint())
+    answers = shared.groupBy("block").agg(F.collect_list(F.struct("bucket", "shared")).alias("answers"))
+    found = repeated_spans.earlier_windows(blocks.join(answers, "block"))
+    assert found.select("bucket").distinct().count() > 100
+
+
 def test_empty_tables_give_no_rows(documents):
     empty = documents([(1, "x")]).filter("false")
     assert exact_dedup.exact_copies(empty).count() == 0
