@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from rockledger.context import RunContext
 from rockledger.operators import governance, kpi, quality, reports, silver, spill_extract, spill_register, star, validation
-from rockledger.session import checkpoint_root
+from rockledger.session import checkpoint_root, store_rows
 from rockledger.sources import ingest, sinks
 from rockledger.sources.sinks import path_exists
 
@@ -257,7 +257,7 @@ class WarehouseRefresh:
     def clean_registry(self) -> Counts:
         """Cleaned registry rows; the well dimension takes them in first, so that none is missed after a stop."""
         raw = self.not_stored(self.stored("bronze/registry"), "silver/registry", "record_hash")
-        new = silver.silver_registry(raw).checkpoint()
+        new = store_rows(silver.silver_registry(raw))
         star.upsert_dim_well_table(self.spark, self.path("gold/dim_well"), new)
         n = self.append(new, "silver/registry", "record_hash")
         return n, n
