@@ -125,13 +125,14 @@ def duplicate_filings(registry_rows: DataFrame) -> DataFrame:
     """Registry contents filed two or more times, with copy counts.
 
     Grouping is on the record columns themselves; the content hash is only
-    computed for the (few) repeated contents.
+    computed for the (few) repeated contents. Rows are dealt by well first, since
+    grouping before the shuffle would sort them all and merge few.
     """
     cols = REGISTRY_RECORD_COLUMNS
-    g = registry_rows.groupBy(*cols).agg(
+    g = registry_rows.repartition("uwi").groupBy(*cols).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("row_id").alias("first_row_id"),
-        F.countDistinct("source_file").alias("files"),
+        F.size(F.collect_set("source_file")).cast("long").alias("files"),
     ).filter(F.col("copies") >= 2)
     return registry_records(g).select("record_hash", "copies", "first_row_id", "files")
 
