@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rockledger.functions.text import collapse_ws, sql_strip, strip_ws
 from rockledger.session import checkpoint_root
-from rockledger.sources.ingest import REGISTRY_RECORD_COLUMNS, REGISTRY_RECORDS_SQL, registry_records
+from rockledger.sources.ingest import REGISTRY_RECORD_COLUMNS, REGISTRY_RECORDS_SQL, deal_by_well, registry_records
 
 
 def well_key(c: Column) -> Column:
@@ -129,7 +129,7 @@ def duplicate_filings(registry_rows: DataFrame) -> DataFrame:
     grouping before the shuffle would sort them all and merge few.
     """
     cols = REGISTRY_RECORD_COLUMNS
-    g = registry_rows.repartition("uwi").groupBy(*cols).agg(
+    g = deal_by_well(registry_rows).groupBy(*cols).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("row_id").alias("first_row_id"),
         F.size(F.collect_set("source_file")).cast("long").alias("files"),

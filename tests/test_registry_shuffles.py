@@ -44,3 +44,11 @@ def test_stored_rows_are_not_computed_again(spark):
     stored = store_rows(wells)
     assert _shuffles(stored) == 0 and stored.dtypes == wells.dtypes
     assert sorted(stored.collect()) == sorted(wells.collect())
+
+
+def test_large_registries_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "FILINGS_PER_TASK", 10)
+    wells = spark.range(1000).selectExpr("CAST(id % 300 AS string) AS uwi", "id")
+    dealt = ingest.deal_by_well(wells)
+    assert dealt.rdd.getNumPartitions() == 101
+    assert dealt.count() == 1000
