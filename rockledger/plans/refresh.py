@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from rockledger.context import RunContext
 from rockledger.operators import governance, kpi, quality, reports, silver, spill_extract, spill_register, star, validation
-from rockledger.session import checkpoint_root, store_rows
+from rockledger.session import TABLE_CODEC, checkpoint_root, store_rows
 from rockledger.sources import ingest, sinks
 from rockledger.sources.sinks import path_exists
 
@@ -72,15 +72,21 @@ class WarehouseRefresh:
         """The rows whose keys the table does not hold yet (NULL equals NULL)."""
         if not path_exists(self.spark, self.path(table)):
             return rows
-        held = self.stored(table).select(*[F.col(k).alias(f"held_{k}") for k in keys])
+        return self.matched(rows, self.stored(table), "left_anti", *keys)
+
+    @staticmethod
+    def matched(rows: DataFrame, held: DataFrame, how: str, *keys: str) -> DataFrame:
+        """The rows with (left_semi) or without (left_anti) equal keys in `held`; NULL equals NULL."""
+        held = held.select(*[F.col(k).alias(f"held_{k}") for k in keys])
         same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"held_{k}")) for k in keys])
-        return rows.join(held, same, "left_anti")
+        return rows.join(held, same, how)
 
     def append(self, rows: DataFrame, table: str, *keys: str) -> int:
-        """Append the rows that are not stored yet; returns how many, counted while they are written."""
+        """Append the rows that are not stored yet (without keys: all); returns how many, counted while they are written."""
         written = Observation()
-        new = self.not_stored(rows, table, *keys).observe(written, F.count(F.lit(1)).alias("rows"))
-        new.write.mode("append").parquet(self.path(table))
+        new = self.not_stored(rows, table, *keys) if keys else rows
+        new = new.observe(written, F.count(F.lit(1)).alias("rows"))
+        new.write.mode("append").parquet(self.path(table), compression=TABLE_CODEC)
         return written.get.get("rows", 0)
 
     def current(self, table: str) -> DataFrame:
@@ -206,10 +212,12 @@ class WarehouseRefresh:
         rows = self.input("registry_rows")
         content = F.bit_xor(F.xxhash64("row_id", *ingest.REGISTRY_RECORD_COLUMNS)).alias("content")
         files = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), content)
-        new = self.not_stored(files, "bronze/registry_files", *files.columns).checkpoint()
+        new = store_rows(self.not_stored(files, "bronze/registry_files", *files.columns))
+        total = new.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+        if not total and path_exists(self.spark, self.path("bronze/registry")):
+            return 0, 0
         records = ingest.ingest_registry_rows(rows.join(new.select("source_file"), "source_file", "left_semi"), self.ctx)
         inserted = self.append(records, "bronze/registry", "record_hash")
-        total = new.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
         self.append(new, "bronze/registry_files", *files.columns)
         return total, inserted
 
@@ -256,12 +264,27 @@ class WarehouseRefresh:
 
     def clean_registry(self) -> Counts:
         """Cleaned registry rows; the well dimension takes them in first, so that none is missed after a stop."""
-        raw = self.not_stored(self.stored("bronze/registry"), "silver/registry", "record_hash")
-        new = store_rows(silver.silver_registry(raw))
+        new = silver.silver_registry(self.uncleaned_registry())
         star.upsert_dim_well_table(self.spark, self.path("gold/dim_well"), new)
-        n = self.append(new, "silver/registry", "record_hash")
+        n = self.append(new, "silver/registry")
         return n, n
 
+    def uncleaned_registry(self) -> DataFrame:
+        """Raw registry records that have no cleaned row yet.
+
+        A cleaned row names the file of its raw record, so only files whose records differ
+        between the two tables are compared record by record.
+        """
+        raw = self.stored("bronze/registry")
+        if not path_exists(self.spark, self.path("silver/registry")):
+            return raw
+        cleaned = self.stored("silver/registry")
+        records = [F.count(F.lit(1)).alias("records"), F.bit_xor(F.xxhash64("record_hash")).alias("content")]
+        raw_files, cleaned_files = (t.groupBy("source_file").agg(*records) for t in (raw, cleaned))
+        files = store_rows(self.matched(raw_files, cleaned_files, "left_anti", *raw_files.columns))
+        raw, cleaned = (self.matched(t, files, "left_semi", "source_file") for t in (raw, cleaned))
+        return self.matched(raw, cleaned, "left_anti", "record_hash")
+
     def apply_reviews(self) -> Counts:
         """Store each reviewers' decision on a quarantined record once."""
         decisions = validation.resolve_reviews(self.input("review_decisions"))

@@ -2,8 +2,9 @@
 
 from rockledger.context import RunContext
 from rockledger.operators import registry, silver, star
+from rockledger.plans.refresh import WarehouseRefresh
 from rockledger.plans.warehouse import reporting_context
-from rockledger.session import store_rows
+from rockledger.session import new_work_dir, store_rows
 from rockledger.sources import ingest
 
 CONTEXT: RunContext = reporting_context()
@@ -52,3 +53,16 @@ def test_large_registries_are_dealt_to_more_tasks(spark, monkeypatch):
     dealt = ingest.deal_by_well(wells)
     assert dealt.rdd.getNumPartitions() == 101
     assert dealt.count() == 1000
+
+
+def test_only_files_with_uncleaned_records_are_compared(spark):
+    """The cleaned table lacks one record of file b, as after a stop; file a is complete and stays out."""
+    job = WarehouseRefresh(spark, "", new_work_dir(spark, "uncleaned"), CONTEXT)
+    raw = ingest.ingest_registry_rows(_filings(spark), CONTEXT)
+    raw.write.parquet(job.path("bronze/registry"))
+    assert job.uncleaned_registry().count() == 3
+    silver.silver_registry(raw.filter("row_id <> 3")).write.parquet(job.path("silver/registry"))
+    assert [r.row_id for r in job.uncleaned_registry().collect()] == [3]
+    assert job.clean_registry() == (1, 1)
+    assert job.clean_registry() == (0, 0)
+    assert job.stored("silver/registry").count() == 3
