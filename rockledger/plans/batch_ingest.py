@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rockledger.context import RunContext
+from rockledger.session import TABLE_CODEC
 from rockledger.sources import ingest
 from rockledger.sources.sinks import path_exists
 
@@ -66,8 +67,10 @@ class BatchIngest:
         new = self._raw(source, inputs)
         stored = self.stored(source)
         if stored is not None:
-            new = new.join(stored.select("record_hash"), "record_hash", "left_anti")
-        new.write.mode("overwrite").parquet(f"{self._table(source)}/batch={batch}")
+            # As bytes, a hash takes half the space of its text when rows move between tasks.
+            held = stored.select(F.unhex("record_hash").alias("held"))
+            new = new.join(held, F.unhex("record_hash") == F.col("held"), "left_anti")
+        new.write.mode("overwrite").parquet(f"{self._table(source)}/batch={batch}", compression=TABLE_CODEC)
 
     def commit_batch(self, source: str, batch: str) -> None:
         marker = self.spark.createDataFrame([(batch,)], "batch_id string").withColumn(
@@ -90,8 +93,8 @@ class BatchIngest:
             st = self.stored(s)
             if st is None:
                 continue
-            part = st.groupBy("record_hash").agg(F.count(F.lit(1)).alias("copies")).select(
-                F.lit(s).alias("source"), "record_hash", "copies"
+            part = st.groupBy(F.unhex("record_hash").alias("hash")).agg(F.count(F.lit(1)).alias("copies")).select(
+                F.lit(s).alias("source"), F.lower(F.hex("hash")).alias("record_hash"), "copies"
             )
             out = part if out is None else out.unionByName(part)
         return out
