@@ -1,12 +1,15 @@
 """A hashed maximum-entropy language model with class-factored softmax.
 
-A word's probability is that of its class after the two classes before, times its
-share of the class. The most frequent words and the end of a text are
-classes of their own; other words are classed by their last two bytes.
+The training words are the leaves of a tree whose nodes have 16 branches. The most
+frequent words have a leaf of their own, others share one with words of the
+same ending. A word's probability is that of every branch on the way to its
+leaf, given the words before it, times its share of the leaf. Leaves
+and weights grow with the square root of the training text.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,17 +23,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rockledger.session import new_work_dir
+from rockledger.session import TABLE_CODEC, new_work_dir
 
-TOP_WORDS = 15
-ENDINGS = 16
-CLASSES = TOP_WORDS + 1 + ENDINGS
-END_CLASS = TOP_WORDS
 #: Stands for the end of a text; no word contains white space.
 END = b"\n"
-#: Rows of the hashed weight table.
-FEATURE_ROWS = 4096
-STEPS = 12
+END_HASH = np.uint64(xxhash.xxh64_intdigest(END))
+#: Branches of a node of the word tree: the choices of one softmax.
+BRANCHES = 16
+#: Rows of the hashed weight table for each square root of a training token.
+ROWS_PER_ROOT = 32
+#: Tokens between two updates of the weights.
+STEP_TOKENS = 4096
+RATE = 0.3
 BLOCK_BYTES = 8 << 20
 #: Word hashes are dealt by their leading bits.
 BUCKET_BITS = 8
@@ -57,9 +61,7 @@ class Block:
     def row(self, number: int) -> dict:
         """The block as one table row of packed arrays, its words in the order of their hashes."""
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.words), np.uint64, len(self.words))
-        endings = np.fromiter((TOP_WORDS + 1 + zlib.crc32(w[-2:]) % ENDINGS for w in self.words), np.uint8, len(hashes))
-        if END in self.words:
-            endings[self.words[END]] = END_CLASS
+        endings = np.fromiter((zlib.crc32(w[-2:]) & 255 for w in self.words), np.uint8, len(hashes))
         order = np.argsort(hashes)
         place = np.empty(len(order), np.uint32)
         place[order] = np.arange(len(order), dtype=np.uint32)
@@ -73,18 +75,19 @@ class Block:
             "sizes": sizes.tobytes(),
             "tokens": tokens.tobytes(),
             "hashes": hashes[order].tobytes(),
-            "classes": endings[order].tobytes(),
+            "endings": endings[order].tobytes(),
             "counts": np.bincount(trained, minlength=len(order)).tobytes(),
+            "trained": len(trained),
         }
 
 
-BLOCK_PARTS = ("held", "sizes", "tokens", "hashes", "classes", "counts")
+BLOCK_PARTS = ("held", "sizes", "tokens", "hashes", "endings", "counts")
 
 
 def token_blocks(documents: DataFrame, held_out: Column) -> DataFrame:
     """Tokenise all documents into blocks of about BLOCK_BYTES of text."""
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"block long, doc_ids array<{kind}>, " + ", ".join(f"{p} binary" for p in BLOCK_PARTS)
+    schema = f"block long, doc_ids array<{kind}>, " + ", ".join(f"{p} binary" for p in BLOCK_PARTS) + ", trained long"
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -108,177 +111,256 @@ def token_blocks(documents: DataFrame, held_out: Column) -> DataFrame:
 
 
 def _one_row(row: dict, ids: pa.DataType) -> pa.RecordBatch:
-    kinds = {"block": pa.int64(), "doc_ids": ids}
+    kinds = {"block": pa.int64(), "doc_ids": ids, "trained": pa.int64()}
     return pa.RecordBatch.from_pydict({k: pa.array([v], kinds.get(k, pa.binary())) for k, v in row.items()})
 
 
-def word_totals(blocks: DataFrame) -> DataFrame:
+class Tree(NamedTuple):
+    """The shape of the word tree: 16^depth leaves, of which the first half are for single words."""
+
+    depth: int
+
+    @classmethod
+    def for_tokens(cls, tokens: int) -> Tree:
+        """About as many leaves as the square root of the training tokens."""
+        return cls(max(1, round(math.log2(tokens + 1) / 8)))
+
+    @property
+    def single(self) -> int:
+        return BRANCHES**self.depth // 2
+
+    def shared_leaves(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """Leaves of words without their own, counted from the first shared one: by ending, then by hash."""
+        codes = endings.astype(np.int64) << 24 | (hashes >> np.uint64(40)).astype(np.int64)
+        return codes >> (32 - self.single.bit_length() + 1)
+
+    def branches(self, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From the root down, the node that each leaf's path passes and the branch that it takes."""
+        first = 0
+        for level in range(self.depth):
+            below = BRANCHES ** (self.depth - level - 1)
+            yield first + leaves // (below * BRANCHES), leaves // below % BRANCHES
+            first += BRANCHES**level
+
+
+def word_totals(blocks: DataFrame, tree: Tree) -> DataFrame:
     """Add up the training counts of every word over all blocks.
 
     Each block asks for the words it holds: (block, bucket, totals), in the order of
     the block's word list. Each task also returns one row without block that sums up its
-    words: tokens and distinct words by class, and its most frequent words.
+    words: tokens and distinct words by shared leaf, and its most frequent words.
     """
 
     def ask(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in rows:
             for row in batch.itertuples():
                 hashes = np.frombuffer(row.hashes, np.uint64)
-                counts, classes = np.frombuffer(row.counts, np.int64), np.frombuffer(row.classes, np.uint8)
+                counts, endings = np.frombuffer(row.counts, np.int64), np.frombuffer(row.endings, np.uint8)
                 buckets = hashes >> np.uint64(64 - BUCKET_BITS)
                 cuts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
-                parts = [np.split(x, cuts[1:]) for x in (hashes, counts.astype(np.uint32), classes)]
+                parts = [np.split(x, cuts[1:]) for x in (hashes, counts.astype(np.uint32), endings)]
                 yield pd.DataFrame(
                     {"block": row.block, "bucket": buckets[cuts].astype(np.int32)}
-                    | {n: [x.tobytes() for x in p] for n, p in zip(("hashes", "counts", "classes"), parts, strict=True)}
+                    | {n: [x.tobytes() for x in p] for n, p in zip(("hashes", "counts", "endings"), parts, strict=True)}
                 )
 
     def answer(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        asked = pd.concat([pd.DataFrame(columns=["block", "bucket", "hashes", "counts", "classes"]), *rows])
+        asked = pd.concat([pd.DataFrame(columns=["block", "bucket", "hashes", "counts", "endings"]), *rows])
         if asked.empty:
             return
         hashes = np.frombuffer(b"".join(asked["hashes"]), np.uint64)
         words, first, place = np.unique(hashes, return_index=True, return_inverse=True)
         counts = np.frombuffer(b"".join(asked["counts"]), np.uint32)
         totals = np.bincount(place, counts, len(words)).astype(np.int64)
-        classes = np.frombuffer(b"".join(asked["classes"]), np.uint8)[first]
+        leaves = tree.shared_leaves(words, np.frombuffer(b"".join(asked["endings"]), np.uint8)[first])
         stops = np.cumsum([len(h) // 8 for h in asked["hashes"]])
         answers = [x.tobytes() for x in np.split(totals[place], stops[:-1])]
-        plain = np.flatnonzero(classes != END_CLASS)
-        top = plain[np.argsort(-totals[plain], kind="stable")[:TOP_WORDS]]
         yield pd.DataFrame({"block": asked["block"].astype("int64"), "bucket": asked["bucket"], "totals": answers}).assign(
             summary=None
         )
+        top = np.argsort(-totals, kind="stable")[: tree.single]
+        top = top[totals[top] > 0]
         summary = np.concatenate(
             [
-                np.bincount(classes, totals, CLASSES).astype(np.int64),
-                np.bincount(classes[totals > 0], minlength=CLASSES),
+                np.bincount(leaves, totals, tree.single).astype(np.int64),
+                np.bincount(leaves[totals > 0], minlength=tree.single),
                 words[top].view(np.int64),
                 totals[top],
-                classes[top].astype(np.int64),
+                leaves[top],
             ]
         )
         yield pd.DataFrame({"block": [-1], "bucket": [len(top)], "totals": [None], "summary": [summary.tobytes()]})
 
-    asked = blocks.select("block", "hashes", "counts", "classes").mapInPandas(
-        ask, "block long, bucket int, hashes binary, counts binary, classes binary"
+    asked = blocks.select("block", "hashes", "counts", "endings").mapInPandas(
+        ask, "block long, bucket int, hashes binary, counts binary, endings binary"
     )
     return asked.repartition("bucket").mapInPandas(answer, "block long, bucket int, totals binary, summary binary")
 
 
 class Vocabulary(NamedTuple):
-    """What all tasks need to know about the training text; its size is fixed."""
+    """What all tasks need to know about the training text."""
 
+    tree: Tree
     tokens: int
     words: int
-    class_tokens: np.ndarray
-    class_words: np.ndarray
-    top_hashes: np.ndarray
-
-    def classes(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        """The class of each word of a block."""
-        out = endings.astype(np.int64)
-        for i, top in enumerate(self.top_hashes):
-            at = np.searchsorted(hashes, top)
-            if at < len(hashes) and hashes[at] == top:
-                out[at] = i
+    leaf_tokens: np.ndarray
+    leaf_words: np.ndarray
+    #: Words with a leaf of their own, by hash, and those leaves.
+    single_hashes: np.ndarray
+    single_leaves: np.ndarray
+
+    def leaves(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """The leaf of each word."""
+        out = self.tree.single + self.tree.shared_leaves(hashes, endings)
+        if len(self.single_hashes):
+            at = np.minimum(np.searchsorted(self.single_hashes, hashes), len(self.single_hashes) - 1)
+            out = np.where(self.single_hashes[at] == hashes, self.single_leaves[at], out)
         return out
 
-
-def vocabulary(totals: DataFrame) -> Vocabulary:
-    """Sum up the tasks' summaries and give the most frequent words their own classes."""
-    tokens, words = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-    top: list[tuple[int, int, int]] = []
+    def shares(self, leaves: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each word's share of its leaf, one more word counting as unknown."""
+        shared = np.log((counts + 1.0) / (self.leaf_tokens[leaves] + self.leaf_words[leaves] + 1.0))
+        return np.where(leaves < self.tree.single, 0.0, shared)
+
+    def branch_scores(self) -> np.ndarray:
+        """Logarithm of how often each node's branches are taken, whatever the words before."""
+        leaves = np.arange(2 * self.tree.single)
+        mass = self.leaf_tokens + np.where(leaves < self.tree.single, 0, self.leaf_words + 1.0)
+        nodes = (BRANCHES**self.tree.depth - 1) // (BRANCHES - 1)
+        out = np.zeros(nodes * BRANCHES)
+        for node, branch in self.tree.branches(leaves):
+            out += np.bincount(node * BRANCHES + branch, mass, len(out))
+        out = out.reshape(nodes, BRANCHES)
+        with np.errstate(divide="ignore", invalid="ignore"):  # branches without a word have no probability
+            return np.log(out / out.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
+def vocabulary(totals: DataFrame, tree: Tree) -> Vocabulary:
+    """Sum up the tasks' summaries and give the most frequent words their own leaves."""
+    single = tree.single
+    tokens, words = np.zeros(2 * single, np.int64), np.zeros(2 * single, np.int64)
+    top = np.zeros((3, 0), np.int64)
     for row in totals.filter("block = -1").select("bucket", "summary").toLocalIterator():
         parts = np.frombuffer(row["summary"], np.int64)
-        tokens += parts[:CLASSES]
-        words += parts[CLASSES : 2 * CLASSES]
-        best = parts[2 * CLASSES :].reshape(3, row["bucket"])
-        top = sorted([*top, *((-int(n), int(h), int(c)) for h, n, c in best.T if n)])[:TOP_WORDS]
-    for i, (n, _, ending) in enumerate(top):
-        tokens[ending] += n
-        words[ending] -= 1
-        tokens[i], words[i] = -n, 1
-    hashes = np.array([h for _, h, _ in top], np.int64).view(np.uint64)
-    return Vocabulary(int(tokens.sum()), int(words.sum()), tokens, words, hashes)
-
-
-def _contexts(classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each token the two classes before it, as one number; ends stand before a text."""
+        tokens[single:] += parts[:single]
+        words[single:] += parts[single : 2 * single]
+        top = np.concatenate([top, parts[2 * single :].reshape(3, row["bucket"])], axis=1)
+        top = top[:, np.lexsort((top[0], -top[1]))[:single]]
+    hashes, counts, shared = top
+    np.subtract.at(tokens, single + shared, counts)
+    np.subtract.at(words, single + shared, 1)
+    tokens[: len(counts)], words[: len(counts)] = counts, 1
+    order = np.argsort(hashes.view(np.uint64))
+    return Vocabulary(tree, int(tokens.sum()), int(words.sum()), tokens, words, hashes.view(np.uint64)[order], order)
+
+
+def context_features(hashes: np.ndarray, endings: np.ndarray, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of what stands before each token, one row for each kind of feature.
+
+    The kinds are the word before, the word before that (skipping one), both as a
+    pair, and the ending of the word before. Ends stand before a text.
+    """
     starts = np.cumsum(sizes) - sizes
-    before = np.append(END_CLASS, classes[:-1])
-    before[starts] = END_CLASS
-    skip = np.append(END_CLASS, before[:-1])
-    skip[starts] = END_CLASS
-    return skip * CLASSES + before
-
+    words = hashes[tokens]
+    before = np.append(END_HASH, words[:-1])
+    before[starts] = END_HASH
+    skip = np.append(END_HASH, before[:-1])
+    skip[starts] = END_HASH
+    pair = (skip ^ skip >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + before
+    ending = np.append(np.uint64(256), endings[tokens[:-1]].astype(np.uint64))
+    ending[starts] = 256
+    return np.stack([before, ~skip, pair, (ending + np.uint64(1)) * np.uint64(0x94D049BB133111EB)])
+
+
+class Model:
+    """Weights of hashed features for the branches of the word tree."""
+
+    def __init__(self, known: Vocabulary, weights: np.ndarray) -> None:
+        self.tree = known.tree
+        self.plain = known.branch_scores()
+        self.weights = weights
+        self.shift = np.uint64(64 - len(weights).bit_length() + 1)
+
+    def choices(self, features: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All branchings on the way to each leaf: rows of the weight table, branch taken, odds of all branches, their sum."""
+        paths = list(self.tree.branches(leaves))
+        nodes = np.concatenate([node for node, _ in paths])
+        salt = (nodes.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+        mixed = (np.tile(features, self.tree.depth) ^ salt) * np.uint64(0x9E3779B97F4A7C15)
+        rows = (mixed >> self.shift).astype(np.int64)
+        odds = self.plain.take(nodes, axis=0)
+        for kind in rows:
+            odds += self.weights.take(kind, axis=0)
+        np.exp(np.minimum(odds, 80, out=odds), out=odds)
+        taken = np.arange(len(nodes)) * BRANCHES + np.concatenate([branch for _, branch in paths])
+        return rows, taken, odds, odds @ np.ones(BRANCHES, np.float32)
+
+    def log_probabilities(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each leaf's probability after the words before it."""
+        out = np.empty(len(leaves))
+        for at in range(0, len(leaves), STEP_TOKENS):
+            part = slice(at, at + STEP_TOKENS)
+            _, taken, odds, total = self.choices(features[:, part], leaves[part])
+            out[part] = np.log(odds.ravel().take(taken) / total).reshape(self.tree.depth, -1).sum(axis=0)
+        return out
 
-def class_counts(blocks: DataFrame, known: Vocabulary) -> DataFrame:
-    """How often each class follows each pair of classes in the training documents."""
+    def learn(self, features: np.ndarray, leaves: np.ndarray, moved: np.ndarray) -> None:
+        """Move the weights along the gradient, the less the more a row has `moved` before."""
+        for at in range(0, len(leaves), STEP_TOKENS):
+            part = slice(at, at + STEP_TOKENS)
+            rows, taken, odds, total = self.choices(features[:, part], leaves[part])
+            odds *= (-1 / total)[:, None]
+            odds.ravel()[taken] += 1
+            # Sorting row and place as one number is much faster than argsort.
+            keys = np.sort(rows.ravel() << 32 | np.tile(np.arange(len(taken)), len(rows)))
+            rows = keys >> 32
+            first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+            missed = odds.take(keys & 0xFFFFFFFF, axis=0)
+            # Adding up pairs of numbers as complex ones takes half the time.
+            gradient = np.add.reduceat(missed.view(np.complex64), first, axis=0).view(np.float32)
+            rows = rows[first]
+            moved[rows] += np.einsum("ij,ij->i", gradient, gradient)
+            self.weights[rows] += gradient * (RATE / np.sqrt(1 + moved[rows]))[:, None]
+
+
+def train(blocks: DataFrame, known: Vocabulary) -> np.ndarray:
+    """Fit the weights to all training documents in one pass.
+
+    Every task learns from its own blocks. A row's weights are then averaged over
+    the tasks, each counting as much as it moved them.
+    """
+    size = ROWS_PER_ROOT << round(math.log2(known.tokens + 1) / 2)
+    part = min(size, 4096)
 
-    def count(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(CLASSES**3, np.int64)
+    def learn(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, moved = Model(known, np.zeros((size, BRANCHES), np.float32)), np.zeros(size, np.float32)
         for batch in rows:
             for row in batch.itertuples():
-                sizes = np.frombuffer(row.sizes, np.int64)
-                words = known.classes(np.frombuffer(row.hashes, np.uint64), np.frombuffer(row.classes, np.uint8))
-                classes = words[np.frombuffer(row.tokens, np.uint32)]
-                codes = _contexts(classes, sizes) * CLASSES + classes
+                hashes, endings = np.frombuffer(row.hashes, np.uint64), np.frombuffer(row.endings, np.uint8)
+                tokens, sizes = np.frombuffer(row.tokens, np.uint32), np.frombuffer(row.sizes, np.int64)
                 trained = ~np.repeat(np.frombuffer(row.held, bool), sizes)
-                seen += np.bincount(codes[trained], minlength=len(seen))
-        code = np.flatnonzero(seen)
-        yield pd.DataFrame({"context": code // CLASSES, "next": code % CLASSES, "n": seen[code]})
-
-    found = blocks.select("held", "sizes", "tokens", "hashes", "classes").mapInPandas(count, "context int, next int, n long")
-    return found.groupBy("context", "next").agg(F.sum("n").alias("n"))
-
-
-def context_features(context: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for each context: bias, class before, skipped class, both."""
-    skip, before = context // CLASSES, context % CLASSES
-    kinds = [np.zeros_like(context), 1 + before, 1 + CLASSES + skip, 1 + 2 * CLASSES + context]
-    keys = np.stack(kinds, axis=1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return (keys >> np.uint64(64 - FEATURE_ROWS.bit_length() + 1)).astype(np.int64)
-
-
-def class_log_probabilities(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
-    """Natural logarithm of each class's probability in each context."""
-    scores = weights[context_features(context)].sum(axis=1)
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
-def train(counts: DataFrame) -> np.ndarray:
-    """Fit the weights by gradient steps that are computed in parallel.
-
-    Each step sends the weight table (fixed size) to the tasks, which return the observed and
-    expected counts of every feature and class in their contexts. The driver moves each
-    weight along its gradient, scaled by the counts behind it.
-    """
-    parts = counts.repartition(8, "context").checkpoint()
-    weights = np.zeros((FEATURE_ROWS, CLASSES))
-
-    def gradient(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = pd.concat([pd.DataFrame({"context": [], "next": [], "n": []}, dtype="int64"), *rows])
-        if table.empty:
-            return
-        context, place = np.unique(table["context"], return_inverse=True)
-        seen = np.zeros((len(context), CLASSES))
-        np.add.at(seen, (place, table["next"].to_numpy(np.int64)), table["n"].to_numpy())
-        expected = np.exp(class_log_probabilities(weights, context.astype(np.int64))) * seen.sum(axis=1, keepdims=True)
-        out = np.zeros((2, FEATURE_ROWS, CLASSES), np.float32)
-        for column in context_features(context.astype(np.int64)).T:
-            np.add.at(out[0], column, seen)
-            np.add.at(out[1], column, expected)
-        used = np.flatnonzero(out.any(axis=(0, 2)))
-        yield pd.DataFrame({"feature": used, "seen": list(out[0, used]), "expected": list(out[1, used])})
-
-    for _ in range(STEPS):
-        seen, expected = np.zeros_like(weights), np.zeros_like(weights)
-        for row in parts.mapInPandas(gradient, "feature int, seen array<float>, expected array<float>").collect():
-            seen[row["feature"]] += row["seen"]
-            expected[row["feature"]] += row["expected"]
-        weights += (seen - expected) / (seen + expected + 1)
+                features = context_features(hashes, endings, tokens, sizes)[:, trained]
+                model.learn(features, known.leaves(hashes, endings)[tokens[trained]], moved)
+        for at in range(0, size, part):
+            if moved[at : at + part].any():
+                weights = model.weights[at : at + part].astype(np.float16).tobytes()
+                yield pd.DataFrame({"at": [at], "weights": [weights], "moved": [moved[at : at + part].tobytes()]})
+
+    def average(tables: pd.DataFrame) -> pd.DataFrame:
+        total, moved = np.zeros((part, BRANCHES)), np.zeros(part)
+        for row in tables.itertuples():
+            by = np.frombuffer(row.moved, np.float32)
+            total += np.frombuffer(row.weights, np.float16).reshape(part, BRANCHES) * by[:, None]
+            moved += by
+        mean = total / np.maximum(moved, 1e-30)[:, None]
+        return pd.DataFrame({"at": [tables["at"].iloc[0]], "weights": [mean.astype(np.float32).tobytes()]})
+
+    weights = np.zeros((size, BRANCHES), np.float32)
+    learned = blocks.filter("trained > 0").select("held", "sizes", "tokens", "hashes", "endings")
+    learned = learned.coalesce(blocks.sparkSession.sparkContext.defaultParallelism)
+    learned = learned.mapInPandas(learn, "at long, weights binary, moved binary")
+    for row in learned.groupBy("at").applyInPandas(average, "at long, weights binary").toLocalIterator():
+        weights[row["at"] : row["at"] + part] = np.frombuffer(row["weights"], np.float32).reshape(part, BRANCHES)
     return weights
 
 
@@ -298,28 +380,27 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = documents.sparkSession
     folder = new_work_dir(spark, "token-blocks")
-    token_blocks(documents, held_out).write.parquet(folder)
+    token_blocks(documents, held_out).write.parquet(folder, compression=TABLE_CODEC)
     blocks = spark.read.parquet(folder)
-    totals = word_totals(blocks).checkpoint()
-    known = vocabulary(totals)
-    weights = train(class_counts(blocks, known))
-    table = class_log_probabilities(weights, np.arange(CLASSES**2)) / np.log(10)
-    shares = np.log10(known.class_tokens + known.class_words + 1.0)
-    shares[: TOP_WORDS + 1] = 0
+    tree = Tree.for_tokens(blocks.agg(F.sum("trained")).first()[0] or 0)
+    totals = word_totals(blocks, tree).checkpoint()
+    known = vocabulary(totals, tree)
+    weights = train(blocks, known)
 
     def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Model(known, weights)
         for batch in rows:
             for i in range(batch.num_rows):
-                row = {c: batch.column(c)[i].as_py() for c in ("held", "sizes", "tokens", "hashes", "classes", "answers")}
+                row = {c: batch.column(c)[i].as_py() for c in ("held", "sizes", "tokens", "hashes", "endings", "answers")}
                 sizes = np.frombuffer(row["sizes"], np.int64)
                 tokens = np.frombuffer(row["tokens"], np.uint32)
                 answers = sorted(row["answers"], key=lambda a: a["bucket"])
                 count = np.frombuffer(b"".join(a["totals"] for a in answers), np.int64)
-                kinds = known.classes(np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["classes"], np.uint8))
-                alone = np.where(kinds <= END_CLASS, 0.0, np.log10(count + 1.0) - shares[kinds])
-                classes = kinds[tokens]
+                hashes, endings = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["endings"], np.uint8)
+                leaves = known.leaves(hashes, endings)
                 starts = np.cumsum(sizes) - sizes
-                model = table[_contexts(classes, sizes), classes] + alone[tokens]
+                context = context_features(hashes, endings, tokens, sizes)
+                found = model.log_probabilities(context, leaves[tokens]) + known.shares(leaves, count)[tokens]
                 base = np.log10((count + 1.0) / (known.tokens + known.words + 1))
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -329,13 +410,13 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
                         "n_known": pa.array(np.add.reduceat((count > 0).astype(np.int64)[tokens], starts)),
                         "train_tokens": pa.array(np.full(len(sizes), known.tokens)),
                         "base_score": pa.array(np.add.reduceat(base[tokens], starts)),
-                        "score": pa.array(np.add.reduceat(model, starts)),
+                        "score": pa.array(np.add.reduceat(found / np.log(10), starts)),
                     }
                 )
 
     answers = totals.filter("block >= 0").groupBy("block").agg(F.collect_list(F.struct("bucket", "totals")).alias("answers"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return blocks.drop("counts").join(answers, "block").mapInArrow(
+    return blocks.drop("counts", "trained").join(answers, "block").mapInArrow(
         score,
         f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

@@ -250,3 +250,35 @@ def test_language_model_beats_single_words_on_held_out_texts(documents, odd_rows
     held = [r for r in got if r.held_out and 100 <= (r.doc_id or 0) < 500]
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
     assert language_model.score_documents(documents(rows).limit(0), held_out).count() == 0
+
+
+def test_language_model_learns_which_word_follows_which(documents):
+    """In these made-up texts each word has two successors; all end alike, so that endings tell nothing."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(1000):
+        at, words = rng.randrange(200), []
+        for _ in range(60):
+            words.append(f"w{at}xx")
+            at = (at * 7 + rng.choice([1, 90])) % 200
+        rows.append((i, " ".join(words)))
+    held = language_model.score_documents(documents(rows), F.col("doc_id") % 7 == 2).filter("held_out").collect()
+    assert sum(r.score for r in held) > 0.7 * sum(r.base_score for r in held)
+
+
+def test_language_model_probabilities_add_up_to_one(documents):
+    """Every known word as a held-out text's first word, and one unknown word for each shared leaf."""
+    rng = random.Random(6)
+    words = [f"{a}{b}" for a in "abcdefghijklmnopqrst" for b in range(20)]
+    blocks = language_model.token_blocks(documents([(i, " ".join(rng.choices(words, k=50))) for i in range(200)]), F.lit(False))
+    blocks = blocks.checkpoint()
+    tree = language_model.Tree.for_tokens(200 * 51)
+    known = language_model.vocabulary(language_model.word_totals(blocks, tree), tree)
+    model = language_model.Model(known, language_model.train(blocks, known))
+    leaves = np.flatnonzero(known.leaf_words + (np.arange(2 * tree.single) >= tree.single))
+    before = np.repeat(rng.getrandbits(60) * np.ones((4, 1), np.uint64), len(leaves), axis=1)
+    assert known.words == len(words) + 1 and known.tokens == 200 * 51
+    assert np.exp(model.log_probabilities(before, leaves)).sum() == pytest.approx(1, abs=1e-4)
+    shared = leaves[leaves >= tree.single]
+    unknown = np.exp(known.shares(shared, np.zeros(len(shared))))
+    assert unknown * (known.leaf_tokens + known.leaf_words + 1)[shared] == pytest.approx(1)
