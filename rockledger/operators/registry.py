@@ -36,6 +36,7 @@ def status_history(silver_registry_df: DataFrame, partitions: int | None = None)
     per (partition, well); what a partition needs from the ones before it
     (the previous row, the latest earlier change of its first well) comes
     from boundary tables with one row per partition, which are broadcast.
+    A given number of `partitions` also holds for the windows.
     """
     n = partitions or int(silver_registry_df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     order = ["well_key", "status_date", "row_id"]
@@ -47,6 +48,7 @@ def status_history(silver_registry_df: DataFrame, partitions: int | None = None)
     # stored once with their partition and everything below reads that copy.
     checkpoint_root(dated.sparkSession)
     ranged = dated.repartitionByRange(n, *order).select("*", F.spark_partition_id().alias("_part")).checkpoint()
+    dealt = ranged.repartition(partitions, "_part", "well_key") if partitions else ranged
 
     # One row per non-empty partition: its first well and its last row, and
     # the last row of the partition before it.
@@ -57,7 +59,7 @@ def status_history(silver_registry_df: DataFrame, partitions: int | None = None)
     bounds = bounds.withColumn("_prev_last", F.lag("_last").over(Window.orderBy("_part")))
 
     w = Window.partitionBy("_part", "well_key").orderBy("status_date", "row_id")
-    local = ranged.select(
+    local = dealt.select(
         "*", F.lag("status").over(w).alias("_lag"), (F.row_number().over(w) == 1).alias("_head")
     ).join(F.broadcast(bounds.select("_part", "_prev_last")), "_part")
     continued = F.coalesce(F.col("_prev_last.well_key") == F.col("well_key"), F.lit(False))

@@ -3,7 +3,7 @@
 from rockledger.context import RunContext
 from rockledger.operators import registry, silver, star
 from rockledger.plans.refresh import WarehouseRefresh
-from rockledger.plans.warehouse import reporting_context
+from rockledger.plans.warehouse import Warehouse, reporting_context
 from rockledger.session import new_work_dir, store_rows
 from rockledger.sources import ingest
 
@@ -55,6 +55,15 @@ def test_large_registries_are_dealt_to_more_tasks(spark, monkeypatch):
     assert dealt.count() == 1000
 
 
+def test_history_of_a_large_registry_takes_more_tasks(spark, monkeypatch, tmp_path):
+    _filings(spark).write.parquet(str(tmp_path / "registry_rows.parquet"))
+    few = Warehouse(spark, str(tmp_path)).status_history()
+    monkeypatch.setattr(ingest, "FILINGS_PER_TASK", 1)
+    many = Warehouse(spark, str(tmp_path)).status_history()
+    assert sorted(many.collect()) == sorted(few.collect())
+    assert few.rdd.getNumPartitions() < many.rdd.getNumPartitions() == 5
+
+
 def test_only_files_with_uncleaned_records_are_compared(spark):
     """The cleaned table lacks one record of file b, as after a stop; file a is complete and stays out."""
     job = WarehouseRefresh(spark, "", new_work_dir(spark, "uncleaned"), CONTEXT)
