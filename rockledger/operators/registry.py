@@ -1,9 +1,9 @@
 """Well-registry analyses: status history, late filings, duplicates, conflicts.
 
-Per-well sequences are split over range partitions or pre-aggregated per
-(well, file), so no single well is gathered into one task; company-level
-counts use partial (map-side) aggregation or mergeable sketches so a
-dominant company stays cheap.
+Status histories are split over range partitions, so no single well is gathered
+into one task; late filings are found in windows over a well's rows, which Spark
+keeps on disk if they are many. Company-level counts use partial (map-side)
+aggregation or mergeable sketches so a dominant company stays cheap.
 """
 
 from __future__ import annotations
@@ -105,22 +105,20 @@ def status_history(silver_registry_df: DataFrame, partitions: int | None = None)
 def late_rows(silver_registry_df: DataFrame) -> DataFrame:
     """Rows filed in a later file than a row of the same well with a newer date.
 
-    The newest date per (well, file) is computed first, then a running max
-    over strictly earlier files; a row is late when that max is newer than
-    its own date, and the max is the date that supersedes it.
+    A running max over the strictly earlier files of the well gives the newest
+    date filed before; a row is late when that is newer than its own date, and it
+    is the date that supersedes it. Files are numbered in each well, so that both
+    windows work on the same rows and these move between tasks once.
     """
-    rows = silver_registry_df.filter(F.col("status_date").isNotNull()).select(
+    rows = silver_registry_df.select(
         "row_id", well_key(F.col("uwi")).alias("well_key"), "source_file", "status_date"
-    )
-    per_file = rows.groupBy("well_key", "source_file").agg(F.max("status_date").alias("file_max"))
-    w = Window.partitionBy("well_key").orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = per_file.withColumn("earlier_max", F.max("file_max").over(w)).select(
-        "well_key", "source_file", "earlier_max"
-    )
-    j = rows.join(earlier, ["well_key", "source_file"])
-    return j.filter(F.col("earlier_max") > F.col("status_date")).select(
-        "row_id", "well_key", "source_file", "status_date", F.col("earlier_max").alias("superseded_by_date")
-    )
+    ).filter("status_date IS NOT NULL AND well_key IS NOT NULL")
+    well = Window.partitionBy("well_key")
+    numbered = rows.withColumn("file_no", F.dense_rank().over(well.orderBy("source_file")))
+    before = well.orderBy("file_no").rangeBetween(Window.unboundedPreceding, -1)
+    return numbered.withColumn("superseded_by_date", F.max("status_date").over(before)).filter(
+        "superseded_by_date > status_date"
+    ).select("row_id", "well_key", "source_file", "status_date", "superseded_by_date")
 
 
 def duplicate_filings(registry_rows: DataFrame) -> DataFrame:

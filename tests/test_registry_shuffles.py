@@ -40,6 +40,17 @@ def test_duplicate_filings_shuffle_once(spark):
     assert [(r.copies, r.first_row_id, r.files) for r in found.collect()] == [(2, 1, 2)]
 
 
+def test_late_rows_shuffle_filings_once_more_than_the_ingest(spark):
+    """The 2020 state of W1 comes in file c, after file b has given one of 2021; two rows of file c don't supersede each other."""
+    late = [(5, "c", "W1", "SUSP", "2020-06-01"), (6, "c", "W1", "COOP", "2022-01-01"), (7, "c", "W2", "COOP", "2019-01-01")]
+    columns = ["row_id", "source_file", "uwi", "status", "status_date"]
+    more = spark.createDataFrame(late, "row_id long, source_file string, uwi string, status string, status_date string")
+    filings = _filings(spark).unionByName(more.select(*columns), allowMissingColumns=True)
+    found = registry.late_rows(silver.silver_registry(ingest.ingest_registry_rows(filings, CONTEXT)))
+    assert _shuffles(found) == 2
+    assert [(r.row_id, r.well_key, r.source_file, str(r.superseded_by_date)) for r in found.collect()] == [(5, "W1", "c", "2021-01-01")]
+
+
 def test_stored_rows_are_not_computed_again(spark):
     wells = star.dim_well(silver.silver_registry(ingest.ingest_registry_rows(_filings(spark), CONTEXT)))
     stored = store_rows(wells)
