@@ -1,5 +1,7 @@
 """Registry tables move the rows between tasks once, and shared rows are computed once."""
 
+import json
+
 from rockledger.context import RunContext
 from rockledger.operators import registry, silver, star
 from rockledger.plans.refresh import WarehouseRefresh
@@ -51,6 +53,24 @@ def test_late_rows_shuffle_filings_once_more_than_the_ingest(spark):
     assert [(r.row_id, r.well_key, r.source_file, str(r.superseded_by_date)) for r in found.collect()] == [(5, "W1", "c", "2021-01-01")]
 
 
+def test_registry_payload_is_written_in_one_go(spark):
+    """Made-up text that needs escaping; no field is searched for such characters first."""
+    row = {"uwi": "W1", "company": 'A "B" \\ é', "status": "a\tb\x01", "pool": ""}
+    filing = spark.createDataFrame([tuple(row.get(c) for c in ingest.REGISTRY_RECORD_COLUMNS)], ", ".join(f"{c} string" for c in ingest.REGISTRY_RECORD_COLUMNS))
+    found = filing.select(ingest.registry_payload(filing).alias("payload"))
+    assert "rlike" not in found._jdf.queryExecution().executedPlan().toString().lower()
+    assert found.first().payload == json.dumps(row, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+
+
+def test_stored_raw_registry_serves_the_tables_built_on_it(spark, tmp_path):
+    _filings(spark).write.parquet(str(tmp_path / "registry_rows.parquet"))
+    wh = Warehouse(spark, str(tmp_path))
+    wells = sorted(Warehouse(spark, str(tmp_path)).dim_well.collect())
+    wh.store_raw_layer()
+    assert "payload" not in wh.raw_registry.columns
+    assert sorted(wh.dim_well.collect()) == wells
+
+
 def test_stored_rows_are_not_computed_again(spark):
     wells = star.dim_well(silver.silver_registry(ingest.ingest_registry_rows(_filings(spark), CONTEXT)))
     stored = store_rows(wells)
